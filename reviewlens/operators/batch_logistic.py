@@ -1,0 +1,348 @@
+"""Many class-weighted elastic-net logistic regressions fitted in lockstep.
+
+Cross-validating a grid of regularisation settings means hundreds of fits over the
+same rows: every fold's fitting set times every grid point times every feature mode.
+Fitting them one by one costs one distributed pass per optimiser iteration *per
+model*. Here all models of a category advance together: each pass over the rows
+computes, per partition, the weighted log-loss and gradient of every model (NumPy on
+Arrow batches), and the partial sums are combined with ``treeAggregate`` -- the same
+reduction a single ``pyspark.ml`` fit uses, shared by all models. The driver keeps
+only per-model coefficient vectors (bounded by models x feature width, never by rows)
+and takes one OWL-QN step per model per pass.
+
+Objective of one model, on its fitting rows with weights ``w`` (sum ``W``)::
+
+    (1/W) sum w * logloss(y, b + x.beta) + reg * (a * sum_j |s_j beta_j| + (1-a)/2 * sum_j (s_j beta_j)^2)
+
+``s_j`` is the weighted standard deviation of feature ``j`` over the fitting rows (the
+unbiased form with reliability weights); a feature with ``s_j = 0`` keeps ``beta_j = 0``.
+The optimiser works on ``gamma_j = s_j beta_j``; the intercept is not penalised.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+LOSS_TOL = 1e-9
+MAX_ITER = 100
+HISTORY = 8
+ARMIJO = 1e-4
+
+
+# --- per-partition numerics ------------------------------------------------------------
+
+def _rows_to_arrays(pdf: pd.DataFrame):
+    """Arrow batch -> lexicon block, CSR term counts, labels, weights, folds."""
+    n = len(pdf)
+    lex = np.vstack(pdf["lex"].to_numpy()).astype(np.float64) if n else np.zeros((0, 4))
+    lens = np.fromiter((len(a) for a in pdf["idx"]), dtype=np.int64, count=n)
+    nnz = int(lens.sum())
+    idx = np.concatenate(pdf["idx"].to_numpy()).astype(np.int64) if nnz else np.zeros(0, np.int64)
+    val = np.concatenate(pdf["val"].to_numpy()).astype(np.float64) if nnz else np.zeros(0)
+    return lex, lens, idx, val, pdf["label"].to_numpy(np.float64), pdf["w"].to_numpy(np.float64), pdf["fold"].to_numpy(np.int64)
+
+
+def _subset(lex, lens, idx, val, y, w, mask):
+    row_of = np.repeat(np.arange(len(lens)), lens)
+    keep = mask[row_of]
+    return lex[mask], lens[mask], idx[keep], val[keep], y[mask], w[mask]
+
+
+def _sparse_dot(lens, idx, val, coef_t):
+    """CSR (n x D) @ coef_t (D x G) without SciPy."""
+    out = np.zeros((len(lens), coef_t.shape[1]))
+    if len(idx) == 0:
+        return out
+    contrib = coef_t[idx] * val[:, None]
+    nonempty = lens > 0
+    starts = np.concatenate([[0], np.cumsum(lens)[:-1]])[nonempty]
+    out[nonempty] = np.add.reduceat(contrib, starts, axis=0)
+    return out
+
+
+def _sparse_tdot(lens, idx, val, resid, width):
+    """CSR^T (D x n) @ resid (n x G)."""
+    out = np.zeros((width, resid.shape[1]))
+    if len(idx) == 0:
+        return out
+    weights = val[:, None] * np.repeat(resid, lens, axis=0)
+    for j in range(resid.shape[1]):
+        out[:, j] = np.bincount(idx, weights=weights[:, j], minlength=width)
+    return out
+
+
+class Layout:
+    """Models are indexed by (mode, fitting set k, grid point g).
+
+    Fitting set k < num_folds leaves fold k out; k = num_folds uses all training rows.
+    """
+
+    def __init__(self, modes, num_folds, grid_size, num_buckets):
+        self.modes = list(modes)
+        self.K = num_folds + 1
+        self.G = grid_size
+        self.B = num_buckets
+        self.width = {"LexiconOnly": 4, "TfidfOnly": num_buckets, "Hybrid": 4 + num_buckets}
+
+    def fitting_mask(self, fold, k):
+        return fold != k if k < self.K - 1 else np.ones(len(fold), bool)
+
+    def pass_size(self):
+        return sum(self.K * self.G * (self.width[m] + 2) for m in self.modes)
+
+
+def _margins(layout, m, c, lex, lens, idx, val):
+    z = np.zeros((len(lens), c.shape[0])) + c[:, -1][None, :]
+    if m in ("LexiconOnly", "Hybrid"):
+        z += lex @ c[:, :4].T
+    if m == "TfidfOnly":
+        z += _sparse_dot(lens, idx, val, c[:, : layout.B].T)
+    elif m == "Hybrid":
+        z += _sparse_dot(lens, idx, val, c[:, 4 : 4 + layout.B].T)
+    return z
+
+
+def pass_partials(layout: Layout, coefs: dict, idf: np.ndarray):
+    """``mapInPandas`` function: per partition, weighted loss and raw gradients of every model.
+
+    ``coefs[mode]`` has shape (K, G, width + 1): raw-space coefficients, intercept last.
+    """
+
+    def run(batches):
+        acc = {m: np.zeros((layout.K, layout.G, layout.width[m] + 2)) for m in layout.modes}
+        seen = False
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            seen = True
+            lex, lens, idx, val, y, w, fold = _rows_to_arrays(pdf)
+            val = val * idf[idx]
+            for k in range(layout.K):
+                sl, sn, si, sv, sy, sw = _subset(lex, lens, idx, val, y, w, layout.fitting_mask(fold, k))
+                if len(sy) == 0:
+                    continue
+                for m in layout.modes:
+                    z = _margins(layout, m, coefs[m][k], sl, sn, si, sv)
+                    loss = (sw[:, None] * (np.logaddexp(0.0, z) - sy[:, None] * z)).sum(axis=0)
+                    r = sw[:, None] * (0.5 * (1.0 + np.tanh(0.5 * z)) - sy[:, None])
+                    grad = np.zeros((layout.width[m], layout.G))
+                    if m in ("LexiconOnly", "Hybrid"):
+                        grad[:4] = sl.T @ r
+                    if m == "TfidfOnly":
+                        grad[:] = _sparse_tdot(sn, si, sv, r, layout.B)
+                    elif m == "Hybrid":
+                        grad[4:] = _sparse_tdot(sn, si, sv, r, layout.B)
+                    acc[m][k, :, :-2] += grad.T
+                    acc[m][k, :, -2] += r.sum(axis=0)
+                    acc[m][k, :, -1] += loss
+        if seen:
+            flat = np.concatenate([acc[m].ravel() for m in layout.modes])
+            yield pd.DataFrame({"partial": [flat.tobytes()]})
+
+    return run
+
+
+def moment_partials(layout: Layout, idf: np.ndarray):
+    """``mapInPandas`` function: per fitting set, sums of w, w^2, w*y, and w*x, w*x^2 per feature."""
+    width = 4 + layout.B
+
+    def run(batches):
+        acc = np.zeros((layout.K, 2, width + 3))
+        seen = False
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            seen = True
+            lex, lens, idx, val, y, w, fold = _rows_to_arrays(pdf)
+            val = val * idf[idx]
+            for k in range(layout.K):
+                sl, sn, si, sv, sy, sw = _subset(lex, lens, idx, val, y, w, layout.fitting_mask(fold, k))
+                if len(sy) == 0:
+                    continue
+                rw = np.repeat(sw, sn)
+                acc[k, 0, :4] += sw @ sl
+                acc[k, 1, :4] += sw @ (sl * sl)
+                acc[k, 0, 4:width] += np.bincount(si, weights=rw * sv, minlength=layout.B)
+                acc[k, 1, 4:width] += np.bincount(si, weights=rw * sv * sv, minlength=layout.B)
+                acc[k, 0, width] += sw.sum()
+                acc[k, 0, width + 1] += (sw * sw).sum()
+                acc[k, 0, width + 2] += (sw * sy).sum()
+        if seen:
+            yield pd.DataFrame({"partial": [acc.ravel().tobytes()]})
+
+    return run
+
+
+def confusion_partials(layout: Layout, coefs: dict, idf: np.ndarray):
+    """``mapInPandas`` function: confusion counts of fold k's rows under fitting set k's models."""
+
+    def run(batches):
+        acc = {m: np.zeros((layout.K - 1, layout.G, 4)) for m in layout.modes}
+        seen = False
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            seen = True
+            lex, lens, idx, val, y, w, fold = _rows_to_arrays(pdf)
+            val = val * idf[idx]
+            for k in range(layout.K - 1):
+                sl, sn, si, sv, sy, _ = _subset(lex, lens, idx, val, y, w, fold == k)
+                if len(sy) == 0:
+                    continue
+                for m in layout.modes:
+                    pred = _margins(layout, m, coefs[m][k], sl, sn, si, sv) > 0
+                    pos = (sy == 1.0)[:, None]
+                    acc[m][k, :, 0] += (~pos & ~pred).sum(axis=0)
+                    acc[m][k, :, 1] += (~pos & pred).sum(axis=0)
+                    acc[m][k, :, 2] += (pos & ~pred).sum(axis=0)
+                    acc[m][k, :, 3] += (pos & pred).sum(axis=0)
+        if seen:
+            yield pd.DataFrame({"partial": [np.concatenate([acc[m].ravel() for m in layout.modes]).tobytes()]})
+
+    return run
+
+
+def _add(a, b):
+    if a is None:
+        return b
+    if b is None:
+        return a
+    return a + b
+
+
+def tree_sum(df: DataFrame, make_fn, payload, size: int) -> np.ndarray:
+    """Sum per-partition partial arrays of ``make_fn(payload)`` with ``treeAggregate``.
+
+    ``payload`` (coefficients, IDF weights) travels as one broadcast that is destroyed
+    when the pass ends, so repeated passes leave nothing behind.
+    """
+    sc = df.sparkSession.sparkContext
+    bc = sc.broadcast(payload)
+    try:
+        parts = df.mapInPandas(lambda it: make_fn(*bc.value)(it), "partial binary")
+        total = parts.rdd.map(lambda r: np.frombuffer(r.partial, dtype=np.float64)).treeAggregate(
+            None, _add, _add, depth=2
+        )
+    finally:
+        bc.destroy()
+    return np.zeros(size) if total is None else total
+
+
+# --- driver-side optimiser -------------------------------------------------------------
+
+class OwlqnBatch:
+    """OWL-QN for many independent models at once (one model per row of 2-D arrays).
+
+    Variables are (gamma_1 .. gamma_D, b); the caller evaluates the smooth part of the
+    objective and its gradient at ``trial`` for all models in one pass and hands them
+    to ``advance``. A model stops when its objective changes by less than ``tol``
+    (relative) in an iteration, after ``max_iter`` iterations, or when its line search
+    cannot make progress.
+    """
+
+    def __init__(self, l1, l2, free, x0, max_iter=MAX_ITER, tol=LOSS_TOL):
+        n, d1 = x0.shape
+        self.n = n
+        self.l1 = np.asarray(l1, float)[:, None] * np.ones((1, d1))
+        self.l1[:, -1] = 0.0
+        self.l2 = np.asarray(l2, float)
+        self.free = free
+        self.x = x0 * free
+        self.max_iter, self.tol = max_iter, tol
+        self.done = np.zeros(n, bool)
+        self.iters = np.zeros(n, int)
+        self.s_hist = np.zeros((HISTORY, n, d1))
+        self.y_hist = np.zeros((HISTORY, n, d1))
+        self.hist_len = np.zeros(n, int)
+        self.hist_pos = np.zeros(n, int)
+        self.trial = self.x.copy()
+        self.started = False
+
+    def _full(self, f_smooth, x):
+        return f_smooth + (self.l1 * np.abs(x)).sum(axis=1)
+
+    def _pseudo_grad(self, x, g):
+        lam = self.l1
+        pg = np.where(x > 0, g + lam, np.where(x < 0, g - lam, 0.0))
+        at0 = x == 0
+        pg = np.where(at0 & (g + lam < 0), g + lam, pg)
+        pg = np.where(at0 & (g - lam > 0), g - lam, pg)
+        return np.where(self.free, pg, 0.0)
+
+    def _direction(self, pg):
+        rows = np.arange(self.n)
+        q = -pg.copy()
+        saved = []
+        for h in range(HISTORY):
+            pos = (self.hist_pos - 1 - h) % HISTORY
+            s, y = self.s_hist[pos, rows], self.y_hist[pos, rows]
+            sy = (s * y).sum(axis=1)
+            ok = (h < self.hist_len) & (sy > 0)
+            rho = np.where(ok, 1.0 / np.where(ok, sy, 1.0), 0.0)
+            a = rho * (s * q).sum(axis=1)
+            q -= a[:, None] * y
+            saved.append((s, y, rho, a))
+        pos = (self.hist_pos - 1) % HISTORY
+        s, y = self.s_hist[pos, rows], self.y_hist[pos, rows]
+        yy = (y * y).sum(axis=1)
+        ok = (self.hist_len > 0) & (yy > 0)
+        q *= np.where(ok, (s * y).sum(axis=1) / np.where(ok, yy, 1.0), 1.0)[:, None]
+        for s, y, rho, a in reversed(saved):
+            b = rho * (y * q).sum(axis=1)
+            q += (a - b)[:, None] * s
+        q = np.where(q * -pg > 0, q, 0.0)
+        return np.where(self.free, q, 0.0)
+
+    def _next_trial(self):
+        orthant = np.where(self.x != 0, np.sign(self.x), np.sign(-self.pg))
+        step = self.x + self.t[:, None] * self.d
+        step = np.where((np.sign(step) == orthant) | (self.l1 == 0), step, 0.0) * self.free
+        self.trial = np.where(self.done[:, None], self.x, step)
+
+    def _smooth(self, loss, grad, x):
+        f = loss + 0.5 * self.l2 * (x[:, :-1] ** 2).sum(axis=1)
+        g = grad.copy()
+        g[:, :-1] += self.l2[:, None] * x[:, :-1]
+        return f, np.where(self.free, g, 0.0)
+
+    def advance(self, loss, grad):
+        """Consume the data term (loss, gradient) at ``trial``; set the next ``trial``."""
+        f_s, g_t = self._smooth(loss, grad, self.trial)
+        f_t = self._full(f_s, self.trial)
+        if not self.started:
+            self.started = True
+            self.f, self.g = f_t, g_t
+            self.pg = self._pseudo_grad(self.x, self.g)
+            self.d = self._direction(self.pg)
+            norm = np.sqrt((self.pg**2).sum(axis=1))
+            self.done |= norm == 0
+            self.t = np.minimum(1.0, 1.0 / np.maximum(norm, 1e-300))
+            self._next_trial()
+            return
+        armijo = f_t <= self.f + ARMIJO * (self.pg * (self.trial - self.x)).sum(axis=1)
+        accept = armijo & ~self.done
+        shrink = ~armijo & ~self.done
+        for i in np.nonzero(accept)[0]:
+            s_new, y_new = self.trial[i] - self.x[i], g_t[i] - self.g[i]
+            if s_new @ y_new > 1e-16:
+                p = self.hist_pos[i]
+                self.s_hist[p, i], self.y_hist[p, i] = s_new, y_new
+                self.hist_pos[i] = (p + 1) % HISTORY
+                self.hist_len[i] = min(self.hist_len[i] + 1, HISTORY)
+        rel = np.abs(self.f - f_t) / np.maximum(np.maximum(np.abs(self.f), np.abs(f_t)), 1e-12)
+        self.x = np.where(accept[:, None], self.trial, self.x)
+        self.g = np.where(accept[:, None], g_t, self.g)
+        self.f = np.where(accept, f_t, self.f)
+        self.iters += accept
+        self.done |= accept & ((rel < self.tol) | (self.iters >= self.max_iter))
+        self.t = np.where(shrink, self.t * 0.5, 1.0)
+        self.done |= shrink & (self.t < 1e-12)
+        self.pg = self._pseudo_grad(self.x, self.g)
+        self.done |= np.abs(self.pg).max(axis=1) == 0
+        self.d = np.where(accept[:, None], self._direction(self.pg), self.d)
+        self._next_trial()
+
+    def objective(self):
+        return self.f

@@ -22,11 +22,12 @@ def work_dir(spark: SparkSession) -> str:
     that setting gets a fresh folder of its own (as in tests); a cluster session
     without it is an error, because a machine-local folder is not shared.
     """
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        conf_dir = jdir.get() if jdir.isDefined() else None
+    if jdir.isDefined():
+        return (conf_dir or jdir.get()).rstrip("/")
     if conf_dir:
+        spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -75,3 +76,13 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for intermediates read several times by one job: they are computed once,
+    and a lost executor re-reads them instead of recomputing their lineage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
