@@ -79,12 +79,23 @@ class Layout:
     Fitting set k < num_folds leaves fold k out; k = num_folds uses all training rows.
     """
 
-    def __init__(self, modes, num_folds, grid_size, num_buckets):
+    def __init__(self, modes, num_folds, grid_size, num_buckets, term_map=None):
         self.modes = list(modes)
         self.K = num_folds + 1
         self.G = grid_size
-        self.B = num_buckets
-        self.width = {"LexiconOnly": 4, "TfidfOnly": num_buckets, "Hybrid": 4 + num_buckets}
+        self.num_buckets = num_buckets
+        # Buckets that vary in some fitting set get a compact position; the others keep
+        # a zero coefficient in every model and are dropped from the passes.
+        self.term_map = np.arange(num_buckets) if term_map is None else term_map
+        self.B = int((self.term_map >= 0).sum())
+        self.width = {"LexiconOnly": 4, "TfidfOnly": self.B, "Hybrid": 4 + self.B}
+
+    def compact(self, lens, idx, val):
+        """Re-index term entries to compact positions, dropping inactive buckets."""
+        pos = self.term_map[idx]
+        keep = pos >= 0
+        row_of = np.repeat(np.arange(len(lens)), lens)
+        return np.bincount(row_of[keep], minlength=len(lens)), pos[keep], val[keep]
 
     def fitting_mask(self, fold, k):
         return fold != k if k < self.K - 1 else np.ones(len(fold), bool)
@@ -118,7 +129,7 @@ def pass_partials(layout: Layout, coefs: dict, idf: np.ndarray):
                 continue
             seen = True
             lex, lens, idx, val, y, w, fold = _rows_to_arrays(pdf)
-            val = val * idf[idx]
+            lens, idx, val = layout.compact(lens, idx, val * idf[idx])
             for k in range(layout.K):
                 sl, sn, si, sv, sy, sw = _subset(lex, lens, idx, val, y, w, layout.fitting_mask(fold, k))
                 if len(sy) == 0:
@@ -146,7 +157,7 @@ def pass_partials(layout: Layout, coefs: dict, idf: np.ndarray):
 
 def moment_partials(layout: Layout, idf: np.ndarray):
     """``mapInPandas`` function: per fitting set, sums of w, w^2, w*y, and w*x, w*x^2 per feature."""
-    width = 4 + layout.B
+    width = 4 + layout.num_buckets
 
     def run(batches):
         acc = np.zeros((layout.K, 2, width + 3))
@@ -164,8 +175,8 @@ def moment_partials(layout: Layout, idf: np.ndarray):
                 rw = np.repeat(sw, sn)
                 acc[k, 0, :4] += sw @ sl
                 acc[k, 1, :4] += sw @ (sl * sl)
-                acc[k, 0, 4:width] += np.bincount(si, weights=rw * sv, minlength=layout.B)
-                acc[k, 1, 4:width] += np.bincount(si, weights=rw * sv * sv, minlength=layout.B)
+                acc[k, 0, 4:width] += np.bincount(si, weights=rw * sv, minlength=layout.num_buckets)
+                acc[k, 1, 4:width] += np.bincount(si, weights=rw * sv * sv, minlength=layout.num_buckets)
                 acc[k, 0, width] += sw.sum()
                 acc[k, 0, width + 1] += (sw * sw).sum()
                 acc[k, 0, width + 2] += (sw * sy).sum()
@@ -186,7 +197,7 @@ def confusion_partials(layout: Layout, coefs: dict, idf: np.ndarray):
                 continue
             seen = True
             lex, lens, idx, val, y, w, fold = _rows_to_arrays(pdf)
-            val = val * idf[idx]
+            lens, idx, val = layout.compact(lens, idx, val * idf[idx])
             for k in range(layout.K - 1):
                 sl, sn, si, sv, sy, _ = _subset(lex, lens, idx, val, y, w, fold == k)
                 if len(sy) == 0:
@@ -337,7 +348,13 @@ class OwlqnBatch:
         self.f = np.where(accept, f_t, self.f)
         self.iters += accept
         self.done |= accept & ((rel < self.tol) | (self.iters >= self.max_iter))
-        self.t = np.where(shrink, self.t * 0.5, 1.0)
+        # Backtrack by minimising the quadratic through f, the slope and f_t (kept in [0.1 t, 0.5 t]).
+        slope = (self.pg * (self.trial - self.x)).sum(axis=1) / np.maximum(self.t, 1e-300)
+        excess = f_t - self.f - slope * self.t
+        with np.errstate(divide="ignore", invalid="ignore"):
+            quad = np.where(excess > 0, -slope * self.t**2 / (2 * np.where(excess > 0, excess, 1.0)), 0.5 * self.t)
+        quad = np.clip(np.nan_to_num(quad, nan=0.5), 0.1 * self.t, 0.5 * self.t)
+        self.t = np.where(shrink, quad, 1.0)
         self.done |= shrink & (self.t < 1e-12)
         self.pg = self._pseudo_grad(self.x, self.g)
         self.done |= np.abs(self.pg).max(axis=1) == 0

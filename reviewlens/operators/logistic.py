@@ -32,7 +32,7 @@ from reviewlens.operators.sampling import NUM_FOLDS
 REG_GRID = (1.0, 0.1, 0.01, 0.001)
 ELASTIC_NET_GRID = (0.0, 0.25, 0.5, 0.75, 1.0)
 MODEL_NAMES = {"LexiconOnly": "LR [LexiconOnly]", "TfidfOnly": "LR [TfidfOnly]", "Hybrid": "LR [Hybrid]"}
-FEATURE_SLICE = {"LexiconOnly": slice(0, 4), "TfidfOnly": slice(4, 4 + NUM_BUCKETS), "Hybrid": slice(0, 4 + NUM_BUCKETS)}
+FEATURE_SLICE = {"LexiconOnly": slice(0, 4), "TfidfOnly": slice(4, None), "Hybrid": slice(0, None)}
 
 
 def grid_points(reg_grid=REG_GRID, en_grid=ELASTIC_NET_GRID) -> list[tuple[float, float]]:
@@ -90,6 +90,19 @@ def _deviations(mom: np.ndarray, width: int):
     return np.sqrt(var), w_sum, wy_sum
 
 
+def _expand(mode: str, coef: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """Compact (G, width + 1) coefficients back to full feature width."""
+    if mode == "LexiconOnly":
+        return coef
+    g = coef.shape[0]
+    lead = 4 if mode == "Hybrid" else 0
+    out = np.zeros((g, lead + NUM_BUCKETS + 1))
+    out[:, :lead] = coef[:, :lead]
+    out[:, lead:lead + NUM_BUCKETS][:, active] = coef[:, lead:-1]
+    out[:, -1] = coef[:, -1]
+    return out
+
+
 def fit_category(
     spark,
     category: str,
@@ -109,11 +122,17 @@ def fit_category(
     all-rows fits are made and no grid point is selected.
     """
     grid = grid_points() if grid is None else list(grid)
-    layout = BL.Layout(modes, num_folds, len(grid), NUM_BUCKETS)
-    K, G = layout.K, layout.G
     full = 4 + NUM_BUCKETS
-    mom = BL.tree_sum(train, BL.moment_partials, (layout, idf), K * 2 * (full + 3)).reshape(K, 2, full + 3)
+    moments_layout = BL.Layout(modes, num_folds, len(grid), NUM_BUCKETS)
+    K = moments_layout.K
+    mom = BL.tree_sum(train, BL.moment_partials, (moments_layout, idf), K * 2 * (full + 3)).reshape(K, 2, full + 3)
     sd, w_sum, wy_sum = _deviations(mom, full)
+    active = (sd[:, 4:] > 0).any(axis=0)
+    term_map = np.full(NUM_BUCKETS, -1, np.int64)
+    term_map[active] = np.arange(int(active.sum()))
+    layout = BL.Layout(modes, num_folds, len(grid), NUM_BUCKETS, term_map)
+    G = layout.G
+    sd = np.concatenate([sd[:, :4], sd[:, 4:][:, active]], axis=1)
     with np.errstate(divide="ignore", invalid="ignore"):
         prior = np.where((wy_sum > 0) & (wy_sum < w_sum), np.log(wy_sum / np.where(w_sum > wy_sum, w_sum - wy_sum, 1.0)), 0.0)
     reg = np.array([r for r, _ in grid])
@@ -160,7 +179,7 @@ def fit_category(
         else:
             mean_f1, best = np.full(G, np.nan), 0
         objective = opts[m].f.reshape(K, G)[K - 1]
-        fits[m] = ModeFit(category, m, grid, [float(v) for v in mean_f1], best, final[m][K - 1], objective,
+        fits[m] = ModeFit(category, m, grid, [float(v) for v in mean_f1], best, _expand(m, final[m][K - 1], active), objective,
                           np.asarray(lex_mean, float), np.asarray(lex_sd, float))
     return fits
 
