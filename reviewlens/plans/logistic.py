@@ -46,15 +46,15 @@ def _snapshot(data_dir: str) -> tuple:
     return (os.path.abspath(data_dir), tuple(stats))
 
 
-def model_inputs(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
+def model_inputs(spark: SparkSession, data_dir: str, categories: tuple[str, ...] | None = None) -> DataFrame:
     """Scored, split, weighted reviews with hashed terms, written once as a table by category.
 
     Writing cuts the lineage (text work is not repeated per fit) and lets each
     category's fits read only that category's files.
     """
     base = scored_split(spark, data_dir, "text")
-    if category is not None:
-        base = base.where(F.col("category") == category)
+    if categories is not None:
+        base = base.where(F.col("category").isin(list(categories)))
     base = term_vectors(base).drop("text", "filtered_tokens", "rating")
     train = base.where(F.col("split") == "train")
     weights = with_class_weights(train.select("review_id", "category", "label")).select("review_id", "class_weight")
@@ -67,23 +67,24 @@ def model_inputs(spark: SparkSession, data_dir: str, category: str | None = None
 class LogisticRun:
     """Per category: the batched search of every mode (or fixed-parameter fits)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, category: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, categories: tuple[str, ...] | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        key = (_snapshot(data_dir), category)
+        categories = None if categories is None else tuple(sorted(categories))
+        key = (_snapshot(data_dir), categories)
         with _LOCK:
             entry = _CACHE.get(key)
             if entry is None:
                 entry = {"prepared": None, "data": {}, "fits": {}, "lock": threading.Lock()}
                 _CACHE[key] = entry
         self._entry = entry
-        self._category = category
+        self._categories = categories
 
     def _prepare(self):
         entry = self._entry
         with entry["lock"]:
             if entry["prepared"] is None:
-                entry["prepared"] = _prepare_inputs(self.spark, self.data_dir, self._category)
+                entry["prepared"] = _prepare_inputs(self.spark, self.data_dir, self._categories)
                 for c, (train, _) in entry["prepared"]["train"].items():
                     entry["data"][c] = train
             return entry["prepared"]
@@ -118,15 +119,25 @@ class LogisticRun:
     def predictions(self, modes=MODES) -> DataFrame:
         fits = self.tuned(modes)
         prep = self._prepare()
+        if not fits:
+            schema = "review_id bigint, category string, mode string, label double, probability double, prediction double"
+            return self.spark.createDataFrame([], schema)
         return LR.predict_frame(prep["test"], fits, prep["idf"])
 
+    def release(self) -> None:
+        """Unpersist the rows this run keeps cached (fitted models stay available)."""
+        prep = self._entry["prepared"]
+        if prep is not None:
+            for train, _ in prep["train"].values():
+                train.unpersist()
 
-def _prepare_inputs(spark: SparkSession, data_dir: str, category: str | None) -> dict:
+
+def _prepare_inputs(spark: SparkSession, data_dir: str, categories: tuple[str, ...] | None) -> dict:
     """Model inputs, per-category IDF and lexicon statistics, persisted training rows."""
     from reviewlens.functions.text import sparse_entries
     from reviewlens.operators.features import hashed_entries, idf_table, lexicon_scaling
 
-    table = model_inputs(spark, data_dir, category)
+    table = model_inputs(spark, data_dir, categories)
     train_rows = table.where(F.col("split") == "train")
     counts = {r["category"]: r["total_count"] for r in class_counts(train_rows).collect()}
     sizes = spark.createDataFrame([(c, n) for c, n in counts.items()], "category string, m bigint")

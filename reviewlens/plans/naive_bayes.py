@@ -26,6 +26,7 @@ class NaiveBayesRun:
     best: DataFrame  # category, smoothing
     predictions: DataFrame  # review_id, category, label, prediction (test rows)
     sums: DataFrame  # per fitting set and bucket sums
+    idf: DataFrame  # category, bucket, doc_freq, idf
 
 
 def _weighted_train(base: DataFrame, entries: DataFrame) -> DataFrame:
@@ -36,7 +37,8 @@ def _weighted_train(base: DataFrame, entries: DataFrame) -> DataFrame:
 
 def run_naive_bayes(base: DataFrame, grid=NB.SMOOTHING_GRID) -> NaiveBayesRun:
     """Tune the smoothing by 3-fold CV on training rows, refit on all of them, predict test rows."""
-    entries = materialize(tfidf_parts(base)[0])
+    entries, idf = tfidf_parts(base)
+    entries = materialize(entries)
     sums = materialize(NB.fitset_sums(NB.fold_sums(_weighted_train(base, entries)), NUM_FOLDS))
 
     # Each training row is predicted by the model fitted without its fold.
@@ -66,7 +68,7 @@ def run_naive_bayes(base: DataFrame, grid=NB.SMOOTHING_GRID) -> NaiveBayesRun:
     final = NB.predict(test_rows, test_entries, sums.where(F.col("k") == NB.ALL_FOLDS), grid)
     pick = F.element_at(F.array(*[F.col(f"prediction_{i}") for i in range(len(grid))]), grid_pos + 1)
     predictions = final.join(best, "category").select("review_id", "category", "label", pick.alias("prediction"))
-    return NaiveBayesRun(tuning, best, predictions, sums)
+    return NaiveBayesRun(tuning, best, predictions, sums, idf)
 
 
 def fit_naive_bayes(spark: SparkSession, data_dir: str, smoothing: float = 1.0) -> DataFrame:
@@ -106,3 +108,41 @@ def misclassified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         "review_id", "category", "rating", "text", "sentiment_score", "label", "prediction",
         F.when(F.col("label") == 0.0, "false_positive").otherwise("false_negative").alias("error"),
     )
+
+
+class FittedNaiveBayes:
+    """Tuned per-category naive Bayes, ready to label new text.
+
+    Holds the IDF weights, the all-training-rows sums and each category's smoothing,
+    written once to the checkpoint folder and reused for every batch.
+    """
+
+    def __init__(self, run: NaiveBayesRun):
+        self.idf = materialize(run.idf.select("category", "bucket", "idf"))
+        self.sums = materialize(run.sums.where(F.col("k") == NB.ALL_FOLDS))
+        self.best = materialize(run.best)
+        self.grid = NB.SMOOTHING_GRID
+
+    def predict_lines(self, batch: DataFrame) -> DataFrame:
+        """``line_id, category, label, prediction`` for valid feed lines of modelled categories."""
+        from reviewlens.operators.features import hashed_entries, tfidf_entries
+        from reviewlens.operators.reviews import label_reviews
+        from reviewlens.sources.feed import valid_feed_reviews
+
+        lines = label_reviews(valid_feed_reviews(batch)).withColumnRenamed("line_id", "review_id")
+        lines = lines.join(F.broadcast(self.best.select("category")), "category", "left_semi")
+        vecs = term_vectors(lines)
+        entries = tfidf_entries(hashed_entries(vecs, keep=("category",)), self.idf)
+        rows = vecs.select("review_id", "category", F.lit(NB.ALL_FOLDS).alias("k"), "label")
+        ev = entries.select("review_id", "category", F.lit(NB.ALL_FOLDS).alias("k"), "bucket", "value")
+        preds = NB.predict(rows, ev, self.sums, self.grid)
+        order = {float(s): i for i, s in enumerate(self.grid)}
+        pos = F.element_at(F.create_map(*[x for s, i in order.items() for x in (F.lit(s), F.lit(i))]), F.col("smoothing"))
+        pick = F.element_at(F.array(*[F.col(f"prediction_{i}") for i in range(len(self.grid))]), pos + 1)
+        return preds.join(F.broadcast(self.best), "category").select(
+            F.col("review_id").alias("line_id"), "category", "label", pick.alias("prediction"))
+
+
+def fit_feed_model(spark: SparkSession, data_dir: str) -> FittedNaiveBayes:
+    """Tune naive Bayes on the stored reviews and keep the fitted model."""
+    return FittedNaiveBayes(run_naive_bayes(term_base(spark, data_dir)))
