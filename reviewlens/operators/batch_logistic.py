@@ -44,6 +44,25 @@ def _rows_to_arrays(pdf: pd.DataFrame):
     return lex, lens, idx, val, pdf["label"].to_numpy(np.float64), pdf["w"].to_numpy(np.float64), pdf["fold"].to_numpy(np.int64)
 
 
+# Term entries handled at once per task: bounds the (entries x grid) work arrays.
+CHUNK_ENTRIES = 100_000
+
+
+def _chunks(lex, lens, idx, val, y, w, fold):
+    """Split a batch into row ranges holding at most about CHUNK_ENTRIES term entries."""
+    ends = np.cumsum(lens)
+    start_row, start_nnz = 0, 0
+    n = len(lens)
+    while start_row < n:
+        limit = start_nnz + CHUNK_ENTRIES
+        stop = int(np.searchsorted(ends, limit, side="right"))
+        stop = max(stop, start_row + 1)
+        stop_nnz = int(ends[stop - 1])
+        yield (lex[start_row:stop], lens[start_row:stop], idx[start_nnz:stop_nnz], val[start_nnz:stop_nnz],
+               y[start_row:stop], w[start_row:stop], fold[start_row:stop])
+        start_row, start_nnz = stop, stop_nnz
+
+
 def _subset(lex, lens, idx, val, y, w, mask):
     row_of = np.repeat(np.arange(len(lens)), lens)
     keep = mask[row_of]
@@ -121,6 +140,26 @@ def pass_partials(layout: Layout, coefs: dict, idf: np.ndarray):
     ``coefs[mode]`` has shape (K, G, width + 1): raw-space coefficients, intercept last.
     """
 
+    def add_chunk(acc, lex, lens, idx, val, y, w, fold):
+        for k in range(layout.K):
+            sl, sn, si, sv, sy, sw = _subset(lex, lens, idx, val, y, w, layout.fitting_mask(fold, k))
+            if len(sy) == 0:
+                continue
+            for m in layout.modes:
+                z = _margins(layout, m, coefs[m][k], sl, sn, si, sv)
+                loss = (sw[:, None] * (np.logaddexp(0.0, z) - sy[:, None] * z)).sum(axis=0)
+                r = sw[:, None] * (0.5 * (1.0 + np.tanh(0.5 * z)) - sy[:, None])
+                grad = np.zeros((layout.width[m], layout.G))
+                if m in ("LexiconOnly", "Hybrid"):
+                    grad[:4] = sl.T @ r
+                if m == "TfidfOnly":
+                    grad[:] = _sparse_tdot(sn, si, sv, r, layout.B)
+                elif m == "Hybrid":
+                    grad[4:] = _sparse_tdot(sn, si, sv, r, layout.B)
+                acc[m][k, :, :-2] += grad.T
+                acc[m][k, :, -2] += r.sum(axis=0)
+                acc[m][k, :, -1] += loss
+
     def run(batches):
         acc = {m: np.zeros((layout.K, layout.G, layout.width[m] + 2)) for m in layout.modes}
         seen = False
@@ -130,24 +169,8 @@ def pass_partials(layout: Layout, coefs: dict, idf: np.ndarray):
             seen = True
             lex, lens, idx, val, y, w, fold = _rows_to_arrays(pdf)
             lens, idx, val = layout.compact(lens, idx, val * idf[idx])
-            for k in range(layout.K):
-                sl, sn, si, sv, sy, sw = _subset(lex, lens, idx, val, y, w, layout.fitting_mask(fold, k))
-                if len(sy) == 0:
-                    continue
-                for m in layout.modes:
-                    z = _margins(layout, m, coefs[m][k], sl, sn, si, sv)
-                    loss = (sw[:, None] * (np.logaddexp(0.0, z) - sy[:, None] * z)).sum(axis=0)
-                    r = sw[:, None] * (0.5 * (1.0 + np.tanh(0.5 * z)) - sy[:, None])
-                    grad = np.zeros((layout.width[m], layout.G))
-                    if m in ("LexiconOnly", "Hybrid"):
-                        grad[:4] = sl.T @ r
-                    if m == "TfidfOnly":
-                        grad[:] = _sparse_tdot(sn, si, sv, r, layout.B)
-                    elif m == "Hybrid":
-                        grad[4:] = _sparse_tdot(sn, si, sv, r, layout.B)
-                    acc[m][k, :, :-2] += grad.T
-                    acc[m][k, :, -2] += r.sum(axis=0)
-                    acc[m][k, :, -1] += loss
+            for chunk in _chunks(lex, lens, idx, val, y, w, fold):
+                add_chunk(acc, *chunk)
         if seen:
             flat = np.concatenate([acc[m].ravel() for m in layout.modes])
             yield pd.DataFrame({"partial": [flat.tobytes()]})
@@ -189,6 +212,19 @@ def moment_partials(layout: Layout, idf: np.ndarray):
 def confusion_partials(layout: Layout, coefs: dict, idf: np.ndarray):
     """``mapInPandas`` function: confusion counts of fold k's rows under fitting set k's models."""
 
+    def add_chunk(acc, lex, lens, idx, val, y, w, fold):
+        for k in range(layout.K - 1):
+            sl, sn, si, sv, sy, _ = _subset(lex, lens, idx, val, y, w, fold == k)
+            if len(sy) == 0:
+                continue
+            pos = (sy == 1.0)[:, None]
+            for m in layout.modes:
+                pred = _margins(layout, m, coefs[m][k], sl, sn, si, sv) > 0
+                acc[m][k, :, 0] += (~pos & ~pred).sum(axis=0)
+                acc[m][k, :, 1] += (~pos & pred).sum(axis=0)
+                acc[m][k, :, 2] += (pos & ~pred).sum(axis=0)
+                acc[m][k, :, 3] += (pos & pred).sum(axis=0)
+
     def run(batches):
         acc = {m: np.zeros((layout.K - 1, layout.G, 4)) for m in layout.modes}
         seen = False
@@ -198,17 +234,8 @@ def confusion_partials(layout: Layout, coefs: dict, idf: np.ndarray):
             seen = True
             lex, lens, idx, val, y, w, fold = _rows_to_arrays(pdf)
             lens, idx, val = layout.compact(lens, idx, val * idf[idx])
-            for k in range(layout.K - 1):
-                sl, sn, si, sv, sy, _ = _subset(lex, lens, idx, val, y, w, fold == k)
-                if len(sy) == 0:
-                    continue
-                for m in layout.modes:
-                    pred = _margins(layout, m, coefs[m][k], sl, sn, si, sv) > 0
-                    pos = (sy == 1.0)[:, None]
-                    acc[m][k, :, 0] += (~pos & ~pred).sum(axis=0)
-                    acc[m][k, :, 1] += (~pos & pred).sum(axis=0)
-                    acc[m][k, :, 2] += (pos & ~pred).sum(axis=0)
-                    acc[m][k, :, 3] += (pos & pred).sum(axis=0)
+            for chunk in _chunks(lex, lens, idx, val, y, w, fold):
+                add_chunk(acc, *chunk)
         if seen:
             yield pd.DataFrame({"partial": [np.concatenate([acc[m].ravel() for m in layout.modes]).tobytes()]})
 

@@ -157,23 +157,27 @@ def _prepare_inputs(spark: SparkSession, data_dir: str, categories: tuple[str, .
         F.array(*[F.col(c).cast("double") for c in LEXICON_FEATURES]).alias("lex"),
         entries["indices"].alias("idx"), entries["values"].alias("val"),
     )
+    slots = spark.sparkContext.defaultParallelism
+
+    def partitions(n: int) -> int:
+        # Spread a category's passes over the cluster, but keep enough rows per task that
+        # the per-partition partial gradients stay small next to the work.
+        return max(1, min(slots, -(-n // LR_MIN_ROWS_PER_PARTITION)))
+
     train = {}
     for c, n in counts.items():
-        parts = max(1, -(-n // LR_ROWS_PER_PARTITION))
-        df = shaped.where((F.col("category") == c) & (F.col("split") == "train")).repartition(parts).persist()
+        df = shaped.where((F.col("category") == c) & (F.col("split") == "train")).repartition(partitions(n)).persist()
         train[c] = (df, n)
 
     def train_all(c):
-        n = counts[c]
-        return shaped.where((F.col("category") == c) & (F.col("split") == "train")).repartition(
-            max(1, -(-n // LR_ROWS_PER_PARTITION)))
+        return shaped.where((F.col("category") == c) & (F.col("split") == "train")).repartition(partitions(counts[c]))
 
     test = shaped.where(F.col("split") == "test")
     return {"train": train, "train_all": train_all, "test": test, "idf": idf, "lex_stats": stats}
 
 
-# Training rows per partition of one category's fitting passes.
-LR_ROWS_PER_PARTITION = 200_000
+# Fewest training rows per partition of one category's fitting passes.
+LR_MIN_ROWS_PER_PARTITION = 1_000
 
 
 def _frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

@@ -13,7 +13,7 @@ from reviewlens.operators.evaluation import evaluate_predictions
 from reviewlens.operators.sampling import NUM_FOLDS, with_class_weights
 from reviewlens.plans.features import term_base, tfidf_parts
 from reviewlens.plans.prepared import scored_split, term_vectors
-from reviewlens.session import materialize
+from reviewlens.session import materialize, maybe_broadcast
 
 MODEL_NAME = "NaiveBayes [TfidfOnly]"
 
@@ -130,7 +130,7 @@ class FittedNaiveBayes:
         from reviewlens.sources.feed import valid_feed_reviews
 
         lines = label_reviews(valid_feed_reviews(batch)).withColumnRenamed("line_id", "review_id")
-        lines = lines.join(F.broadcast(self.best.select("category")), "category", "left_semi")
+        lines = lines.join(maybe_broadcast(self.best.select("category")), "category", "left_semi")
         vecs = term_vectors(lines)
         entries = tfidf_entries(hashed_entries(vecs, keep=("category",)), self.idf)
         rows = vecs.select("review_id", "category", F.lit(NB.ALL_FOLDS).alias("k"), "label")
@@ -139,7 +139,7 @@ class FittedNaiveBayes:
         order = {float(s): i for i, s in enumerate(self.grid)}
         pos = F.element_at(F.create_map(*[x for s, i in order.items() for x in (F.lit(s), F.lit(i))]), F.col("smoothing"))
         pick = F.element_at(F.array(*[F.col(f"prediction_{i}") for i in range(len(self.grid))]), pos + 1)
-        return preds.join(F.broadcast(self.best), "category").select(
+        return preds.join(maybe_broadcast(self.best), "category").select(
             F.col("review_id").alias("line_id"), "category", "label", pick.alias("prediction"))
 
 

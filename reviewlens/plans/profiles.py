@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import word_tokens
 from reviewlens.plans import inputs
+from reviewlens.session import maybe_broadcast
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -49,7 +50,7 @@ def approx_frequent_tokens(spark: SparkSession, data_dir: str, share: float = FR
     counts = toks.groupBy("category", "token").agg(F.count("*").alias("estimate"))
     totals = counts.groupBy("category").agg(F.sum("estimate").alias("token_total"))
     return (
-        counts.join(F.broadcast(totals), "category")
+        counts.join(maybe_broadcast(totals), "category")
         .where(F.col("estimate") >= F.col("token_total") * share)
         .select("category", "token", "estimate", "token_total")
     )
