@@ -9,6 +9,7 @@ from reviewlens.operators import features as FT
 from reviewlens.operators.sampling import class_counts
 from reviewlens.plans.prepared import labelled_split, scored_split, term_vectors
 from reviewlens.plans.sql_parts import SCORED, SPLIT
+from reviewlens.session import materialize
 
 
 def term_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +24,8 @@ def train_sizes(base: DataFrame) -> DataFrame:
 
 def tfidf_parts(base: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(TF-IDF entries of every review, per-category IDF table) with IDF from training rows."""
-    entries = FT.hashed_entries(base, keep=("category", "split", "fold", "label"))
-    idf = FT.idf_table(entries.where(F.col("split") == "train"), train_sizes(base))
+    entries = materialize(FT.hashed_entries(base, keep=("category", "split", "fold", "label")))
+    idf = materialize(FT.idf_table(entries.where(F.col("split") == "train"), train_sizes(base)))
     return FT.tfidf_entries(entries, idf), idf
 
 
@@ -77,10 +78,8 @@ SCALED_LEXICON_FEATURES_SQL = _scaled_sql()
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero model inputs of every review in each feature mode."""
     scaled = scaled_base(spark, data_dir, "text")
-    base = term_vectors(scaled)
-    entries = FT.hashed_entries(base, keep=("category", "split"))
-    idf = FT.idf_table(entries.where(F.col("split") == "train"), train_sizes(base))
-    tfidf = FT.tfidf_entries(entries, idf)
+    base = materialize(term_vectors(scaled).drop("text", "filtered_tokens"))
+    tfidf, _ = tfidf_parts(base)
     return FT.assembled_entries(base.select("review_id", *FT.SCALED_NAMES), tfidf)
 
 

@@ -159,10 +159,13 @@ def _prepare_inputs(spark: SparkSession, data_dir: str, categories: tuple[str, .
     )
     slots = spark.sparkContext.defaultParallelism
 
+    total = max(1, sum(counts.values()))
+
     def partitions(n: int) -> int:
-        # Spread a category's passes over the cluster, but keep enough rows per task that
-        # the per-partition partial gradients stay small next to the work.
-        return max(1, min(slots, -(-n // LR_MIN_ROWS_PER_PARTITION)))
+        # Categories are fitted side by side: each gets task slots in proportion to its
+        # rows, and enough rows per task that partial gradients stay small next to the work.
+        share = max(1, round(slots * n / total))
+        return max(1, min(share, -(-n // LR_MIN_ROWS_PER_PARTITION)))
 
     train = {}
     for c, n in counts.items():
