@@ -21,10 +21,17 @@ The optimiser works on ``gamma_j = s_j beta_j``; the intercept is not penalised.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Task functions of this module are shipped by value, so executors need only NumPy
+# and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LOSS_TOL = 1e-9
 MAX_ITER = 100
 HISTORY = 8
@@ -116,6 +123,15 @@ class Layout:
         row_of = np.repeat(np.arange(len(lens)), lens)
         return np.bincount(row_of[keep], minlength=len(lens)), pos[keep], val[keep]
 
+    def state(self) -> dict:
+        """Plain-data form, for broadcasting to tasks."""
+        return {"modes": self.modes, "num_folds": self.K - 1, "grid_size": self.G,
+                "num_buckets": self.num_buckets, "term_map": self.term_map}
+
+    @classmethod
+    def from_state(cls, state: dict) -> "Layout":
+        return cls(state["modes"], state["num_folds"], state["grid_size"], state["num_buckets"], state["term_map"])
+
     def fitting_mask(self, fold, k):
         return fold != k if k < self.K - 1 else np.ones(len(fold), bool)
 
@@ -251,15 +267,22 @@ def _add(a, b):
 
 
 def tree_sum(df: DataFrame, make_fn, payload, size: int) -> np.ndarray:
-    """Sum per-partition partial arrays of ``make_fn(payload)`` with ``treeAggregate``.
+    """Sum per-partition partial arrays of ``make_fn(layout, *rest)`` with ``treeAggregate``.
 
-    ``payload`` (coefficients, IDF weights) travels as one broadcast that is destroyed
-    when the pass ends, so repeated passes leave nothing behind.
+    ``payload`` is ``(layout, *rest)``; it travels as one broadcast of plain data
+    (coefficients, IDF weights) that is destroyed when the pass ends, so repeated
+    passes leave nothing behind.
     """
     sc = df.sparkSession.sparkContext
-    bc = sc.broadcast(payload)
+    layout, *rest = payload
+    bc = sc.broadcast((layout.state(), rest))
+
+    def run(batches):
+        state, values = bc.value
+        return make_fn(Layout.from_state(state), *values)(batches)
+
     try:
-        parts = df.mapInPandas(lambda it: make_fn(*bc.value)(it), "partial binary")
+        parts = df.mapInPandas(run, "partial binary")
         total = parts.rdd.map(lambda r: np.frombuffer(r.partial, dtype=np.float64)).treeAggregate(
             None, _add, _add, depth=2
         )

@@ -190,6 +190,7 @@ def predict_frame(test: DataFrame, fits: list[ModeFit], idf_by_category: dict[st
     ``test`` rows carry ``review_id, category, label, lex, idx, val``; coefficients travel
     with the function (bounded by models x width).
     """
+    sparse_dot = BL._sparse_dot
     sc = test.sparkSession.sparkContext
     payload = sc.broadcast(({(f.category, f.mode): f.raw_coef[f.best_index] for f in fits}, idf_by_category))
 
@@ -215,7 +216,7 @@ def predict_frame(test: DataFrame, fits: list[ModeFit], idf_by_category: dict[st
                         z += lex @ coef[:4]
                     if mode != "LexiconOnly":
                         tf = coef[4:-1] if mode == "Hybrid" else coef[:-1]
-                        z += BL._sparse_dot(lens, idx, val, tf[:, None])[:, 0]
+                        z += sparse_dot(lens, idx, val, tf[:, None])[:, 0]
                     prob = 0.5 * (1.0 + np.tanh(0.5 * z))
                     out.append(pd.DataFrame({
                         "review_id": part["review_id"].to_numpy(), "category": cat, "mode": mode,

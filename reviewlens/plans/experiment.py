@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.metrics import METRIC_COLUMNS
+from reviewlens.functions.metrics import METRIC_COLUMNS, with_metrics
+from reviewlens.plans import inputs
 from reviewlens.operators.evaluation import evaluate_predictions
 from reviewlens.operators.logistic import MODEL_NAMES
 from reviewlens.plans.features import term_base
@@ -25,6 +26,7 @@ from reviewlens.sources.metric_files import METRICS_COLUMNS, read_metrics_csv, w
 from reviewlens.sources.tables import read_table
 
 MODEL_ORDER = [*MODEL_NAMES.values(), NB_NAME]
+COUNTS = ("tn", "fp", "fn", "tp")
 
 
 def run_experiment(spark: SparkSession, data_dir: str, categories: tuple[str, ...]) -> DataFrame:
@@ -37,8 +39,13 @@ def run_experiment(spark: SparkSession, data_dir: str, categories: tuple[str, ..
         nb = run_naive_bayes(base).predictions.withColumn("model_name", F.lit(NB_NAME))
         preds = lr.select("category", "model_name", "label", "prediction").unionByName(
             nb.select("category", "model_name", "label", "prediction"))
-        metrics = evaluate_predictions(preds, ["category", "model_name"]).select(*METRICS_COLUMNS)
-        return materialize(metrics)
+        counts = evaluate_predictions(preds, ["category", "model_name"]).select("category", "model_name", *COUNTS)
+        # Every category with valid reviews gets its four rows, even without test rows.
+        present = inputs.valid_reviews(spark, data_dir).where(F.col("category").isin(list(categories)))
+        grid = present.select("category").distinct().withColumn(
+            "model_name", F.explode(F.array(*[F.lit(m) for m in MODEL_ORDER])))
+        full = grid.join(counts, ["category", "model_name"], "left").fillna(0, list(COUNTS))
+        return materialize(with_metrics(full).select(*METRICS_COLUMNS))
     finally:
         run.release()
 

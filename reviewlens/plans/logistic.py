@@ -184,8 +184,9 @@ LR_MIN_ROWS_PER_PARTITION = 1_000
 
 
 def _frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A small report frame (rows bounded by categories x models x grid) from the driver."""
     cols = [c.split()[0] for c in schema.split(", ")]
-    return spark.createDataFrame(pd.DataFrame(rows, columns=cols), schema=schema)
+    return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema=schema)
 
 
 def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,8 +194,8 @@ def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for r in LogisticRun(spark, data_dir).tuned():
         for i, ((reg, a), f1) in enumerate(zip(r.grid, r.mean_f1)):
-            rows.append({"category": r.category, "mode": r.mode, "reg_param": reg, "elastic_net_param": a,
-                         "mean_f1": f1, "is_best": i == r.best_index})
+            rows.append({"category": r.category, "mode": r.mode, "reg_param": float(reg), "elastic_net_param": float(a),
+                         "mean_f1": float(f1), "is_best": i == r.best_index})
     schema = "category string, mode string, reg_param double, elastic_net_param double, mean_f1 double, is_best boolean"
     return _frame(spark, rows, schema)
 
@@ -231,7 +232,7 @@ def lexicon_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in LogisticRun(spark, data_dir).tuned(("LexiconOnly", "Hybrid")):
         coef = r.pipeline_coefficients()[1]
         for i, name in enumerate(LEXICON_FEATURES):
-            rows.append({"category": r.category, "mode": r.mode, "feature": name, "weight": coef[i]})
+            rows.append({"category": r.category, "mode": r.mode, "feature": name, "weight": float(coef[i])})
     return _frame(spark, rows, "category string, mode string, feature string, weight double")
 
 
@@ -248,7 +249,7 @@ def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in LogisticRun(spark, data_dir).tuned(("TfidfOnly", "Hybrid")):
         offset = len(LEXICON_FEATURES) if r.mode == "Hybrid" else 0
         for rank, bucket, w in top_weights(list(r.pipeline_coefficients()[1]), offset):
-            rows.append({"category": r.category, "mode": r.mode, "rank": rank, "bucket": bucket, "weight": w})
+            rows.append({"category": r.category, "mode": r.mode, "rank": rank, "bucket": int(bucket), "weight": float(w)})
     return _frame(spark, rows, "category string, mode string, rank int, bucket int, weight double")
 
 
@@ -272,9 +273,9 @@ def model_summary_rows(results: list[LR.ModeFit], nb_best: dict[str, float]) ->
     for r in results:
         reg, a = r.grid[r.best_index]
         coef = r.pipeline_coefficients()[1]
-        rows.append({"category": r.category, "model_name": LR.MODEL_NAMES[r.mode], "reg_param": reg,
-                     "elastic_net_param": a, "smoothing": None,
-                     "nonzero_count": sum(1 for w in coef if w != 0.0), "coefficient_count": MODE_WIDTH[r.mode]})
+        rows.append({"category": r.category, "model_name": LR.MODEL_NAMES[r.mode], "reg_param": float(reg),
+                     "elastic_net_param": float(a), "smoothing": None,
+                     "nonzero_count": int((coef != 0.0).sum()), "coefficient_count": MODE_WIDTH[r.mode]})
     for c, s in nb_best.items():
         rows.append({"category": c, "model_name": "NaiveBayes [TfidfOnly]", "reg_param": None,
                      "elastic_net_param": None, "smoothing": s, "nonzero_count": None,
@@ -293,7 +294,4 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     results = LogisticRun(spark, data_dir).tuned()
     nb = {r["category"]: r["smoothing"] for r in run_naive_bayes(term_base(spark, data_dir)).best.collect()}
-    rows = model_summary_rows(results, nb)
-    pdf = pd.DataFrame(rows, columns=[s.split()[0] for s in SUMMARY_SCHEMA.split(", ")])
-    pdf["nonzero_count"] = pdf["nonzero_count"].astype("Int64")
-    return spark.createDataFrame(pdf, schema=SUMMARY_SCHEMA)
+    return _frame(spark, model_summary_rows(results, nb), SUMMARY_SCHEMA)
