@@ -150,10 +150,11 @@ def _margins(layout, m, c, lex, lens, idx, val):
     return z
 
 
-def pass_partials(layout: Layout, coefs: dict, idf: np.ndarray):
+def pass_partials(layout: Layout, coefs: dict, idf: np.ndarray, active: dict | None = None):
     """``mapInPandas`` function: per partition, weighted loss and raw gradients of every model.
 
     ``coefs[mode]`` has shape (K, G, width + 1): raw-space coefficients, intercept last.
+    ``active[mode]`` (K, G) marks models still being optimised; finished ones are skipped.
     """
 
     def add_chunk(acc, lex, lens, idx, val, y, w, fold):
@@ -162,19 +163,22 @@ def pass_partials(layout: Layout, coefs: dict, idf: np.ndarray):
             if len(sy) == 0:
                 continue
             for m in layout.modes:
-                z = _margins(layout, m, coefs[m][k], sl, sn, si, sv)
+                cols = np.arange(layout.G) if active is None else np.nonzero(active[m][k])[0]
+                if len(cols) == 0:
+                    continue
+                z = _margins(layout, m, coefs[m][k][cols], sl, sn, si, sv)
                 loss = (sw[:, None] * (np.logaddexp(0.0, z) - sy[:, None] * z)).sum(axis=0)
                 r = sw[:, None] * (0.5 * (1.0 + np.tanh(0.5 * z)) - sy[:, None])
-                grad = np.zeros((layout.width[m], layout.G))
+                grad = np.zeros((layout.width[m], len(cols)))
                 if m in ("LexiconOnly", "Hybrid"):
                     grad[:4] = sl.T @ r
                 if m == "TfidfOnly":
                     grad[:] = _sparse_tdot(sn, si, sv, r, layout.B)
                 elif m == "Hybrid":
                     grad[4:] = _sparse_tdot(sn, si, sv, r, layout.B)
-                acc[m][k, :, :-2] += grad.T
-                acc[m][k, :, -2] += r.sum(axis=0)
-                acc[m][k, :, -1] += loss
+                acc[m][k, cols, :-2] += grad.T
+                acc[m][k, cols, -2] += r.sum(axis=0)
+                acc[m][k, cols, -1] += loss
 
     def run(batches):
         acc = {m: np.zeros((layout.K, layout.G, layout.width[m] + 2)) for m in layout.modes}
@@ -332,29 +336,39 @@ class OwlqnBatch:
         pg = np.where(at0 & (g - lam > 0), g - lam, pg)
         return np.where(self.free, pg, 0.0)
 
-    def _direction(self, pg):
-        rows = np.arange(self.n)
+    def _pseudo_grad_rows(self, rows):
+        x, g, lam = self.x[rows], self.g[rows], self.l1[rows]
+        pg = np.where(x > 0, g + lam, np.where(x < 0, g - lam, 0.0))
+        at0 = x == 0
+        pg = np.where(at0 & (g + lam < 0), g + lam, pg)
+        pg = np.where(at0 & (g - lam > 0), g - lam, pg)
+        return np.where(self.free[rows], pg, 0.0)
+
+    def _direction(self, pg, rows=None):
+        """Two-loop L-BFGS direction for ``rows`` (all models by default), sign-aligned with -pg."""
+        rows = np.arange(self.n) if rows is None else rows
         q = -pg.copy()
+        hist_pos, hist_len = self.hist_pos[rows], self.hist_len[rows]
         saved = []
-        for h in range(HISTORY):
-            pos = (self.hist_pos - 1 - h) % HISTORY
+        for h in range(int(hist_len.max(initial=0))):
+            pos = (hist_pos - 1 - h) % HISTORY
             s, y = self.s_hist[pos, rows], self.y_hist[pos, rows]
             sy = (s * y).sum(axis=1)
-            ok = (h < self.hist_len) & (sy > 0)
+            ok = (h < hist_len) & (sy > 0)
             rho = np.where(ok, 1.0 / np.where(ok, sy, 1.0), 0.0)
             a = rho * (s * q).sum(axis=1)
             q -= a[:, None] * y
             saved.append((s, y, rho, a))
-        pos = (self.hist_pos - 1) % HISTORY
+        pos = (hist_pos - 1) % HISTORY
         s, y = self.s_hist[pos, rows], self.y_hist[pos, rows]
         yy = (y * y).sum(axis=1)
-        ok = (self.hist_len > 0) & (yy > 0)
+        ok = (hist_len > 0) & (yy > 0)
         q *= np.where(ok, (s * y).sum(axis=1) / np.where(ok, yy, 1.0), 1.0)[:, None]
         for s, y, rho, a in reversed(saved):
             b = rho * (y * q).sum(axis=1)
             q += (a - b)[:, None] * s
         q = np.where(q * -pg > 0, q, 0.0)
-        return np.where(self.free, q, 0.0)
+        return np.where(self.free[rows], q, 0.0)
 
     def _next_trial(self):
         orthant = np.where(self.x != 0, np.sign(self.x), np.sign(-self.pg))
@@ -406,9 +420,11 @@ class OwlqnBatch:
         quad = np.clip(np.nan_to_num(quad, nan=0.5), 0.1 * self.t, 0.5 * self.t)
         self.t = np.where(shrink, quad, 1.0)
         self.done |= shrink & (self.t < 1e-12)
-        self.pg = self._pseudo_grad(self.x, self.g)
-        self.done |= np.abs(self.pg).max(axis=1) == 0
-        self.d = np.where(accept[:, None], self._direction(self.pg), self.d)
+        moved = np.nonzero(accept)[0]
+        if len(moved):
+            self.pg[moved] = self._pseudo_grad_rows(moved)
+            self.done[moved] |= np.abs(self.pg[moved]).max(axis=1) == 0
+            self.d[moved] = self._direction(self.pg[moved], moved)
         self._next_trial()
 
     def objective(self):

@@ -154,7 +154,8 @@ def fit_category(
 
     while not all(o.done.all() for o in opts.values()):
         coefs = {m: raw(m, opts[m].trial) for m in modes}
-        acc = BL.tree_sum(train, BL.pass_partials, (layout, coefs, idf), layout.pass_size())
+        running = {m: ~opts[m].done.reshape(K, G) for m in modes}
+        acc = BL.tree_sum(train, BL.pass_partials, (layout, coefs, idf, running), layout.pass_size())
         off = 0
         for m in modes:
             width = layout.width[m]

@@ -109,11 +109,16 @@ class LogisticRun:
     def fixed(self, modes, reg: float, elastic_net: float) -> list[LR.ModeFit]:
         """One all-training-rows fit per category and mode at a fixed grid point."""
         prep = self._prepare()
-        tasks = [
-            (lambda c=c: LR.fit_category(self.spark, c, prep["train_all"](c), prep["idf"][c], *prep["lex_stats"][c],
-                                         modes=modes, grid=[(reg, elastic_net)], num_folds=0))
-            for c in sorted(prep["train"])
-        ]
+
+        def fit(c):
+            rows = prep["train_all"](c).persist()
+            try:
+                return LR.fit_category(self.spark, c, rows, prep["idf"][c], *prep["lex_stats"][c],
+                                       modes=modes, grid=[(reg, elastic_net)], num_folds=0)
+            finally:
+                rows.unpersist()
+
+        tasks = [(lambda c=c: fit(c)) for c in sorted(prep["train"])]
         return [fits[m] for fits in LR.run_concurrently(tasks) for m in modes]
 
     def predictions(self, modes=MODES) -> DataFrame:
