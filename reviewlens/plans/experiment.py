@@ -31,7 +31,9 @@ COUNTS = ("tn", "fp", "fn", "tp")
 
 def run_experiment(spark: SparkSession, data_dir: str, categories: tuple[str, ...]) -> DataFrame:
     """Metric rows of the four models for each of ``categories`` (materialised)."""
-    run = LogisticRun(spark, data_dir, categories)
+    present = {r["category"] for r in inputs.valid_reviews(spark, data_dir).select("category").distinct().collect()}
+    # When the selection covers every category with reviews, share the session's full tuning.
+    run = LogisticRun(spark, data_dir, None if present <= set(categories) else categories)
     try:
         lr = run.predictions().withColumn("model_name", F.element_at(
             F.create_map(*[x for k, v in MODEL_NAMES.items() for x in (F.lit(k), F.lit(v))]), F.col("mode")))
