@@ -61,7 +61,8 @@ def model_inputs(spark: SparkSession, data_dir: str, categories: tuple[str, ...]
     table = base.join(weights, "review_id", "left")
     path = fresh_dir(spark, "model_inputs")
     table.write.mode("error").partitionBy("category").parquet(path)
-    return spark.read.parquet(path)
+    # Read back under the written schema: an empty selection leaves no files to infer it from.
+    return spark.read.schema(table.schema).parquet(path)
 
 
 class LogisticRun:
