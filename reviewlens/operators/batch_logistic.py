@@ -6,7 +6,8 @@ Fitting them one by one costs one distributed pass per optimiser iteration *per
 model*. Here all models of a category advance together: each pass over the rows
 computes, per partition, the weighted log-loss and gradient of every model (NumPy on
 Arrow batches), and the partial sums are combined with ``treeAggregate`` -- the same
-reduction a single ``pyspark.ml`` fit uses, shared by all models. The driver keeps
+reduction a single ``pyspark.ml`` fit uses, shared by all models -- or, for a category
+held in a few partitions, summed at the driver. The driver keeps
 only per-model coefficient vectors (bounded by models x feature width, never by rows)
 and takes one OWL-QN step per model per pass.
 
@@ -262,6 +263,11 @@ def confusion_partials(layout: Layout, coefs: dict, idf: np.ndarray):
     return run
 
 
+# Partials of up to this many partitions are summed at the driver (a bounded transfer);
+# more partitions are combined on executors with ``treeAggregate``.
+DIRECT_SUM_PARTITIONS = 16
+
+
 def _add(a, b):
     if a is None:
         return b
@@ -287,9 +293,15 @@ def tree_sum(df: DataFrame, make_fn, payload, size: int) -> np.ndarray:
 
     try:
         parts = df.mapInPandas(run, "partial binary")
-        total = parts.rdd.map(lambda r: np.frombuffer(r.partial, dtype=np.float64)).treeAggregate(
-            None, _add, _add, depth=2
-        )
+        if df.rdd.getNumPartitions() <= DIRECT_SUM_PARTITIONS:
+            # At most one partial per partition and few partitions: sum them at the driver.
+            total = None
+            for row in parts.collect():
+                total = _add(total, np.frombuffer(row.partial, dtype=np.float64))
+        else:
+            total = parts.rdd.map(lambda r: np.frombuffer(r.partial, dtype=np.float64)).treeAggregate(
+                None, _add, _add, depth=2
+            )
     finally:
         bc.destroy()
     return np.zeros(size) if total is None else total
