@@ -104,3 +104,13 @@ def test_read_reviews_matches_json_module(spark, odd):
         else:
             assert g[0] == want[0], (line_id, line[:80])
         assert g[1:] == want[1:], (line_id, line[:80])
+
+
+def test_quarantine_reasons_match_json_module(spark, odd, tmp_path):
+    from tests.test_features_models import _expected_reason
+
+    raw = {r["line_id"]: r["line"] for r in read_table(spark, odd, "review_feed").collect()}
+    got = {r["line_id"]: r["reason"] for r in
+           ingest.invalid_feed_lines_to(spark, odd, str(tmp_path / "quarantine")).collect()}
+    want = {i: _expected_reason(line) for i, line in raw.items()}
+    assert got == {i: r for i, r in want.items() if r is not None}
