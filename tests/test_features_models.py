@@ -181,3 +181,18 @@ def test_feed_reasons_match_brute_force(spark):
     kept = {r["line_id"]: (r["rating"], r["title"]) for r in FD.valid_feed_reviews(df).collect()}
     assert sorted(kept) == [i for i, line in enumerate(FEED_LINES) if _expected_reason(line) is None]
     assert kept[1] == (5.0, "")
+
+
+def test_remove_stop_words_matches_default_list(spark, sf001):
+    from pyspark.ml.feature import StopWordsRemover
+
+    from reviewlens.plans import reviews
+
+    stop = {w.lower() for w in StopWordsRemover.loadDefaultStopWords("english")}
+    assert len(StopWordsRemover.loadDefaultStopWords("english")) == 181
+    assert {"not", "no", "nor", "a", "the"} <= stop and not {"dont", "isnt", ""} & stop
+    toks = {r["review_id"]: r["tokens"] for r in reviews.tokenize(spark, sf001).collect()}
+    got = {r["review_id"]: r["filtered_tokens"] for r in reviews.remove_stop_words(spark, sf001).collect()}
+    assert got.keys() == toks.keys()
+    for rid, tokens in toks.items():
+        assert got[rid] == [t for t in tokens if t.lower() not in stop]
