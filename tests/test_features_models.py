@@ -196,3 +196,18 @@ def test_remove_stop_words_matches_default_list(spark, sf001):
     assert got.keys() == toks.keys()
     for rid, tokens in toks.items():
         assert got[rid] == [t for t in tokens if t.lower() not in stop]
+
+
+def test_hashed_tf_matches_term_by_term_counting(spark, sf0001):
+    from collections import Counter
+
+    from pyspark.ml.feature import HashingTF
+
+    from reviewlens.plans import features, reviews
+
+    hasher = HashingTF(numFeatures=T.NUM_BUCKETS)
+    filtered = {r["review_id"]: r["filtered_tokens"] for r in reviews.remove_stop_words(spark, sf0001).collect()}
+    index = {t: hasher.indexOf(t) for t in {t for toks in filtered.values() for t in toks}}
+    want = {(rid, b): float(c) for rid, toks in filtered.items() for b, c in Counter(index[t] for t in toks).items()}
+    got = {(r["review_id"], r["bucket"]): r["term_count"] for r in features.hashed_tf(spark, sf0001).collect()}
+    assert got == want
