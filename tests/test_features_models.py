@@ -211,3 +211,22 @@ def test_hashed_tf_matches_term_by_term_counting(spark, sf0001):
     want = {(rid, b): float(c) for rid, toks in filtered.items() for b, c in Counter(index[t] for t in toks).items()}
     got = {(r["review_id"], r["bucket"]): r["term_count"] for r in features.hashed_tf(spark, sf0001).collect()}
     assert got == want
+
+
+def test_idf_matches_spark_idf_per_category(spark, sf0001):
+    from pyspark.ml.feature import IDF
+
+    from reviewlens.plans import features
+
+    base = features.term_base(spark, sf0001)
+    ours = {(r["category"], r["bucket"]): r["idf"] for r in features.idf_weights(spark, sf0001).collect()}
+    values = {(r["review_id"], r["bucket"]): r["value"] for r in features.tfidf_features(spark, sf0001).collect()}
+    for cat in [r["category"] for r in base.select("category").distinct().collect()]:
+        rows = base.where(F.col("category") == cat)
+        model = IDF(inputCol="raw_features", outputCol="tfidf").fit(rows.where("split = 'train'"))
+        idf = model.idf.toArray()
+        assert max(abs(ours[(cat, b)] - idf[b]) for b in range(T.NUM_BUCKETS)) < 1e-9
+        for r in model.transform(rows).select("review_id", "tfidf").collect():
+            v = r["tfidf"]
+            for b, x in zip(v.indices, v.values):
+                assert abs(values[(r["review_id"], int(b))] - x) < 1e-9
