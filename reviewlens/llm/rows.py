@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,16 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return kept.dropDuplicates(["key"]).select("row.*")
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of plans that nothing refers to any more.
+
+    Spark removes them when the plan's objects are collected on the driver, which a
+    quiet driver may put off for half an hour.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def cut(df: DataFrame, *by: str) -> DataFrame:
     """Checkpoint narrow rows to the shared folder behind a shuffle on ``by``.
 
@@ -42,13 +54,16 @@ def cut(df: DataFrame, *by: str) -> DataFrame:
     written, and later readers depend on the written copy only.
     """
     work_dir(df.sparkSession)
-    return df.repartition(*by).checkpoint(eager=True)
+    stored = df.repartition(*by).checkpoint(eager=True)
+    release_shuffles(df.sparkSession)
+    return stored
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a compressed table in the shared folder and read it back."""
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
+    release_shuffles(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
