@@ -110,6 +110,7 @@ def _per_text(
     text_col: str,
 ) -> DataFrame:
     """``id`` and ``fields``, which ``columns`` computes from texts; ranks have a fixed size."""
+    rows.share_package(docs.sparkSession)
     with open(ranks_path, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
     added = T._parse_datatype_string(fields)

@@ -120,6 +120,7 @@ def link_vectors(
     vector, the first in sort order. An empty table gives an empty result; other columns
     are ignored.
     """
+    rows.share_package(vectors.sparkSession)
     given = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vec"))
     finite = F.forall("vec", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = (

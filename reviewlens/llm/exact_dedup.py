@@ -67,6 +67,7 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     last). Repeated rows are members of their group like any other, and one row stays.
     An empty table gives an empty result; other columns are ignored.
     """
+    rows.share_package(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     norm = F.translate(text, WHITE_SPACE, "")
     order = [F.col("head"), F.col("text_sha256"), F.desc("points"), F.asc_nulls_last("id")]

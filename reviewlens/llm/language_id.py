@@ -182,6 +182,7 @@ def predict_languages(
     first language by name; repeated rows get equal results. An empty table gives an
     empty result; other columns are ignored.
     """
+    rows.share_package(docs.sparkSession)
     samples = tuple(sorted(labelled_samples(labelled, id_col, text_col, lang_col).items()))
     learned = docs.sparkSession.sparkContext.broadcast(samples)
     has_letter = re.compile(r"[^\W\d_]")

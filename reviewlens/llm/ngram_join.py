@@ -276,6 +276,7 @@ def similar_documents(
     empty table gives an empty result; other columns are ignored. Sets are told apart by
     64 bits.
     """
+    rows.share_package(docs.sparkSession)
     keyed = docs.select(
         rows.row_key(id_col, text_col).alias("key"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),

@@ -186,6 +186,7 @@ def replace_entities(
     are, null as null. ``n_entities`` counts distinct entities. Repeated rows are treated
     alike. An empty table gives an empty result; other columns are ignored.
     """
+    rows.share_package(docs.sparkSession)
     keyed = docs.select(rows.row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     found = keyed.mapInArrow(
         _found, keyed.select("key", F.lit("").alias("kind"), F.lit("").alias("value")).schema

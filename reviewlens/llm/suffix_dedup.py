@@ -227,6 +227,7 @@ def remove_repeats(
     repeated rows repeat each other. An empty table gives an empty result; other columns
     are ignored.
     """
+    rows.share_package(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     keyed = docs.select(rows.row_key(id_col, text_col).alias("key"), text.alias("text"))
     runs = (

@@ -85,6 +85,7 @@ def count_tokens(
     Null text counts as empty and has no bytes or tokens; repeated rows are counted one
     by one. An empty table gives an empty result; other columns are ignored.
     """
+    rows.share_package(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
