@@ -79,12 +79,22 @@ def cut(df: DataFrame, *by: str) -> DataFrame:
     return stored
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as a compressed table in the shared folder and read it back."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    release_shuffles(df.sparkSession)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+class Scratch:
+    """Compressed tables in a new folder of the shared work folder, for one run of a job."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.path = spark, fresh_dir(spark, name)
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once and read it back."""
+        df.write.parquet(f"{self.path}/{name}")
+        release_shuffles(self.spark)
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def clear(self) -> None:
+        """Delete the folder; its tables must not be read any more."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def small_side(df: DataFrame) -> DataFrame:

@@ -24,10 +24,12 @@ from reviewlens.llm.suffix_arrays import repeated_starts
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 64  # a power of two
 # An anchor with more distinct pieces than this is settled string by string.
-WIDE_ANCHOR = 1000
+WIDE_ANCHOR = 16_384
 BLOCK = 1 << 17
+# Text that repeats itself at short distance is one long piece, cut into this many strings.
+LONGEST_PIECE = 1024
 BASE = 0x9E3779B97F4A7C15
-PIECE = "start long, strings long, anchor long, print long"
+PIECE = "start long, strings long, anchor long, print long, places long"
 
 
 @lru_cache(maxsize=1)
@@ -64,10 +66,11 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_pieces(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """``start, strings, anchor, print`` of the pieces of one block of bytes.
+    """``start, strings, anchor, print, places`` of the pieces of one block of bytes.
 
     A piece is ``strings`` consecutive starts of strings of ``length`` bytes that have
-    the same anchor in the same place; ``print`` is a fingerprint of all its bytes.
+    equal anchors; ``print`` is a fingerprint of all its bytes. ``places`` counts where
+    the anchor stands: more than one if the text repeats itself at short distance.
     """
     random, powers, inverse = _tables()
     values = random[data]
@@ -76,12 +79,18 @@ def find_pieces(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     places = np.arange(len(hashes), dtype=np.uint64)
     low = np.uint64((1 << 18) - 1)
     least = _sliding_least((hashes & ~low) | places, length - ANCHOR_BYTES + 1)
-    start = np.r_[0, np.flatnonzero(np.diff(least)) + 1]
-    strings = np.diff(np.r_[start, len(least)])
+    moved = np.cumsum(np.r_[False, np.diff(least) != 0])
+    start = np.r_[0, np.flatnonzero(np.diff(least & ~low)) + 1]
+    end = np.r_[start[1:], len(least)]
+    if (end - start).max() > LONGEST_PIECE:
+        more = [np.arange(a, b, LONGEST_PIECE) for a, b in zip(start, end) if b - a > LONGEST_PIECE]
+        start = np.union1d(start, np.concatenate(more))
+        end = np.r_[start[1:], len(least)]
+    strings, places = end - start, moved[end - 1] - moved[start] + 1
     anchor = hashes[(least[start] & low).astype(np.int64)]
     sums = np.r_[np.uint64(0), np.cumsum(values * powers[: len(values)], dtype=np.uint64)]
     content = (sums[start + strings + length - 1] - sums[start]) * inverse[start]
-    return start, strings, anchor.view(np.int64), _mixed(content).view(np.int64)
+    return start, strings, anchor.view(np.int64), _mixed(content).view(np.int64), places
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -97,7 +106,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
             keys = batch.column("key").take(pa.array(np.concatenate(owner)))
             columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
             yield pa.RecordBatch.from_arrays(
-                [keys, *columns], names=["key", "start", "strings", "anchor", "print"]
+                [keys, *columns], names=["key", "start", "strings", "anchor", "print", "places"]
             )
 
 
@@ -166,11 +175,13 @@ def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
 
 
 def repeated_strings(keyed: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
-    """``key, first, last``: runs of starts, ``last`` excluded, of strings that repeat."""
+    """``key, runs``: the runs of starts, ``last`` excluded, of strings that repeat."""
+    scratch = rows.Scratch(keyed.sparkSession, "repeats")
     key_type = keyed.schema["key"].dataType.simpleString()
     pieces = keyed.mapInArrow(lambda it: _pieces(it, length), f"key {key_type}, {PIECE}")
-    shared = pieces.groupBy("anchor").count().where("count > 1").select("anchor")
-    pieces = rows.written(pieces.join(shared, "anchor", "left_semi"), "shared-pieces")
+    places = pieces.groupBy("anchor").agg(F.sum("places").alias("places"))
+    shared = places.where("places > 1").select("anchor")
+    pieces = scratch.write(pieces.drop("places").join(shared, "anchor", "left_semi"), "pieces")
 
     distinct = pieces.groupBy("anchor", "print").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "start", "strings")).alias("at")
@@ -188,12 +199,12 @@ def repeated_strings(keyed: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
             ).alias("pieces")
         )
     )
-    texts = rows.written(
+    texts = scratch.write(
         keyed.join(lists.hint("shuffle_hash"), "key").mapInArrow(
             lambda it: _cut_texts(it, length),
             "anchor long, print long, copies long, strings long, text binary, heads array<long>",
         ),
-        "piece-texts",
+        "texts",
     )
     found = (
         texts.where("heads is null")
@@ -209,11 +220,19 @@ def repeated_strings(keyed: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     found_wide = heads.join(twice, "head", "left_semi").select(
         "anchor", "print", F.col("first").cast("long"), (F.col("first") + 1).cast("long").alias("last")
     )
-    return pieces.join(found.union(found_wide), ["anchor", "print"]).select(
-        "key",
-        (F.col("start") + F.col("first")).alias("first"),
-        (F.col("start") + F.col("last")).alias("last"),
+    runs = (
+        pieces.join(found.union(found_wide), ["anchor", "print"])
+        .select(
+            "key",
+            (F.col("start") + F.col("first")).alias("first"),
+            (F.col("start") + F.col("last")).alias("last"),
+        )
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     )
+    runs = rows.cut(runs, "key")
+    scratch.clear()
+    return runs
 
 
 def remove_repeats(
@@ -230,11 +249,7 @@ def remove_repeats(
     rows.share_package(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     keyed = docs.select(rows.row_key(id_col, text_col).alias("key"), text.alias("text"))
-    runs = (
-        repeated_strings(keyed, length)
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    )
+    runs = repeated_strings(keyed, length)
     key_type = keyed.schema["key"].dataType.simpleString()
     return (
         keyed.join(runs.hint("shuffle_hash"), "key", "left")
