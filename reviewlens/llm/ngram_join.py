@@ -173,11 +173,12 @@ def _link_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
 def similar_sets(keyed: DataFrame, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
     """``(key, shingles, set)`` of every text, and ``(node, component)`` of linked sets."""
     key_type = keyed.schema["key"].dataType.simpleString()
-    survey = rows.written(
+    scratch = rows.Scratch(keyed.sparkSession, "shingles")
+    survey = scratch.write(
         keyed.mapInArrow(_survey, f"key {key_type}, shingles long, set long, slice int, counts binary"),
-        "shingle-survey",
+        "survey",
     )
-    sets = survey.where("slice is null").select("key", "shingles", "set")
+    sets = rows.cut(survey.where("slice is null").select("key", "shingles", "set"), "key")
     sums = (
         survey.where("slice is not null")
         .select("slice", "counts")
@@ -186,6 +187,7 @@ def similar_sets(keyed: DataFrame, percent: int = PERCENT) -> tuple[DataFrame, D
         .mapInArrow(_add_counts, "slice int, counts binary")
         .collect()
     )
+    scratch.clear()
     counts = b"".join(row.counts for row in sorted(sums)) or bytes(8 * COUNTERS)
     # A fixed number of counters.
     rarity = keyed.sparkSession.sparkContext.broadcast(counts)
@@ -214,6 +216,22 @@ def similar_sets(keyed: DataFrame, percent: int = PERCENT) -> tuple[DataFrame, D
     routes = posted.join(shared, "shingle").select("set", "hub").distinct()
     routes = rows.cut(routes.join(stored.select("set", "size"), "set"), "hub")
 
+    # Sets that can only meet each other go to one block, if it can hold them all.
+    near = connected_components(routes.select(F.col("set").alias("a"), F.col("hub").alias("b")))
+    routes = routes.join(rows.cut(near, "node"), F.col("set") == F.col("node")).drop("node")
+    fits = (
+        routes.select("component", "set", "size")
+        .distinct()
+        .groupBy("component")
+        .agg((F.sum("size") <= BLOCK_SHINGLES).alias("fits"))
+    )
+    routes = rows.cut(
+        routes.join(fits, "component")
+        .withColumn("hub", F.when(F.col("fits"), F.col("component")).otherwise(F.col("hub")))
+        .select("set", "hub", "size")
+        .distinct(),
+        "hub",
+    )
     parts = (
         routes.groupBy("hub").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("parts"))
     )
