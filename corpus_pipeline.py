@@ -50,6 +50,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents table; the last one's result is returned as it is."""
     docs = rows.documents(spark, data_dir)
+    tables = rows.Scratch(spark, "pipeline")
     for name, stage in STAGES[:-1]:
-        docs = rows.written(stage(spark, docs, data_dir), f"pipeline-{name}")
+        docs = tables.write(stage(spark, docs, data_dir), name)
     return STAGES[-1][1](spark, docs, data_dir)
