@@ -89,6 +89,17 @@ def _identity(hashes: np.ndarray) -> int:
     return (total ^ (total >> 27)) - (1 << 63)
 
 
+def _short(hashes: np.ndarray) -> bytes:
+    """The upper six bytes of each hash, enough to compare the sets of one block."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _long(data: pa.Buffer) -> np.ndarray:
+    hashes = np.zeros((len(data) // 6, 8), np.uint8)
+    hashes[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return hashes.view("<u8").ravel()
+
+
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for at in range(0, batch.num_rows, 1000):
         part = batch.slice(at, 1000)
@@ -148,7 +159,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [
                         blocks.flatten().slice(low, 2000),
                         part.column("set").take(pa.array(chosen)),
-                        pa.array([sets[i].tobytes() for i in chosen.tolist()], pa.binary()),
+                        pa.array([_short(sets[i]) for i in chosen.tolist()], pa.binary()),
                     ],
                     names=["block", "set", "hashes"],
                 )
@@ -160,7 +171,7 @@ def _link_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
         a, b = [], []
         hashes = table.column("hashes")
         for low, high in zip(borders[:-1].tolist(), borders[1:].tolist()):
-            sets = [np.frombuffer(h.as_buffer(), np.uint64) for h in hashes.slice(low, high - low)]
+            sets = [_long(h.as_buffer()) for h in hashes.slice(low, high - low)]
             lead = link_sets(sets, percent) + low
             moved = np.flatnonzero(lead != np.arange(low, high))
             a.append(ids[low + moved])
@@ -170,6 +181,29 @@ def _link_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
         )
 
 
+def possible_routes(meetings: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``set, hub, size``: where a set may meet a similar one.
+
+    ``meetings(set, hub, alone, among)`` counts the rarest shingles that lead a set to a
+    hub: those that only the two share, and those shared with others too. Two sets that
+    meet alone are dropped if their sizes differ too much, or if even with all shingles
+    that they share among others they have too few of their rarest ones in common:
+    behind the rarest of one set there are only as many as the overlap needs, less one.
+    """
+    more = meetings.groupBy("set").agg(F.sum("among").alias("more"))
+    known = rows.cut(sizes.join(more, "set"), "set")
+    hubs = known.select(F.col("set").alias("hub"), F.col("size").alias("hub_size"), F.col("more").alias("hub_more"))
+    pairs = meetings.where("set <> hub").join(known, "set").join(hubs, "hub")
+    small, large = F.least("size", "hub_size"), F.greatest("size", "hub_size")
+    overlap = F.ceil(percent * (small + large) / (100 + percent))
+    behind = F.ceil(percent * large / 100) - 1
+    enough = F.col("alone") + F.least("more", "hub_more") >= overlap - behind
+    kept = pairs.where((F.col("among") > 0) | (enough & (100 * small >= percent * large)))
+    kept = rows.cut(kept.select("set", "hub", "size", "hub_size"), "hub")
+    itself = kept.select("hub", "hub", F.col("hub_size")).distinct()
+    return kept.select("set", "hub", "size").union(itself)
+
+
 def similar_sets(keyed: DataFrame, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
     """``(key, shingles, set)`` of every text, and ``(node, component)`` of linked sets."""
     key_type = keyed.schema["key"].dataType.simpleString()
@@ -206,15 +240,26 @@ def similar_sets(keyed: DataFrame, percent: int = PERCENT) -> tuple[DataFrame, D
                 yield pa.RecordBatch.from_arrays([pa.array(short), pa.array(ids)], names=["shingle", "set"])
 
     posted = keyed.mapInArrow(postings, "shingle long, set long")
+    # Random 64-bit identities: only two of them agree with the bits of the least and largest.
+    pair = (F.bit_or("set") == F.min("set").bitwiseOR(F.max("set"))) & (
+        F.bit_and("set") == F.min("set").bitwiseAND(F.max("set"))
+    )
     shared = (
         posted.groupBy("shingle")
-        .agg(F.min("set").alias("hub"), F.max("set").alias("other"))
+        .agg(F.min("set").alias("hub"), F.max("set").alias("other"), pair.alias("pair"))
         .where("hub <> other")
-        .select("shingle", "hub")
+        .select("shingle", "hub", "pair")
+    )
+    stored = (
+        sets.where("set is not null")
+        .groupBy("set")
+        .agg(F.min("key").alias("key"), F.first("shingles").alias("size"))
+    )
+    meetings = posted.join(shared, "shingle").groupBy("set", "hub").agg(
+        F.count_if("pair").alias("alone"), F.count_if(~F.col("pair")).alias("among")
     )
-    stored = sets.where("set is not null").groupBy("set").agg(F.min("key").alias("key"), F.first("shingles").alias("size"))
-    routes = posted.join(shared, "shingle").select("set", "hub").distinct()
-    routes = rows.cut(routes.join(stored.select("set", "size"), "set"), "hub")
+    routes = possible_routes(rows.cut(meetings, "set"), rows.cut(stored.select("set", "size"), "set"), percent)
+    routes = rows.cut(routes, "hub")
 
     # Sets that can only meet each other go to one block, if it can hold them all.
     near = connected_components(routes.select(F.col("set").alias("a"), F.col("hub").alias("b")))
