@@ -29,6 +29,9 @@ SLICES = 256
 # Shingles in one block; the sets of a larger group are dealt over several.
 BLOCK_SHINGLES = 1 << 20
 SKIP_WEIGHT = 0.01
+# Groups up to this size are searched for sets without a possible partner before any text
+# is read again; larger ones keep all their sets.
+PRUNED_GROUP = 2000
 
 
 def overlap_needed(size: int, percent: int = PERCENT) -> int:
@@ -181,27 +184,63 @@ def _link_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
         )
 
 
+def _can_meet(sizes: np.ndarray, rare: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of a group may be similar to another one, by what is known of them.
+
+    ``rare`` counts how many of its rarest shingles a set shares with any other. Behind
+    the rarest of one set there are only as many as the overlap needs, less one, so two
+    similar sets of much the same size have many of their rarest in common.
+    """
+    small = np.minimum(sizes[:, None], sizes[None])
+    large = np.maximum(sizes[:, None], sizes[None])
+    overlap = -(-percent * (small + large) // (100 + percent))
+    behind = -(-percent * large // 100) - 1
+    possible = overlap - behind <= np.minimum(rare[:, None], rare[None])
+    possible &= 100 * small >= percent * large
+    np.fill_diagonal(possible, False)
+    return possible.any(axis=1)
+
+
+def _prune(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for table, borders in whole_groups(batches, "hub", 10_000):
+        sets, hubs = table.column("set").to_numpy(), table.column("hub").to_numpy()
+        sizes, rare = table.column("size").to_numpy(), table.column("rare").to_numpy()
+        keep = np.ones(len(sets), bool)
+        for low, high in zip(borders[:-1].tolist(), borders[1:].tolist()):
+            if high - low <= PRUNED_GROUP:
+                keep[low:high] = _can_meet(sizes[low:high], rare[low:high], percent)
+                # The hub stays with what is left of its group.
+                keep[low:high] |= keep[low:high].any() & (sets[low:high] == hubs[low:high])
+        yield from table.select(["set", "hub", "size"]).filter(pa.array(keep)).to_batches()
+
+
 def possible_routes(meetings: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """``set, hub, size``: where a set may meet a similar one.
 
     ``meetings(set, hub, alone, among)`` counts the rarest shingles that lead a set to a
-    hub: those that only the two share, and those shared with others too. Two sets that
-    meet alone are dropped if their sizes differ too much, or if even with all shingles
-    that they share among others they have too few of their rarest ones in common:
-    behind the rarest of one set there are only as many as the overlap needs, less one.
+    hub: those that only the two share, and those shared with others too. Only sets that
+    cannot be similar to any other one they meet are dropped.
     """
-    more = meetings.groupBy("set").agg(F.sum("among").alias("more"))
-    known = rows.cut(sizes.join(more, "set"), "set")
-    hubs = known.select(F.col("set").alias("hub"), F.col("size").alias("hub_size"), F.col("more").alias("hub_more"))
+    totals = meetings.groupBy("set").agg(
+        F.sum("among").alias("more"), F.sum(F.col("alone") + F.col("among")).alias("rare")
+    )
+    known = rows.cut(sizes.join(totals, "set"), "set")
+    hubs = known.select(*[F.col(c).alias(f"hub_{c}") for c in known.columns]).withColumnRenamed("hub_set", "hub")
     pairs = meetings.where("set <> hub").join(known, "set").join(hubs, "hub")
     small, large = F.least("size", "hub_size"), F.greatest("size", "hub_size")
     overlap = F.ceil(percent * (small + large) / (100 + percent))
     behind = F.ceil(percent * large / 100) - 1
     enough = F.col("alone") + F.least("more", "hub_more") >= overlap - behind
     kept = pairs.where((F.col("among") > 0) | (enough & (100 * small >= percent * large)))
-    kept = rows.cut(kept.select("set", "hub", "size", "hub_size"), "hub")
-    itself = kept.select("hub", "hub", F.col("hub_size")).distinct()
-    return kept.select("set", "hub", "size").union(itself)
+    kept = rows.cut(kept.select("set", "hub", "size", "rare", "hub_size", "hub_rare"), "hub")
+    itself = kept.select("hub", "hub", F.col("hub_size"), F.col("hub_rare")).distinct()
+    return (
+        kept.select("set", "hub", "size", "rare")
+        .union(itself)
+        .repartition("hub")
+        .sortWithinPartitions("hub")
+        .mapInArrow(lambda it: _prune(it, percent), "set long, hub long, size long")
+    )
 
 
 def similar_sets(keyed: DataFrame, percent: int = PERCENT) -> tuple[DataFrame, DataFrame]:
