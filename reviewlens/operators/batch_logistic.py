@@ -6,8 +6,7 @@ Fitting them one by one costs one distributed pass per optimiser iteration *per
 model*. Here all models of a category advance together: each pass over the rows
 computes, per partition, the weighted log-loss and gradient of every model (NumPy on
 Arrow batches), and the partial sums are combined with ``treeAggregate`` -- the same
-reduction a single ``pyspark.ml`` fit uses, shared by all models -- or, for a category
-held in a few partitions, summed at the driver. The driver keeps
+reduction a single ``pyspark.ml`` fit uses, shared by all models. The driver keeps
 only per-model coefficient vectors (bounded by models x feature width, never by rows)
 and takes one OWL-QN step per model per pass.
 
@@ -22,6 +21,7 @@ The optimiser works on ``gamma_j = s_j beta_j``; the intercept is not penalised.
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
@@ -34,7 +34,8 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LOSS_TOL = 1e-9
-MAX_ITER = 100
+# Far beyond what any fit has needed; a fit that gets here has not converged.
+MAX_ITER = 5000
 HISTORY = 8
 ARMIJO = 1e-4
 
@@ -263,8 +264,7 @@ def confusion_partials(layout: Layout, coefs: dict, idf: np.ndarray):
     return run
 
 
-# Partials of up to this many partitions are summed at the driver (a bounded transfer);
-# more partitions are combined on executors with ``treeAggregate``.
+# Partial sums that meet in one place, be it a task or the driver.
 DIRECT_SUM_PARTITIONS = 16
 
 
@@ -294,13 +294,15 @@ def tree_sum(df: DataFrame, make_fn, payload, size: int) -> np.ndarray:
     try:
         parts = df.mapInPandas(run, "partial binary")
         if df.rdd.getNumPartitions() <= DIRECT_SUM_PARTITIONS:
-            # At most one partial per partition and few partitions: sum them at the driver.
+            # What the last level of a tree would do, without its extra trip through Python.
             total = None
             for row in parts.collect():
                 total = _add(total, np.frombuffer(row.partial, dtype=np.float64))
         else:
+            # Deep enough that about 16 partials meet in any task or at the driver.
+            depth = max(2, math.ceil(math.log(df.rdd.getNumPartitions(), DIRECT_SUM_PARTITIONS)))
             total = parts.rdd.map(lambda r: np.frombuffer(r.partial, dtype=np.float64)).treeAggregate(
-                None, _add, _add, depth=2
+                None, _add, _add, depth=depth
             )
     finally:
         bc.destroy()

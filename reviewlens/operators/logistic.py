@@ -19,9 +19,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 
 from reviewlens.functions.text import NUM_BUCKETS
@@ -235,16 +232,3 @@ def run_concurrently(tasks, workers: int = 8):
     """Run zero-argument callables side by side; results in task order."""
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         return [f.result() for f in [pool.submit(t) for t in tasks]]
-
-
-def make_estimator(mode: str, reg: float = 0.1, elastic_net: float = 0.0) -> Pipeline:
-    """The equivalent single-model ``pyspark.ml`` pipeline (used to cross-check fits)."""
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="class_weight",
-                            maxIter=100, regParam=reg, elasticNetParam=elastic_net)
-    lex = VectorAssembler(inputCols=list(LEXICON_FEATURES), outputCol="lexicon_raw")
-    if mode == "LexiconOnly":
-        return Pipeline(stages=[lex, StandardScaler(inputCol="lexicon_raw", outputCol="features", withMean=True, withStd=True), lr])
-    if mode == "TfidfOnly":
-        return Pipeline(stages=[VectorAssembler(inputCols=["tfidf"], outputCol="features"), lr])
-    return Pipeline(stages=[lex, StandardScaler(inputCol="lexicon_raw", outputCol="lexicon_scaled", withMean=True, withStd=True),
-                            VectorAssembler(inputCols=["lexicon_scaled", "tfidf"], outputCol="features"), lr])

@@ -29,13 +29,16 @@ MODEL_ORDER = [*MODEL_NAMES.values(), NB_NAME]
 COUNTS = ("tn", "fp", "fn", "tp")
 
 
-def run_experiment(spark: SparkSession, data_dir: str, categories: tuple[str, ...]) -> DataFrame:
-    """Metric rows of the four models for each of ``categories`` (materialised)."""
-    present = {r["category"] for r in inputs.valid_reviews(spark, data_dir).select("category").distinct().collect()}
-    # When the selection covers every category with reviews, share the session's full tuning.
-    run = LogisticRun(spark, data_dir, None if present <= set(categories) else categories)
+def run_experiment(
+    spark: SparkSession, data_dir: str, categories: tuple[str, ...], run: LogisticRun | None = None
+) -> DataFrame:
+    """Metric rows of the four models for each of ``categories`` (materialised).
+
+    Only these categories are read, unless ``run`` brings a tuning that covers more.
+    """
+    run = run or LogisticRun(spark, data_dir, categories)
     try:
-        lr = run.predictions().withColumn("model_name", F.element_at(
+        lr = run.predictions().where(F.col("category").isin(list(categories))).withColumn("model_name", F.element_at(
             F.create_map(*[x for k, v in MODEL_NAMES.items() for x in (F.lit(k), F.lit(v))]), F.col("mode")))
         base = term_base(spark, data_dir).where(F.col("category").isin(list(categories)))
         nb = run_naive_bayes(base).predictions.withColumn("model_name", F.lit(NB_NAME))
@@ -65,7 +68,8 @@ def active_categories(spark: SparkSession, data_dir: str) -> list[str]:
 
 def review_sentiment_experiment_to(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Run the experiment for every active category and write all rows as one CSV file."""
-    metrics = run_experiment(spark, data_dir, tuple(active_categories(spark, data_dir)))
+    names = tuple(active_categories(spark, data_dir))
+    metrics = run_experiment(spark, data_dir, names, LogisticRun(spark, data_dir))
     write_metrics_csv(metrics, folder)
     return read_metrics_csv(spark, folder)
 

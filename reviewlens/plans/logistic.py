@@ -1,14 +1,13 @@
 """Logistic regression jobs: tuning, predictions, test metrics and coefficient reports.
 
 All of them rest on one tuning per category and feature mode. Tuned models are kept
-for the session per snapshot of the input tables (folder, file sizes and times), the
+for the session per snapshot of the input tables (files, sizes and times), the
 way a model registry would hold them, so the reports built on one tuning share it;
 ``clear_model_cache`` drops them.
 """
 
 from __future__ import annotations
 
-import os
 import threading
 
 import numpy as np
@@ -37,13 +36,16 @@ def clear_model_cache() -> None:
     _CACHE.clear()
 
 
-def _snapshot(data_dir: str) -> tuple:
-    stats = []
+def _snapshot(spark: SparkSession, data_dir: str) -> tuple:
+    """What identifies the input tables' present state, in any store that Spark reads."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = []
     for name in ("reviews", "lexicon_lines"):
-        p = os.path.join(data_dir, f"{name}.parquet")
-        st = os.stat(p) if os.path.exists(p) else None
-        stats.append((p, st.st_size if st else None, st.st_mtime_ns if st else None))
-    return (os.path.abspath(data_dir), tuple(stats))
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+        store = path.getFileSystem(conf)
+        found = store.listStatus(path) if store.exists(path) else []
+        files += sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found)
+    return (spark.sparkContext.applicationId, tuple(files))
 
 
 def model_inputs(spark: SparkSession, data_dir: str, categories: tuple[str, ...] | None = None) -> DataFrame:
@@ -72,7 +74,7 @@ class LogisticRun:
         self.spark = spark
         self.data_dir = data_dir
         categories = None if categories is None else tuple(sorted(categories))
-        key = (_snapshot(data_dir), categories)
+        key = (_snapshot(spark, data_dir), categories)
         with _LOCK:
             entry = _CACHE.get(key)
             if entry is None:
@@ -91,21 +93,22 @@ class LogisticRun:
             return entry["prepared"]
 
     def tuned(self, modes=MODES) -> list[LR.ModeFit]:
-        """Cross-validated fits of every category in ``MODES``; those of ``modes`` returned."""
+        """Cross-validated fits of every category in ``modes``; earlier ones are reused."""
         prep = self._prepare()
         with self._entry["lock"]:
-            todo = [c for c in sorted(prep["train"]) if c not in self._entry["fits"]]
+            done = self._entry["fits"]
+            missing = {c: tuple(m for m in modes if m not in done.get(c, {})) for c in sorted(prep["train"])}
             tasks = [
-                (lambda c=c: (c, LR.fit_category(self.spark, c, prep["train"][c][0], prep["idf"][c],
-                                                 *prep["lex_stats"][c])))
-                for c in todo
+                (lambda c=c, wanted=wanted: (c, LR.fit_category(
+                    self.spark, c, prep["train"][c][0], prep["idf"][c], *prep["lex_stats"][c], modes=wanted)))
+                for c, wanted in missing.items() if wanted
             ]
             for c, fits in LR.run_concurrently(tasks):
-                self._entry["fits"][c] = fits
-            if todo:
-                for c in todo:
+                done.setdefault(c, {}).update(fits)
+            for c in prep["train"]:
+                if len(done[c]) == len(MODES):
                     prep["train"][c][0].unpersist()
-        return [self._entry["fits"][c][m] for c in sorted(self._entry["fits"]) for m in modes]
+        return [done[c][m] for c in sorted(done) for m in modes]
 
     def fixed(self, modes, reg: float, elastic_net: float) -> list[LR.ModeFit]:
         """One all-training-rows fit per category and mode at a fixed grid point."""
@@ -163,15 +166,9 @@ def _prepare_inputs(spark: SparkSession, data_dir: str, categories: tuple[str, .
         F.array(*[F.col(c).cast("double") for c in LEXICON_FEATURES]).alias("lex"),
         entries["indices"].alias("idx"), entries["values"].alias("val"),
     )
-    slots = spark.sparkContext.defaultParallelism
-
-    total = max(1, sum(counts.values()))
 
     def partitions(n: int) -> int:
-        # Categories are fitted side by side: each gets task slots in proportion to its
-        # rows, and enough rows per task that partial gradients stay small next to the work.
-        share = max(1, round(slots * n / total))
-        return max(1, min(share, -(-n // LR_MIN_ROWS_PER_PARTITION)))
+        return max(1, -(-n // ROWS_PER_PARTITION))
 
     train = {}
     for c, n in counts.items():
@@ -185,8 +182,9 @@ def _prepare_inputs(spark: SparkSession, data_dir: str, categories: tuple[str, .
     return {"train": train, "train_all": train_all, "test": test, "idf": idf, "lex_stats": stats}
 
 
-# Fewest training rows per partition of one category's fitting passes.
-LR_MIN_ROWS_PER_PARTITION = 1_000
+# Training rows per partition of one category's fitting passes: few enough for a task's
+# memory, enough that partial gradients stay small next to the work.
+ROWS_PER_PARTITION = 2_000
 
 
 def _frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

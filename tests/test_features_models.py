@@ -8,6 +8,7 @@ import json
 import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from reviewlens.functions import text as T
 from reviewlens.operators import batch_logistic as BL
 from reviewlens.operators import features as FT
 from reviewlens.operators import naive_bayes as NB
-from reviewlens.operators.logistic import fit_category, make_estimator
+from reviewlens.operators.logistic import fit_category
 from reviewlens.sources import feed as FD
 
 
@@ -118,15 +119,30 @@ def test_batched_fit_reaches_spark_objective(spark, monkeypatch):
     lex = np.array([r[4] for r in rows])
     fits = fit_category(spark, "c", train, idf, lex.mean(axis=0), lex.std(axis=0, ddof=1),
                         grid=[(0.1, 0.0), (0.01, 0.5)], num_folds=0)
-    vec_rows = [(y, w, Vectors.dense(l), Vectors.sparse(30, i, v), *l) for _, _, y, w, l, i, v in rows]
-    df = spark.createDataFrame(vec_rows, ["label", "class_weight", "lexv", "tfidf", "sentiment_score", "word_count",
-                                          "positive_count", "negative_count"])
-    for g, (reg, a) in enumerate([(0.1, 0.0), (0.01, 0.5)]):
-        for mode in ("LexiconOnly", "TfidfOnly", "Hybrid"):
-            model = make_estimator(mode, reg, a).fit(df).stages[-1]
+    scaled = (lex - lex.mean(axis=0)) / lex.std(axis=0, ddof=1)
+    terms = np.zeros((len(rows), 30))
+    for i, r in enumerate(rows):
+        terms[i, r[5]] = r[6]
+    inputs = {"LexiconOnly": scaled, "TfidfOnly": terms, "Hybrid": np.hstack([scaled, terms])}
+    y, w = np.array([r[2] for r in rows]), np.array([r[3] for r in rows])
+    for mode, x in inputs.items():
+        table = spark.createDataFrame([(*yw, Vectors.dense(v)) for *yw, v in zip(y.tolist(), w.tolist(), x)], ["label", "w", "x"])
+        for g, (reg, a) in enumerate([(0.1, 0.0), (0.01, 0.5)]):
+            one = LogisticRegression(featuresCol="x", weightCol="w", regParam=reg, elasticNetParam=a, maxIter=500, tol=1e-12).fit(table)
             b, beta = fits[mode].pipeline_coefficients(g)
-            assert np.max(np.abs(beta[: len(model.coefficients)] - model.coefficients.toArray())) < 2e-3, (mode, reg, a)
-            assert abs(b - model.intercept) < 2e-3
+            beta = beta[: x.shape[1]]
+            assert np.max(np.abs(beta - one.coefficients.toArray())) < 2e-3, (mode, reg, a)
+            mine = _objective(x, y, w, beta, b, reg, a)
+            best = _objective(x, y, w, one.coefficients.toArray(), one.intercept, reg, a)
+            assert mine <= best * (1 + 1e-6), (mode, reg, a)
+
+
+def _objective(x, y, w, beta, b, reg, a):
+    """Weighted log-loss with the penalty on standardised coefficients, written out plainly."""
+    mean = (w @ x) / w.sum()
+    sd = np.sqrt((w @ (x - mean) ** 2) / (w.sum() - (w @ w) / w.sum()))
+    z, s = x @ beta + b, sd * beta
+    return (w @ (np.logaddexp(0, z) - y * z)) / w.sum() + reg * (a * np.abs(s).sum() + (1 - a) / 2 * (s @ s))
 
 
 def test_owlqn_on_separable_problem_stays_finite():
@@ -154,6 +170,14 @@ FEED_LINES = [
     '{broken',
     '',
     '{"rating": 3.0, "title": "caf\\u00e9", "text": "tr',
+    '{"rating":5,"text":5}',
+    '{"rating":5,"text":{"a":1}}',
+    '{"rating":"Infinity","text":"x"}',
+    '{"rating":4,"text":"x"} xyz',
+    '{"rating":4,"text":"x"}{"rating":4,"text":"x"}',
+    "{'rating':4,'text':'x'}",
+    '{"rating":4,"text":"x"},{"rating":4}',
+    '[{"rating":4,"text":"x"}]',
 ]
 
 
@@ -183,6 +207,16 @@ def test_feed_reasons_match_brute_force(spark):
     assert kept[1] == (5.0, "")
 
 
+def test_category_files_give_the_valid_reviews_of_the_named_category(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_text("\n".join(FEED_LINES), encoding="utf-8")
+    (tmp_path / "b.jsonl").write_text('{"category":"other","rating":2,"text":"b"}\r\n', encoding="utf-8")
+    (tmp_path / "c.jsonl").write_text("")
+    files = {name: str(tmp_path / f"{name}.jsonl") for name in "abc"}
+    got = [tuple(r) for r in FD.read_category_files(spark, files).collect()]
+    assert [r for r in got if r[0] != "a"] == [("b", 2.0, "", "b")]
+    assert len(got) - 1 == sum(_expected_reason(line) is None for line in FEED_LINES)
+
+
 def test_remove_stop_words_matches_default_list(spark, sf001):
     from pyspark.ml.feature import StopWordsRemover
 

@@ -114,3 +114,18 @@ def test_quarantine_reasons_match_json_module(spark, odd, tmp_path):
            ingest.invalid_feed_lines_to(spark, odd, str(tmp_path / "quarantine")).collect()}
     want = {i: _expected_reason(line) for i, line in raw.items()}
     assert got == {i: r for i, r in want.items() if r is not None}
+
+
+def test_hourly_sentiment_keeps_hours_open_after_a_line_from_the_future(spark, tmp_path):
+    # Lines made up for the test: the first file holds one posted in the year 2100.
+    feed, folders = tmp_path / "feed", _folders(tmp_path, "future")
+    lexicon = spark.createDataFrame([("good", 3)], "word string, score int")
+    hour = 1_700_002_800_000
+    for received, posted in ((hour, [f"{hour}", "4.1e12"]), (hour + 3_600_000, [f"{hour + 5}", "1.7000028e12"])):
+        rows = [(i, "c", '{"rating":5,"text":"good","posted_ms":%s}' % ms) for i, ms in enumerate(posted)]
+        lines = spark.createDataFrame(rows, "line_id long, category string, line string")
+        arrived = F.timestamp_millis(F.lit(received)).alias("received_at")
+        lines.select("line_id", "category", arrived, "line").write.mode("append").parquet(str(feed))
+        result = S.run_hourly_sentiment(spark, str(feed), lexicon, folders).collect()
+    counts = {int(r["hour_start"].timestamp() * 1000): r["review_count"] for r in result}
+    assert counts[hour] == 3
