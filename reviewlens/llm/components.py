@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = pairs.union(pairs.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = rows.cut(_oriented(large), "a")
+        large = _oriented(large)
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         pairs = rows.cut(
