@@ -1,10 +1,8 @@
 """Groups of valid reviews that repeat the same reviewer, product and text.
 
-Texts are long, so candidates are found first on a 64-bit hash of the text (a
-shuffle of small rows), and only the reviews of candidate groups -- a few percent --
-are grouped again on the exact text. One group of copies can be very large; its
-counts are combined map-side, and only its id list, which the report asks for, is
-gathered in one row.
+Texts are compared by their SHA-256 digest, which is taken where a review is read, so no
+text is shuffled. One group of copies can be very large; only its id list, which the
+report asks for, is gathered in one row.
 """
 
 from __future__ import annotations
@@ -17,10 +15,8 @@ KEYS = ["reviewer_id", "product_id"]
 
 def duplicate_groups(valid: DataFrame) -> DataFrame:
     """One row per group of >= 2 reviews with equal reviewer, product and exact text."""
-    hashed = valid.select("review_id", *KEYS, "text", "label", F.xxhash64("text").alias("h"))
-    candidates = hashed.groupBy(*KEYS, "h").agg(F.count("*").alias("n")).where(F.col("n") >= 2).drop("n")
-    members = hashed.join(candidates, [*KEYS, "h"], "left_semi")
-    groups = members.groupBy(*KEYS, "text").agg(
+    digests = valid.select("review_id", *KEYS, "label", F.unhex(F.sha2("text", 256)).alias("digest"))
+    groups = digests.groupBy(*KEYS, "digest").agg(
         F.count("*").alias("copies"),
         F.min("review_id").alias("first_review_id"),
         F.sort_array(F.collect_list("review_id")).alias("review_ids"),

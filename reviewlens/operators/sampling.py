@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.keys import SEED, fold_of, split_of
-from reviewlens.session import maybe_broadcast
+from reviewlens.session import materialize, maybe_broadcast
 
 NUM_FOLDS = 3
 
@@ -45,12 +45,16 @@ def class_counts(train: DataFrame) -> DataFrame:
     )
 
 
-def with_class_weights(train: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def with_class_weights(rows: DataFrame, train: DataFrame | None = None, how: str = "inner") -> DataFrame:
     """Add ``class_weight`` = total / (2 * count of the row's label) within its category.
 
-    A category whose training rows hold one label only raises an error.
+    The counts are those of ``train``, by default of ``rows`` themselves. ``how`` says
+    whether rows of a category without training rows are dropped (``inner``) or kept
+    without a weight (``left``). A category whose training rows hold one label only
+    raises an error.
     """
-    counts = class_counts(train) if counts is None else counts
+    # One row per category: bounded by the category registry.
+    counts = maybe_broadcast(materialize(class_counts(rows if train is None else train)))
     checked = counts.select(
         "category",
         F.when(
@@ -60,7 +64,6 @@ def with_class_weights(train: DataFrame, counts: DataFrame | None = None) -> Dat
         (F.col("total_count") / (2.0 * F.col("negative_count"))).alias("_w0"),
         (F.col("total_count") / (2.0 * F.col("positive_count"))).alias("_w1"),
     )
-    # One row per category: bounded by the category registry.
-    joined = train.join(maybe_broadcast(checked), "category")
+    joined = rows.join(checked, "category", how)
     weight = F.coalesce(F.col("_check").cast("double"), F.when(F.col("label") == 0.0, F.col("_w0")).otherwise(F.col("_w1")))
     return joined.withColumn("class_weight", weight).drop("_check", "_w0", "_w1")

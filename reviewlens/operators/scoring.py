@@ -1,16 +1,16 @@
 """Lexicon scoring of reviews.
 
-Tokens are looked up in the lexicon by a broadcast hash join (the lexicon is small
-and size-checked), so the exploded token rows never shuffle. Per-review totals are
-then aggregated; the partial (map-side) aggregate collapses each review's tokens in
-the partition that produced them, so the shuffle carries about one row per review.
+A lexicon is small, so its words become hash sets inside the scan's own expressions: each
+review is scored where it is read, without exploding its tokens, without a shuffle, and in
+time proportional to its length. A lexicon beyond ``LITERAL_WORDS`` words or
+``LITERAL_SCORES`` different scores is joined to the tokens instead, with the same result.
 Repeats count each time; there is no negation, phrase or stem handling; reviews
 without tokens or matches score zero.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import word_tokens
@@ -19,6 +19,10 @@ from reviewlens.session import maybe_broadcast
 
 SCORE_COLUMNS = ("sentiment_score", "word_count", "positive_count", "negative_count")
 
+# Largest lexicon that is written into the query as sets of words, one per score.
+LITERAL_WORDS = 50_000
+LITERAL_SCORES = 64
+
 
 def with_word_tokens(valid: DataFrame) -> DataFrame:
     return valid.withColumn("tokens", word_tokens(F.col("text")))
@@ -35,31 +39,59 @@ def lexicon_matches(valid: DataFrame, lexicon: DataFrame, keep: tuple[str, ...]
     )
 
 
-def score_reviews(valid: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def words_by_score(lexicon: DataFrame, most_words: int = LITERAL_WORDS) -> dict[int, list[str]] | None:
+    """The lexicon's words under their scores, or None if it is too large for literals."""
+    entries = lexicon.where("score IS NOT NULL").select("word", "score").limit(most_words + 1).collect()
+    words: dict[int, list[str]] = {}
+    for word, score in entries:
+        words.setdefault(score, []).append(word)
+    return words if len(entries) <= most_words and len(words) <= LITERAL_SCORES else None
+
+
+def matched_scores(tokens: Column, words: dict[int, list[str]]) -> Column:
+    """Array with the score of every token that is a lexicon word."""
+    if not words:
+        return F.array().cast("array<int>")
+    known = F.filter(tokens, lambda token: token.isin([w for group in words.values() for w in group]))
+
+    def score(token: Column) -> Column:
+        return F.coalesce(*[F.when(token.isin(group), F.lit(value)) for value, group in words.items()])
+
+    return F.transform(known, score)
+
+
+def score_reviews(
+    valid: DataFrame, lexicon: DataFrame, keep: tuple[str, ...] = (), most_words: int = LITERAL_WORDS
+) -> DataFrame:
     """Score valid reviews: ``sentiment_score``, ``word_count``, hit counts and ``label``.
 
-    ``keep`` names extra columns of ``valid`` carried through unchanged (they become
-    grouping keys, functionally dependent on ``review_id``).
+    ``keep`` names extra columns of ``valid`` carried through unchanged.
     """
     base_cols = ["review_id", "category", "rating", *keep]
-    toks = valid.select(*base_cols, word_tokens(F.col("text")).alias("tokens"))
-    exploded = toks.select(
-        *base_cols,
-        F.size("tokens").alias("word_count"),
-        F.explode_outer("tokens").alias("word"),
-    )
-    lex = maybe_broadcast(lexicon.select("word", "score"))
-    joined = exploded.join(lex, "word", "left")
-    scored = joined.groupBy(*base_cols, "word_count").agg(
-        F.coalesce(F.sum("score"), F.lit(0)).cast("int").alias("sentiment_score"),
+    words = words_by_score(lexicon, most_words)
+    if words is None:
+        scored = _joined_scores(valid, lexicon, base_cols)
+    else:
+        tokens = valid.select(*base_cols, word_tokens(F.col("text")).alias("_tokens"))
+        hits = tokens.select(
+            *base_cols, F.size("_tokens").alias("word_count"), matched_scores(F.col("_tokens"), words).alias("_hits")
+        )
+        scored = hits.select(
+            *base_cols,
+            "word_count",
+            F.aggregate("_hits", F.lit(0).cast("long"), lambda total, s: total + s).cast("int").alias("sentiment_score"),
+            F.size(F.filter("_hits", lambda s: s > 0)).alias("positive_count"),
+            F.size(F.filter("_hits", lambda s: s < 0)).alias("negative_count"),
+        )
+    return scored.select(*base_cols, *SCORE_COLUMNS, label_of(F.col("rating")).alias("label"))
+
+
+def _joined_scores(valid: DataFrame, lexicon: DataFrame, base_cols: list[str]) -> DataFrame:
+    """Scores by a join of tokens and lexicon; only ids and totals leave the token rows."""
+    totals = lexicon_matches(valid, lexicon).groupBy("review_id").agg(
+        F.sum("score").cast("int").alias("sentiment_score"),
         F.count_if(F.col("score") > 0).cast("int").alias("positive_count"),
         F.count_if(F.col("score") < 0).cast("int").alias("negative_count"),
     )
-    return scored.select(
-        *base_cols,
-        "sentiment_score",
-        "word_count",
-        "positive_count",
-        "negative_count",
-        label_of(F.col("rating")).alias("label"),
-    )
+    counted = valid.select(*base_cols, F.size(word_tokens(F.col("text"))).alias("word_count"))
+    return counted.join(totals, "review_id", "left").fillna(0, ["sentiment_score", "positive_count", "negative_count"])

@@ -22,10 +22,25 @@ def train_sizes(base: DataFrame) -> DataFrame:
     return class_counts(base.where(F.col("split") == "train")).select("category", F.col("total_count").alias("m"))
 
 
-def tfidf_parts(base: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(TF-IDF entries of every review, per-category IDF table) with IDF from training rows."""
-    entries = materialize(FT.hashed_entries(base, keep=("category", "split", "fold", "label")))
-    idf = materialize(FT.idf_table(entries.where(F.col("split") == "train"), train_sizes(base)))
+def training_idf(base: DataFrame) -> DataFrame:
+    """Per-category IDF table learned from the training rows of ``base``."""
+    train = base.where(F.col("split") == "train")
+    return FT.idf_table(FT.hashed_entries(train, keep=("category",)), train_sizes(base))
+
+
+def term_table(base: DataFrame) -> DataFrame:
+    """Hashed term counts of every review as sparse vectors, written once."""
+    return materialize(base.select("review_id", "category", "split", "fold", "label", "raw_features"))
+
+
+def tfidf_parts(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(TF-IDF entries of every review, per-category IDF table) with IDF from training rows.
+
+    ``terms`` is read more than once, so it should be stored (see ``term_table``). The
+    entries are exploded from its vectors where they are used and never written.
+    """
+    idf = materialize(training_idf(terms))
+    entries = FT.hashed_entries(terms, keep=("category", "split", "fold", "label"))
     return FT.tfidf_entries(entries, idf), idf
 
 
@@ -36,19 +51,19 @@ def hashed_tf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and bucket, training document frequency and inverse document frequency."""
-    return tfidf_parts(term_base(spark, data_dir))[1]
+    return training_idf(term_base(spark, data_dir))
 
 
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF entries of training and test reviews, weights learned on training rows."""
-    entries, _ = tfidf_parts(term_base(spark, data_dir))
+    entries, _ = tfidf_parts(term_table(term_base(spark, data_dir)))
     return entries.select("review_id", "category", "split", "bucket", "value")
 
 
 def scaled_base(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """Scored, split reviews with the four lexicon features scaled by training statistics."""
     scored = scored_split(spark, data_dir, *keep)
-    scaling = FT.lexicon_scaling(scored.where(F.col("split") == "train"))
+    scaling = materialize(FT.lexicon_scaling(scored.where(F.col("split") == "train")))
     return FT.scaled_lexicon(scored, scaling)
 
 

@@ -59,8 +59,8 @@ def model_inputs(spark: SparkSession, data_dir: str, categories: tuple[str, ...]
         base = base.where(F.col("category").isin(list(categories)))
     base = term_vectors(base).drop("text", "filtered_tokens", "rating")
     train = base.where(F.col("split") == "train")
-    weights = with_class_weights(train.select("review_id", "category", "label")).select("review_id", "class_weight")
-    table = base.join(weights, "review_id", "left")
+    weighted = with_class_weights(base, train, how="left")
+    table = weighted.withColumn("class_weight", F.when(F.col("split") == "train", F.col("class_weight")))
     path = fresh_dir(spark, "model_inputs")
     table.write.mode("error").partitionBy("category").parquet(path)
     # Read back under the written schema: an empty selection leaves no files to infer it from.

@@ -11,7 +11,7 @@ from reviewlens.functions.metrics import METRIC_COLUMNS
 from reviewlens.operators import naive_bayes as NB
 from reviewlens.operators.evaluation import evaluate_predictions
 from reviewlens.operators.sampling import NUM_FOLDS, with_class_weights
-from reviewlens.plans.features import term_base, tfidf_parts
+from reviewlens.plans.features import term_base, term_table, tfidf_parts
 from reviewlens.plans.prepared import scored_split, term_vectors
 from reviewlens.session import materialize, maybe_broadcast
 
@@ -29,16 +29,16 @@ class NaiveBayesRun:
     idf: DataFrame  # category, bucket, doc_freq, idf
 
 
-def _weighted_train(base: DataFrame, entries: DataFrame) -> DataFrame:
-    train = base.where(F.col("split") == "train").select("review_id", "category", "label")
-    weights = with_class_weights(train).select("review_id", "class_weight")
-    return entries.where(F.col("split") == "train").join(weights, "review_id")
+def _weighted_train(terms: DataFrame, entries: DataFrame) -> DataFrame:
+    """Training entries with the class weight of their review's category and label."""
+    in_train = F.col("split") == "train"
+    return with_class_weights(entries.where(in_train), terms.where(in_train))
 
 
 def run_naive_bayes(base: DataFrame, grid=NB.SMOOTHING_GRID) -> NaiveBayesRun:
     """Tune the smoothing by 3-fold CV on training rows, refit on all of them, predict test rows."""
+    base = term_table(base)
     entries, idf = tfidf_parts(base)
-    entries = materialize(entries)
     sums = materialize(NB.fitset_sums(NB.fold_sums(_weighted_train(base, entries)), NUM_FOLDS))
 
     # Each training row is predicted by the model fitted without its fold.
@@ -56,7 +56,8 @@ def run_naive_bayes(base: DataFrame, grid=NB.SMOOTHING_GRID) -> NaiveBayesRun:
     order = {float(s): i for i, s in enumerate(grid)}
     grid_pos = F.element_at(F.create_map(*[x for s, i in order.items() for x in (F.lit(s), F.lit(i))]), F.col("smoothing"))
     mean = fold_f1.groupBy("category", "smoothing").agg(F.avg("f1").alias("mean_f1"))
-    w = Window.partitionBy("category").orderBy(F.desc("mean_f1"), grid_pos)
+    # Equal means can differ in their last bits by the order of the folds in the average.
+    w = Window.partitionBy("category").orderBy(F.round("mean_f1", 12).desc(), grid_pos)
     tuning = mean.withColumn("is_best", F.row_number().over(w) == 1)
     best = tuning.where("is_best").select("category", "smoothing")
 
@@ -73,7 +74,7 @@ def run_naive_bayes(base: DataFrame, grid=NB.SMOOTHING_GRID) -> NaiveBayesRun:
 
 def fit_naive_bayes(spark: SparkSession, data_dir: str, smoothing: float = 1.0) -> DataFrame:
     """Per category, the complement naive Bayes weights theta[label][bucket] on all training rows."""
-    base = term_base(spark, data_dir)
+    base = term_table(term_base(spark, data_dir))
     entries, _ = tfidf_parts(base)
     sums = NB.fitset_sums(NB.fold_sums(_weighted_train(base, entries)), NUM_FOLDS, include_folds=False)
     return NB.theta_table(sums, smoothing)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import word_tokens
 from reviewlens.plans import inputs
-from reviewlens.session import maybe_broadcast
+from reviewlens.session import materialize, maybe_broadcast
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -47,7 +47,7 @@ def approx_frequent_tokens(spark: SparkSession, data_dir: str, share: float = FR
     """
     valid = inputs.valid_reviews(spark, data_dir)
     toks = valid.select("category", F.explode(word_tokens(F.col("text"))).alias("token"))
-    counts = toks.groupBy("category", "token").agg(F.count("*").alias("estimate"))
+    counts = materialize(toks.groupBy("category", "token").agg(F.count("*").alias("estimate")))
     totals = counts.groupBy("category").agg(F.sum("estimate").alias("token_total"))
     return (
         counts.join(maybe_broadcast(totals), "category")

@@ -9,10 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast in a join. The small sides we
-# broadcast (lexicon, per-category statistics, IDF tables) are bounded by the lexicon
+# Largest size, as text, that a side may have to be broadcast in a join. The small sides
+# we broadcast (lexicon, per-category statistics, IDF tables) are bounded by the lexicon
 # size or by categories x hash buckets; above this they are joined by shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTES = 256 << 20
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -51,13 +51,14 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only if its row count is within ``limit``.
+def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` only if its rows, written as text, take at most ``limit`` bytes.
 
-    The count is one cheap job over a small side; beyond the limit the join falls
-    back to a shuffle join planned by Spark.
+    Measuring runs ``df`` once, so a side that is costly to compute should be
+    materialised before. Beyond the limit Spark plans a shuffle join.
     """
-    return F.broadcast(df) if df.count() <= limit else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= limit else df
 
 
 def path_key(path: str) -> str:
