@@ -40,24 +40,27 @@ def lexicon_matches(valid: DataFrame, lexicon: DataFrame, keep: tuple[str, ...]
 
 
 def words_by_score(lexicon: DataFrame, most_words: int = LITERAL_WORDS) -> dict[int, list[str]] | None:
-    """The lexicon's words under their scores, or None if it is too large for literals."""
-    entries = lexicon.where("score IS NOT NULL").select("word", "score").limit(most_words + 1).collect()
+    """The lexicon's words under their scores, or None if it is too large for literals.
+
+    Words that are not a run of a-z can never equal a token and are left out.
+    """
+    usable = lexicon.where(F.col("word").rlike(r"\A[a-z]+\z") & F.col("score").isNotNull())
+    entries = usable.select("word", "score").limit(most_words + 1).collect()
     words: dict[int, list[str]] = {}
     for word, score in entries:
         words.setdefault(score, []).append(word)
     return words if len(entries) <= most_words and len(words) <= LITERAL_SCORES else None
 
 
-def matched_scores(tokens: Column, words: dict[int, list[str]]) -> Column:
-    """Array with the score of every token that is a lexicon word."""
+def matched_scores(tokens: str, words: dict[int, list[str]]) -> Column:
+    """Array with the score of every token, in the column ``tokens``, that is a lexicon word."""
     if not words:
         return F.array().cast("array<int>")
-    known = F.filter(tokens, lambda token: token.isin([w for group in words.values() for w in group]))
-
-    def score(token: Column) -> Column:
-        return F.coalesce(*[F.when(token.isin(group), F.lit(value)) for value, group in words.items()])
-
-    return F.transform(known, score)
+    # One SQL text instead of a column object for each word; the words are plain a-z.
+    listed = {score: ", ".join(f"'{word}'" for word in group) for score, group in words.items()}
+    scores = " ".join(f"WHEN word IN ({group}) THEN {score}" for score, group in listed.items())
+    known = f"filter({tokens}, word -> word IN ({', '.join(listed.values())}))"
+    return F.expr(f"transform({known}, word -> CASE {scores} END)")
 
 
 def score_reviews(
@@ -74,7 +77,7 @@ def score_reviews(
     else:
         tokens = valid.select(*base_cols, word_tokens(F.col("text")).alias("_tokens"))
         hits = tokens.select(
-            *base_cols, F.size("_tokens").alias("word_count"), matched_scores(F.col("_tokens"), words).alias("_hits")
+            *base_cols, F.size("_tokens").alias("word_count"), matched_scores("_tokens", words).alias("_hits")
         )
         scored = hits.select(
             *base_cols,
