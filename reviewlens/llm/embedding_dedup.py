@@ -1,16 +1,15 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by comparing every vector with every other one.
 
-Each pass hashes every vector to the signs of its own random projections and sorts the
-vectors by the concatenated signs; close vectors tend to fall near each other. Every
-vector is compared with a bounded window of neighbours, and the verified pairs of all
-passes are united into groups. Inside the groups all links are then counted, in blocks
-of bounded size.
+The vectors are cut into slices of bounded size. Each slice is sent to all tasks, which
+multiply their own vectors with it, count the links and keep only as many of them as
+connect the same vectors. The work grows with the square of the number of vectors, the
+memory of a task does not grow, and no link is missed however densely the vectors lie.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import rows
-from reviewlens.llm.components import connected_components, local_components, whole_groups
+from reviewlens.llm.components import connected_components, local_components
 
 SIMILARITY = 0.95
-PASSES = 20
-SIGNS = 32
-WINDOW = 64
-TILE = 128
-SEED = 7
-
-
-@lru_cache(maxsize=8)
-def _projections(dimension: int, passes: int) -> np.ndarray:
-    return np.random.default_rng([SEED, dimension]).standard_normal((dimension, passes * SIGNS))
+# The unit vectors that are sent to all tasks at a time.
+SLICE_BYTES = 64 << 20
+# Products of one multiplication: own vectors times vectors of the slice.
+TILE = (512, 8192)
 
 
 def _matrix(column: pa.Array, dimension: int) -> np.ndarray:
@@ -41,66 +34,65 @@ def _matrix(column: pa.Array, dimension: int) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def _sign(batches: Iterator[pa.RecordBatch], passes: int) -> Iterator[pa.RecordBatch]:
-    """Each vector once per pass, with the order key of that pass."""
-    for batch in batches:
-        sizes = batch.column("size").to_numpy()
-        for size in np.unique(sizes):
-            part = batch.take(pa.array(np.flatnonzero(sizes == size)))
-            signs = _matrix(part.column("vec"), int(size)) @ _projections(int(size), passes) > 0
-            packed = np.packbits(signs, axis=1).view(">u4").astype(np.int64)
-            for number in range(passes):
-                order = (np.int64(number) << 32) | packed[:, number]
-                yield part.append_column("order", pa.array(order))
-
-
-def _windows(
-    batches: Iterator[pa.RecordBatch], similarity: float, window: int
+def _by_size(table: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Vectors of equal length together: the length, their ids in order, their unit vectors."""
+    sizes = table.column("size").to_numpy()
+    for size in np.unique(sizes).tolist():
+        part = table.take(pa.array(np.flatnonzero(sizes == size))).sort_by("id")
+        yield size, part.column("id").to_numpy(), _matrix(part.column("vec"), size)
+
+
+def _links(
+    ids: np.ndarray, x: np.ndarray, others: np.ndarray, y: np.ndarray, group: np.ndarray, similarity: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many of ``others`` each vector is linked to, and pairs that connect what is linked.
+
+    ``group`` holds the first index of each group among ``others`` that earlier pairs
+    connect; it is brought up to date.
+    """
+    links = np.zeros(len(ids), np.int64)
+    own = np.minimum(np.searchsorted(others, ids), len(others) - 1)
+    itself = others[own] == ids
+    a, b = [], []
+    for low in range(0, len(others), TILE[1]):
+        close = x @ y[low : low + TILE[1]].T >= similarity
+        here = np.flatnonzero(itself & (own >= low) & (own < low + TILE[1]))
+        close[here, own[here] - low] = False
+        links += close.sum(axis=1)
+        i, j = np.nonzero(close)
+        met = np.unique(i * len(others) + group[low + j])
+        a.append(met // len(others))
+        b.append(met % len(others))
+    if not links.any():
+        return links, ids[:0], ids[:0]
+    label = local_components(len(others) + len(ids), np.concatenate(a) + len(others), np.concatenate(b))
+    moved = np.flatnonzero(label != np.arange(len(label)))
+    group[:] = label[group]
+    return links, np.r_[others, ids][moved], others[label[moved]]
+
+
+def _compare(
+    batches: Iterator[pa.RecordBatch], portion: dict[int, tuple[np.ndarray, np.ndarray]], similarity: float
 ) -> Iterator[pa.RecordBatch]:
-    """Links between neighbours of a sorted partition, reduced to one per vector and window."""
-    tail: pa.Table | None = None
+    """``id, other, links``: link counts without ``other``, connecting pairs without ``links``."""
+    groups = {size: np.arange(len(others)) for size, (others, _) in portion.items()}
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        if tail is not None:
-            table = pa.concat_tables([tail, table])
-        table = table.combine_chunks()
-        ids = table.column("id").to_numpy()
-        group = table.column("order").to_numpy() >> 32
-        sizes = table.column("size").to_numpy()
-        found: list[tuple[np.ndarray, np.ndarray]] = []
-        borders = np.flatnonzero((np.diff(group) != 0) | (np.diff(sizes) != 0)) + 1
-        for low, high in zip(np.r_[0, borders], np.r_[borders, len(ids)]):
-            x = _matrix(table.column("vec").slice(low, high - low), int(sizes[low])) if high > low else None
-            for start in range(0, high - low - 1, window):
-                mine, others = x[start : start + window], x[start : start + 2 * window]
-                i, j = np.nonzero(np.triu(mine @ others.T >= similarity, 1))
-                near = j - i <= window
-                found.append((i[near] + start + low, j[near] + start + low))
-        if found:
-            a, b = (np.concatenate(side) for side in zip(*found))
-            label = local_components(len(ids), a, b)
-            moved = label != np.arange(len(ids))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[moved]), pa.array(ids[label[moved]])], names=["a", "b"]
-            )
-        tail = table.slice(max(0, len(ids) - window))
-
-
-def _count(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Links of each vector within its blocks; a block pairs two tiles of one group."""
-    for table, borders in whole_groups(batches, "block", 4096):
-        ids, tile = table.column("id").to_numpy(), table.column("tile").to_numpy()
-        other, sizes = table.column("other").to_numpy(), table.column("size").to_numpy()
-        links = np.zeros(len(ids), np.int64)
-        for low, high in zip(borders[:-1], borders[1:]):
-            x = _matrix(table.column("vec").slice(low, high - low), int(sizes[low]))
-            close = x @ x.T >= similarity
-            if tile[low] == other[low]:
-                np.fill_diagonal(close, False)
-            else:
-                close &= tile[low:high, None] != tile[None, low:high]
-            links[low:high] = close.sum(axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], names=["id", "links"])
+        for size, ids, x in _by_size(batch):
+            if size not in portion:
+                continue
+            for low in range(0, len(ids), TILE[0]):
+                mine = ids[low : low + TILE[0]]
+                links, a, b = _links(mine, x[low : low + TILE[0]], *portion[size], groups[size], similarity)
+                linked = links > 0
+                count = int(linked.sum())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.r_[mine[linked], a]),
+                        pa.concat_arrays([pa.nulls(count, pa.int64()), pa.array(b)]),
+                        pa.concat_arrays([pa.array(links[linked]), pa.nulls(len(a), pa.int64())]),
+                    ],
+                    names=["id", "other", "links"],
+                )
 
 
 def link_vectors(
@@ -108,62 +100,43 @@ def link_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     similarity: float = SIMILARITY,
-    passes: int = PASSES,
-    window: int = WINDOW,
 ) -> DataFrame:
     """One row per input row: ``id, n_links, component_id``.
 
-    ``n_links`` counts the other vectors of the same group with at least the given
-    cosine, ``component_id`` is the smallest id reachable by links. Vectors that are null,
+    ``n_links`` counts the other vectors with at least the given cosine,
+    ``component_id`` is the smallest id reachable by links. Vectors that are null,
     empty, zero or hold null or non-finite numbers link with nothing, and neither do rows
     without an id or vectors of different length. Rows that repeat an id share one
     vector, the first in sort order. An empty table gives an empty result; other columns
     are ignored.
     """
-    rows.share_package(vectors.sparkSession)
+    spark = vectors.sparkSession
+    rows.share_package(spark)
     given = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vec"))
     finite = F.forall("vec", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    usable = (
+    usable = rows.cut(
         given.where(F.col("id").isNotNull() & finite & F.exists("vec", lambda v: v != 0))
         .groupBy("id")
         .agg(F.min("vec").alias("vec"))
-        .withColumn("size", F.size("vec"))
-    )
-    signed = usable.mapInArrow(
-        lambda it: _sign(it, passes), usable.withColumn("order", F.lit(0).cast("long")).schema
-    )
-    by_signs = ["size", "order", "id"]
-    links = (
-        signed.repartitionByRange(*by_signs)
-        .sortWithinPartitions(*by_signs)
-        .mapInArrow(lambda it: _windows(it, similarity, window), "a long, b long")
-    )
-    groups = rows.cut(connected_components(links), "node")
-
-    tiles = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    member = groups.join(tiles, "component").withColumn(
-        "tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
+        .withColumn("size", F.size("vec")),
+        "id",
     )
-    blocks = (
-        usable.join(member, F.col("id") == F.col("node"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select(
-            F.xxhash64("component", F.least("tile", "other"), F.greatest("tile", "other")).alias("block"),
-            "id",
-            "tile",
-            "other",
-            "size",
-            "vec",
+    numbers = usable.agg(F.sum(F.col("size").cast("long"))).first()[0] or 0
+    slices = max(1, -(-8 * numbers // SLICE_BYTES))
+    compared = []
+    for number in range(slices):
+        chosen = usable.where(F.pmod(F.xxhash64("id"), F.lit(slices)) == number).toArrow()
+        portion = spark.sparkContext.broadcast({size: (ids, x) for size, ids, x in _by_size(chosen)})
+        links = usable.mapInArrow(
+            lambda it, portion=portion: _compare(it, portion.value, similarity), "id long, other long, links long"
         )
-    )
-    counts = (
-        blocks.repartition("block")
-        .sortWithinPartitions("block")
-        .mapInArrow(lambda it: _count(it, similarity), "id long, links long")
-        .groupBy("id")
-        .agg(F.sum("links").alias("links"))
-    )
-    found = groups.join(counts, F.col("node") == F.col("id")).select("node", "component", "links")
+        compared.append(rows.cut(links, "id"))
+        portion.destroy()
+    every = reduce(DataFrame.union, compared)
+    pairs = every.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b"))
+    groups = rows.cut(connected_components(pairs), "node")
+    counts = every.groupBy("id").agg(F.sum("links").alias("links")).withColumnRenamed("id", "linked")
+    found = groups.join(counts, F.col("node") == F.col("linked")).select("node", "component", "links")
     return given.join(found, F.col("id") == F.col("node"), "left").select(
         "id",
         F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),

@@ -24,6 +24,7 @@ from reviewlens.llm import (
     suffix_dedup,
     token_counts,
 )
+from reviewlens.llm.components import local_components
 from reviewlens.llm.suffix_arrays import repeated_starts
 
 # The extra columns have names that the operators use themselves.
@@ -255,6 +256,21 @@ def test_embedding_groups(spark):
     assert embedding_dedup.link_vectors(table.limit(0)).count() == 0
 
 
+def test_embeddings_of_a_dense_cluster(spark, monkeypatch):
+    random = np.random.default_rng(8)
+    noise = random.standard_normal((6000, 64)) * np.sqrt(0.1 / 0.9 / 64)
+    vectors = noise + random.standard_normal(64) / 8
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.95
+    label = local_components(len(unit), *np.nonzero(close))
+    want = {i: (int(n) - 1, int(first)) for i, (n, first) in enumerate(zip(close.sum(axis=1), label))}
+    assert sum(n for n, _ in want.values()) > 1000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(embedding_dedup, "SLICE_BYTES", 1 << 20)
+    got = embedding_dedup.link_vectors(table).collect()
+    assert {r.id: (r.n_links, r.component_id) for r in got} == want
+
+
 def test_surrogates(spark, empty, repeated):
     # Personal data made up for the test.
     card = "4539 1488 0343 6467"
