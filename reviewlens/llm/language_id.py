@@ -26,6 +26,7 @@ SAMPLE_CHARS = 32_768
 SAMPLE_TEXTS = 64
 SAMPLE_TEXT_CHARS = 20_000
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 SEGMENT = 256
 STEP_CHARS = 4 << 20
 MAX_CODES = 256
@@ -40,7 +41,7 @@ def labelled_samples(labelled: DataFrame, id_col: str, text_col: str, lang_col:
         labelled.select(
             F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
         )
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
         .where(F.length("text") <= SAMPLE_TEXT_CHARS)
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SAMPLE_TEXTS)
@@ -218,9 +219,9 @@ def in_held_out_fold(id_col: str = "doc_id") -> Column:
 def drop_undetermined(docs: DataFrame) -> DataFrame:
     """The documents that are in some language, all columns kept.
 
-    Languages are learned from the labelled rows of the same documents.
+    That is every text with a letter, whether or not any labelled text is at hand.
     """
-    return rows.keep_rows(docs, predict_languages(docs, docs).where(F.col("lang_pred") != UNDETERMINED))
+    return rows.keep_rows(docs, docs.where(F.col("text").rlike(LETTER)).select(rows.row_key().alias("key")))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
