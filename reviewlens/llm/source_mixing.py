@@ -63,6 +63,29 @@ def _by_source(left: DataFrame, right: DataFrame, *more: str) -> DataFrame:
     return joined.withColumnsRenamed({c: c[2:] for c in joined.columns if c.startswith("r_")})
 
 
+def _take_in_order(drawn: DataFrame) -> DataFrame:
+    """Adds ``chosen``: whether a source's running size up to the document is within ``goal``."""
+    in_order = Window.partitionBy("source").orderBy("bucket")
+    buckets = drawn.groupBy("source", "bucket").agg(F.sum("size").alias("words")).select(
+        "source",
+        "bucket",
+        F.sum("words").over(in_order).alias("upto"),
+        (F.sum("words").over(in_order) - F.col("words")).alias("before"),
+    )
+    placed = _by_source(drawn, rows.cut(buckets, "source", "bucket"), "bucket")
+    splits = (F.col("before") <= F.col("goal")) & (F.col("upto") > F.col("goal"))
+    running = Window.partitionBy("source", "bucket").orderBy("order", "key").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    inside = F.col("before") + F.sum("size").over(running) <= F.col("goal")
+    return (
+        placed.where(~splits)
+        .withColumn("chosen", (F.col("part") > 0) & (F.col("upto") <= F.col("goal")))
+        .unionByName(placed.where(splits).withColumn("chosen", inside & (F.col("part") > 0)))
+        .drop("before", "upto")
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     weight: Column,
@@ -76,8 +99,9 @@ def mix_sources(
     ``weight`` is the relative weight of a source and may use ``rank``, its place in
     code-point order with null last. ``copies`` says how often the mix takes the
     document, ``taken`` how many words that is. Draws depend on id, text and source
-    only, so a second run agrees. After the sample one more document closes the gap to
-    the target, the one whose size fits it best. Null or empty text has size 0; a null
+    only, so a second run agrees. Where the sample ends at a document that is too long,
+    later ones that fit fill the gap to the target until none does; then one more document
+    closes it, the one whose size fits it best. Null or empty text has size 0; a null
     source is a source of its own; equal rows tie and may stand for each other. An
     empty table gives an empty result; other columns are ignored.
     """
@@ -102,34 +126,30 @@ def mix_sources(
         _by_source(sized, targets)
         .withColumn("whole", F.floor(rate))
         .withColumn("part", rate - F.col("whole"))
-        .withColumn("goal", F.col("part") * F.col("source_size"))
+        .withColumn("wanted", F.col("part") * F.col("source_size"))
+        .withColumn("goal", F.col("wanted"))
         .withColumn("order", F.when(F.col("part") > 0, odds / (1 + odds)).otherwise(1.0))
         .withColumn("bucket", F.floor(F.col("order") * RANK_BUCKETS))
     )
-    in_order = Window.partitionBy("source").orderBy("bucket")
-    buckets = drawn.groupBy("source", "bucket").agg(F.sum("size").alias("words")).select(
-        "source",
-        "bucket",
-        F.sum("words").over(in_order).alias("upto"),
-        (F.sum("words").over(in_order) - F.col("words")).alias("before"),
-    )
-    placed = _by_source(drawn, rows.cut(buckets, "source", "bucket"), "bucket")
-    splits = (F.col("before") <= F.col("goal")) & (F.col("upto") > F.col("goal"))
-    running = Window.partitionBy("source", "bucket").orderBy("order", "key").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    inside = F.col("before") + F.sum("size").over(running) <= F.col("goal")
-    sampled = rows.cut(
-        placed.where(~splits)
-        .withColumn("chosen", (F.col("part") > 0) & (F.col("upto") <= F.col("goal")))
-        .unionByName(placed.where(splits).withColumn("chosen", inside & (F.col("part") > 0)))
-        .drop("bucket", "before", "upto"),
-        "key",
-    )
-    gaps = sampled.groupBy("source").agg(
-        (F.first("goal") - F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))).alias("gap")
-    )
-    gaps = rows.cut(gaps, "source")
+    sampled = rows.cut(_take_in_order(drawn), "key")
+    filled = False
+    while True:
+        gaps = sampled.groupBy("source").agg(
+            (F.first("wanted") - F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))).alias("gap")
+        )
+        gaps = rows.cut(gaps, "source")
+        measured = _by_source(sampled, gaps)
+        fits = ~F.col("chosen") & (F.col("part") > 0) & (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
+        fitting = measured.where(fits).withColumn("goal", F.col("gap")).drop("gap", "chosen")
+        if fitting.isEmpty():
+            break
+        if filled:
+            # Less than one more document of the ranking is missing: the longest that fit go first.
+            fitting = fitting.withColumn("order", 1 - F.col("size") / F.col("goal")).withColumn(
+                "bucket", F.floor(F.col("order") * RANK_BUCKETS)
+            )
+        filled = True
+        sampled = rows.cut(measured.where(~fits).drop("gap").unionByName(_take_in_order(fitting)), "key")
     miss = F.abs(F.col("size") - F.col("gap"))
     closing = (
         _by_source(sampled.where("not chosen and part > 0 and size > 0"), gaps)

@@ -109,6 +109,18 @@ def test_source_mix_reaches_its_targets(docs, texts, empty, repeated):
     assert source_mixing.mixed(repeated).count() > 0
 
 
+def test_source_mix_passes_over_a_long_document(spark):
+    # Half of the first source is wanted: its long document alone, or all the short ones.
+    rows = [(i, "w " * (3000 if i == 0 else 10), "a") for i in range(301)]
+    rows += [(i, "w " * 10, "b") for i in range(301, 601)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, target = Counter(), {}
+    for r in source_mixing.mix_sources(table, source_mixing.cycling_weight()).collect():
+        taken[r.source_size] += r.taken
+        target[r.source_size] = r.target
+    assert taken == pytest.approx(target) == {6000: 3000, 3000: 6000}
+
+
 def test_similar_documents(docs, texts, empty, repeated, monkeypatch):
     def shingles(text):
         lower = plain(text).translate({c: c + 32 for c in range(65, 91)})
