@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from reviewlens.llm import rows
 
 # The labelled sample that a language is learned from: whole texts in an order given by a
-# hash of their id, each at most this long, up to this many characters and texts.
+# hash of their id, up to this many characters and texts. Longer texts come last, each with
+# a piece of this length from its first letter on.
 SAMPLE_CHARS = 32_768
 SAMPLE_TEXTS = 64
 SAMPLE_TEXT_CHARS = 20_000
@@ -36,13 +37,16 @@ _UNKNOWN, _GAP, _PAD, _LETTERS = 0, 1, 2, 3
 
 def labelled_samples(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> dict[str, str]:
     """Language to sample text; what the driver receives is bounded by the sample's limits."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id", "text"), "text")
+    order = Window.partitionBy("lang").orderBy("long", "hash", "text")
+    piece = F.regexp_extract("text", rf"(?s){LETTER}.{{0,{SAMPLE_TEXT_CHARS - 1}}}", 0)
     chosen = (
         labelled.select(
             F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
         )
         .where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-        .where(F.length("text") <= SAMPLE_TEXT_CHARS)
+        .withColumn("hash", F.xxhash64("id", "text"))
+        .withColumn("long", F.length("text") > SAMPLE_TEXT_CHARS)
+        .withColumn("text", F.when(F.col("long"), piece).otherwise(F.col("text")))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SAMPLE_TEXTS)
     )

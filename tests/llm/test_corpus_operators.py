@@ -244,6 +244,11 @@ def test_languages(spark, docs, empty, repeated):
     truth = {(r.doc_id, r.text): r.lang or "und" for r in asked.collect()}
     assert Counter(r.lang_pred for r in result) == Counter(truth.values())
     assert all(0 <= r.score <= 1 for r in result)
+    # A language with nothing but long labelled texts is learned too.
+    books = [(r[0], "1 " * 15_000 + r[1] * 100 if r[2] == "bb" else r[1], r[2]) for r in rows[:8]]
+    books = spark.createDataFrame(books, labelled.schema)
+    result = language_id.predict_languages(asked, books).collect()
+    assert Counter(r.lang_pred for r in result) == Counter(truth.values())
     assert language_id.drop_undetermined(docs).columns == docs.columns
     assert language_id.predict_languages(empty, empty).count() == 0
     # Nothing is labelled here; texts with a letter stay all the same.
