@@ -44,7 +44,7 @@ _TITLES = "|".join(map(re.escape, FEMALE_TITLES + MALE_TITLES + OTHER_TITLES))
 _NAME = r"[^\W\d_]+(?:-[^\W\d_]+)?"
 PATTERNS = {
     "email": r"[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+",
-    "secret": r"""(?<=["'=: ])(?=[A-Za-z]*\d)[0-9A-Fa-f]{32,}(?![0-9A-Za-z])""",
+    "secret": r"(?<![^\W_])(?=[A-Za-z]*\d)[0-9A-Fa-f]{32,}(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
@@ -53,7 +53,7 @@ PATTERNS = {
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 # Every pattern needs one of these; most texts have none and are not searched further.
-_HINT = re.compile(rf"@|\d{{2}}|(?<!\w)(?:{_TITLES})\.? ")
+_HINT = re.compile(rf"@|\d\.?\d|[0-9A-Fa-f]{{32}}|(?<!\w)(?:{_TITLES})\.? ")
 _TITLE = re.compile(rf"({_TITLES})(\.? )(.*)", re.DOTALL)
 
 

@@ -311,6 +311,19 @@ def test_surrogates(spark, empty, repeated):
     assert pii_surrogates.replace_entities(repeated, "key").count() == 5
 
 
+def test_addresses_and_secrets_anywhere_in_a_text():
+    # Addresses and tokens made up for the test.
+    token, sparse = "3f9a" * 10, "a1b2c3d4" * 4
+    for text, kind in (
+        ("the resolver is 8.8.8.8 here", "ip"),
+        (f"{token} is the key", "secret"),
+        (f"key\n{token}", "secret"),
+        (f"the key ({token})", "secret"),
+        (f"the key {sparse}", "secret"),
+    ):
+        assert [e.kind for e in pii_surrogates.mentions(text)] == [kind]
+
+
 def test_surrogates_stay_distinct(spark, monkeypatch):
     draw = pii_surrogates.surrogate
 
