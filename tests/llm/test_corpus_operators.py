@@ -252,9 +252,9 @@ def test_languages(spark, docs, empty, repeated):
     assert language_id.drop_undetermined(docs).columns == docs.columns
     assert language_id.predict_languages(empty, empty).count() == 0
     # Nothing is labelled here; texts with a letter stay all the same.
-    assert {(r.doc_id, r.text) for r in language_id.drop_undetermined(repeated).collect()} == {
+    assert Counter((r.doc_id, r.text) for r in language_id.drop_undetermined(repeated).collect()) == Counter(
         (r.doc_id, r.text) for r in repeated.collect() if r.text
-    }
+    )
 
 
 def test_embedding_groups(spark):
