@@ -223,7 +223,8 @@ def in_held_out_fold(id_col: str = "doc_id") -> Column:
 def drop_undetermined(docs: DataFrame) -> DataFrame:
     """The documents that are in some language, all columns kept.
 
-    That is every row whose text has a letter, repeated ones too, whether or not any labelled text is at hand.
+    That is every row whose text has a letter, repeated ones too, whether or not any
+    labelled text is at hand.
     """
     return docs.where(F.col("text").rlike(LETTER))
 

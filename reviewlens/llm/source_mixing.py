@@ -73,7 +73,8 @@ def _take_in_order(drawn: DataFrame) -> DataFrame:
         (F.sum("words").over(in_order) - F.col("words")).alias("before"),
     )
     placed = _by_source(drawn, rows.cut(buckets, "source", "bucket"), "bucket")
-    splits = (F.col("before") <= F.col("goal")) & (F.col("upto") > F.col("goal"))
+    # With a whole rate nothing is drawn, and no row needs a place in its bucket.
+    splits = (F.col("part") > 0) & (F.col("before") <= F.col("goal")) & (F.col("upto") > F.col("goal"))
     running = Window.partitionBy("source", "bucket").orderBy("order", "key").rowsBetween(
         Window.unboundedPreceding, 0
     )
