@@ -1,35 +1,51 @@
 """Class-weighted elastic-net logistic regression per category, tuned by cross-validation.
 
-Per category, every model of the search -- each feature mode, each fitting set (all
-training rows but one fold, or all of them) and each grid point -- is fitted in
-lockstep by ``batch_logistic``: one distributed pass per optimiser iteration serves
-all of them. Held-out weighted F1 picks the grid point; the winner's all-training-rows
-fit is the tuned model. Categories are independent and run side by side.
-
-Lexicon features enter as raw counts. The model's own standardisation (weighted
-deviations over the fitting rows) makes the fit invariant to the centring and scaling
-a pipeline would apply first; reported coefficients are restated on the training-set
-scaled lexicon features, as such a pipeline would report them.
+The search of a category fits every feature mode on every fitting set (all training rows
+but one fold, or all of them) for every penalty of the grid. Training rows are packed into
+shards of bounded size, and the search runs in three steps:
+
+1. Every shard follows the penalties from strong to weak on its own rows, one task for each
+   mode and fitting set. Models of several shards are averaged by weight.
+2. Where a category has more than one shard, the averages start a descent on the sums of
+   losses and slopes over all shards. It ends when the duality gap shows that the objective
+   is within a millionth of its minimum; a fit that does not get there is an error.
+3. One pass counts how each model predicts the fold it was not fitted on.
+
+Held-out weighted F1 picks the grid point; the winner's fit on all training rows is the tuned
+model. The driver holds coefficient vectors (models x features), never rows.
+
+Lexicon features enter as raw counts. The standardisation over the fitting rows makes the fit
+invariant to centring and scaling; reported coefficients are restated on lexicon features
+scaled over the training rows.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewlens.functions.text import NUM_BUCKETS
-from reviewlens.operators import batch_logistic as BL
+from reviewlens.operators import logistic_solver as solver
 from reviewlens.operators.features import LEXICON_FEATURES, MODES
 from reviewlens.operators.sampling import NUM_FOLDS
+from reviewlens.session import share_package
 
 REG_GRID = (1.0, 0.1, 0.01, 0.001)
 ELASTIC_NET_GRID = (0.0, 0.25, 0.5, 0.75, 1.0)
 MODEL_NAMES = {"LexiconOnly": "LR [LexiconOnly]", "TfidfOnly": "LR [TfidfOnly]", "Hybrid": "LR [Hybrid]"}
-FEATURE_SLICE = {"LexiconOnly": slice(0, 4), "TfidfOnly": slice(4, None), "Hybrid": slice(0, None)}
+LEAD = len(LEXICON_FEATURES)
+# Rows that one task solves on its own.
+SHARD_ROWS = 50_000
+# Log-odds of a model whose fitting rows all have one label.
+CERTAIN = 40.0
 
 
 def grid_points(reg_grid=REG_GRID, en_grid=ELASTIC_NET_GRID) -> list[tuple[float, float]]:
@@ -41,13 +57,12 @@ def weighted_f1(counts: np.ndarray) -> np.ndarray:
     """Support-weighted F1 from (..., 4) arrays of tn, fp, fn, tp; 0 where undefined."""
     tn, fp, fn, tp = (counts[..., i] for i in range(4))
     n = tn + fp + fn + tp
-    with np.errstate(divide="ignore", invalid="ignore"):
-        def ratio(a, b):
-            return np.where(b > 0, a / np.where(b > 0, b, 1), 0.0)
 
-        p0, p1, r0, r1 = ratio(tn, tn + fn), ratio(tp, tp + fp), ratio(tn, tn + fp), ratio(tp, fn + tp)
-        f0, f1 = ratio(2 * p0 * r0, p0 + r0), ratio(2 * p1 * r1, p1 + r1)
-        return ratio((tn + fp) * f0 + (fn + tp) * f1, n)
+    def ratio(a, b):
+        return np.where(b > 0, a / np.where(b > 0, b, 1), 0.0)
+
+    negative, positive = ratio(2 * tn, 2 * tn + fp + fn), ratio(2 * tp, 2 * tp + fp + fn)
+    return ratio((tn + fp) * negative + (fn + tp) * positive, n)
 
 
 @dataclass
@@ -59,176 +74,276 @@ class ModeFit:
     grid: list[tuple[float, float]]
     mean_f1: list[float]
     best_index: int
-    raw_coef: np.ndarray  # (G, width + 1): all-training-rows fits in raw feature space, intercept last
-    objective: np.ndarray  # (G,) objective value of those fits
+    coef: np.ndarray  # the tuned model on raw lexicon counts and TF-IDF values, intercept last
     lex_mean: np.ndarray  # unweighted training mean of the lexicon features
     lex_sd: np.ndarray  # unweighted training sample deviation of the lexicon features
 
-    def pipeline_coefficients(self, g: int | None = None) -> tuple[float, np.ndarray]:
+    def pipeline_coefficients(self) -> tuple[float, np.ndarray]:
         """(intercept, coefficients) on the model's input features (scaled lexicon, TF-IDF)."""
-        c = self.raw_coef[self.best_index if g is None else g]
-        beta, b = c[:-1].copy(), float(c[-1])
-        if self.mode in ("LexiconOnly", "Hybrid"):
-            b += float(beta[:4] @ self.lex_mean)
-            beta[:4] = beta[:4] * self.lex_sd
+        beta, b = self.coef[:-1].copy(), float(self.coef[-1])
+        if self.mode != "TfidfOnly":
+            b += float(beta[:LEAD] @ self.lex_mean)
+            beta[:LEAD] *= self.lex_sd
         return b, beta
 
 
-def _deviations(mom: np.ndarray, width: int):
-    w_sum, w2_sum, wy_sum = mom[:, 0, width], mom[:, 0, width + 1], mom[:, 0, width + 2]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        mean = mom[:, 0, :width] / w_sum[:, None]
-        ex2 = mom[:, 1, :width] / w_sum[:, None]
-        m2 = np.maximum(ex2 - mean**2, 0.0) * w_sum[:, None]
-        denom = (w_sum - w2_sum / w_sum)[:, None]
-        var = np.where(denom > 0, m2 / np.where(denom > 0, denom, 1.0), 0.0)
-    # Sums of constant features cancel only up to rounding; treat those as zero variance.
-    var = np.where(var > 1e-12 * np.maximum(ex2, 1e-300), var, 0.0)
-    return np.sqrt(var), w_sum, wy_sum
+# --- packed rows -----------------------------------------------------------------------
+
+PACKED = "category string, shard int, lex binary, lens binary, idx binary, val binary, label binary, w binary, fold binary"
+
+
+def pack_rows(train: DataFrame, row_counts: dict[str, int], shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """One row for each shard of a category's training rows, with its numbers as arrays.
+
+    ``train``: ``review_id, category, fold, label, w, lex, idx, val`` (raw term counts).
+    """
+    spark = train.sparkSession
+    share_package(spark)
+    shards = [(c, max(1, -(-n // shard_rows))) for c, n in row_counts.items()]
+    table = F.broadcast(spark.createDataFrame(shards, "category string, shards int"))
+    spread = train.join(table, "category").withColumn("shard", F.pmod(F.xxhash64("review_id"), "shards").cast("int"))
+
+    def pack(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        lens = pdf["idx"].map(len).to_numpy(np.int64)
 
+        def joined(name, kind):
+            return np.concatenate([*pdf[name], np.zeros(0)]).astype(kind).tobytes()
 
-def _expand(mode: str, coef: np.ndarray, active: np.ndarray) -> np.ndarray:
-    """Compact (G, width + 1) coefficients back to full feature width."""
+        numbers = {
+            "lex": np.vstack(pdf["lex"]).astype(float).tobytes(), "lens": lens.tobytes(),
+            "idx": joined("idx", np.int64), "val": joined("val", float),
+            "label": pdf["label"].to_numpy(float).tobytes(), "w": pdf["w"].to_numpy(float).tobytes(),
+            "fold": pdf["fold"].to_numpy(np.int64).tobytes(),
+        }
+        return pd.DataFrame([{"category": key[0], "shard": key[1], **numbers}])
+
+    packed = spread.drop("shards").groupBy("category", "shard").applyInPandas(pack, PACKED)
+    # Dealt out again, as shards are few and heavy to solve.
+    return packed.repartition(2 * sum(n for _, n in shards) + 1)
+
+
+@dataclass
+class Statistics:
+    """What the fits of a category share: weights and deviations of each fitting set."""
+
+    idf: np.ndarray
+    weight: np.ndarray  # (K,) summed weight
+    positive: np.ndarray  # (K,) summed weight of label 1
+    deviation: np.ndarray  # (K, LEAD + buckets)
+
+    def columns(self, mode: str, k: int) -> np.ndarray:
+        """The features that vary in fitting set ``k``, as positions in ``deviation``."""
+        varies = np.flatnonzero(self.deviation[k] > 0)
+        if mode == "LexiconOnly":
+            return varies[varies < LEAD]
+        return varies[varies >= LEAD] if mode == "TfidfOnly" else varies
+
+
+def _arrays(shard) -> tuple[np.ndarray, ...]:
+    kinds = {"lens": np.int64, "idx": np.int64, "fold": np.int64}
+    names = ("lex", "lens", "idx", "val", "label", "w", "fold")
+    lex, *rest = (np.frombuffer(shard[n], kinds.get(n, float)) for n in names)
+    return lex.reshape(-1, LEAD), *rest
+
+
+def _rows(shard, stats: Statistics, mode: str, k: int, inside: bool) -> solver.Rows:
+    """A shard's rows in fitting set ``k`` (or left out of it), standardised for ``mode``."""
+    lex, lens, idx, val, label, weight, fold = _arrays(shard)
+    last = len(stats.weight) - 1
+    mask = np.full(len(fold), k == last) | (fold != k)
+    mask = mask if inside else ~mask
+    columns = stats.columns(mode, k)
+    dense = columns[columns < LEAD]
+    place = np.full(len(stats.deviation[k]), -1)
+    place[columns] = np.arange(len(columns)) - len(dense)
+    at = np.where(np.repeat(mask, lens), place[LEAD + idx], -1)
     if mode == "LexiconOnly":
-        return coef
-    g = coef.shape[0]
-    lead = 4 if mode == "Hybrid" else 0
-    out = np.zeros((g, lead + NUM_BUCKETS + 1))
-    out[:, :lead] = coef[:, :lead]
-    out[:, lead:lead + NUM_BUCKETS][:, active] = coef[:, lead:-1]
-    out[:, -1] = coef[:, -1]
-    return out
-
-
-def fit_category(
-    spark,
-    category: str,
-    train: DataFrame,
-    idf: np.ndarray,
-    lex_mean: np.ndarray,
-    lex_sd: np.ndarray,
+        at[:] = -1
+    row = np.repeat(np.arange(len(lens)), lens)
+    scaled = val * stats.idf[idx] / np.where(at >= 0, stats.deviation[k][LEAD + idx], 1.0)
+    return solver.Rows(
+        lex[mask][:, dense] / stats.deviation[k][dense],
+        np.bincount(row[at >= 0], minlength=len(lens))[mask],
+        at[at >= 0], scaled[at >= 0], label[mask], weight[mask] / stats.weight[k], len(columns),
+    )
+
+
+# --- sums over shards --------------------------------------------------------------------
+
+def _merged(a: dict, b: dict) -> dict:
+    return {key: a[key] + b[key] if key in a and key in b else a.get(key, b.get(key)) for key in a | b}
+
+
+def _sums(packed: DataFrame, of_shard: Callable, values) -> dict:
+    """``of_shard(row, values)`` returns arrays by key; the sum of each over all shards."""
+    sent = packed.sparkSession.sparkContext.broadcast(values)
+    depth = max(2, math.ceil(math.log(max(2, packed.rdd.getNumPartitions()), 16)))
+    try:
+        return packed.rdd.map(lambda row: of_shard(row, sent.value)).treeAggregate({}, _merged, _merged, depth)
+    finally:
+        sent.destroy()
+
+
+def statistics(packed: DataFrame, idf: dict[str, np.ndarray], num_folds: int) -> dict[str, Statistics]:
+    """Weights and deviations of every category's fitting sets, in one pass."""
+    width = LEAD + NUM_BUCKETS
+
+    def moments(shard, idf):
+        lex, lens, idx, val, label, weight, fold = _arrays(shard)
+        val = val * idf[shard["category"]][idx]
+        out = np.zeros((num_folds + 1, 2, width + 3))
+        for k in range(num_folds + 1):
+            w = weight if k == num_folds else weight * (fold != k)
+            spread = np.repeat(w, lens)
+            for power in (1, 2):
+                out[k, power - 1, :LEAD] = w @ lex**power
+                out[k, power - 1, LEAD:width] = np.bincount(idx, spread * val**power, NUM_BUCKETS)
+            out[k, 0, width:] = w.sum(), (w * w).sum(), (w * label).sum()
+        return {shard["category"]: out}
+
+    found = {}
+    for category, sums in _sums(packed, moments, idf).items():
+        total, squares, positive = sums[:, 0, width:].T
+        safe = np.where(total > 0, total, 1.0)[:, None]
+        square = sums[:, 1, :width] / safe
+        spread = square - (sums[:, 0, :width] / safe) ** 2
+        # Sums of a constant feature cancel up to rounding only.
+        spread = np.where(spread > 1e-12 * square, spread, 0.0) * safe
+        freedom = (total - squares / safe[:, 0])[:, None]
+        deviation = np.sqrt(np.where(freedom > 0, spread / np.where(freedom > 0, freedom, 1.0), 0.0))
+        found[category] = Statistics(idf[category], total, positive, deviation)
+    return found
+
+
+class SpreadRows:
+    """The rows of all shards of a category behind the interface of ``solver.Rows``."""
+
+    def __init__(self, packed: DataFrame, stats: Statistics, mode: str, k: int):
+        self.packed, self.unit = packed, (stats, mode, k)
+
+    def _sum(self, of_rows: Callable, *values):
+        def of_shard(shard, sent):
+            (stats, mode, k), values = sent
+            return {i: part for i, part in enumerate(of_rows(_rows(shard, stats, mode, k, True), *values))}
+
+        sums = _sums(self.packed, of_shard, (self.unit, values))
+        return [sums[i] for i in sorted(sums)]
+
+    def loss(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        value, gradient = self._sum(lambda rows, x: rows.loss(x), x)
+        return value, gradient
+
+    def curvature(self, columns: np.ndarray, x: np.ndarray) -> np.ndarray:
+        return self._sum(lambda rows, columns, x: [rows.curvature(columns, x)], columns, x)[0]
+
+
+# --- the search --------------------------------------------------------------------------
+
+def _solve_shards(packed: DataFrame, stats: dict[str, Statistics], units: list[tuple[str, int]], grid) -> dict:
+    """Every shard's own models, averaged by weight: ``(category, mode, k)`` to (grid, width + 1)."""
+
+    def solve(shard, stats):
+        mine, mode, k = stats[shard["category"]], shard["mode"], shard["k"]
+        rows = _rows(shard, mine, mode, k, True)
+        share = rows.weight.sum()
+        x = np.zeros((len(grid), rows.width + 1))
+        if share > 0:
+            rows.weight = rows.weight / share
+            positive = float(rows.weight @ rows.label)
+            if min(positive, 1 - positive) < 1e-12:
+                x[:, -1] = CERTAIN if positive > 0.5 else -CERTAIN
+            else:
+                start = np.r_[np.zeros(rows.width), math.log(positive / (1 - positive))]
+                x = solver.follow_path(rows, start, grid)
+        return {(shard["category"], mode, k): share * x}
+
+    # One branch for each mode and fitting set: its tasks read the packed rows side by side.
+    branches = [packed.withColumns({"mode": F.lit(m), "k": F.lit(k)}) for m, k in units]
+    return _sums(reduce(DataFrame.union, branches), solve, stats)
+
+
+def search(
+    packed: DataFrame,
+    idf: dict[str, np.ndarray],
+    lexicon_stats: dict[str, tuple[np.ndarray, np.ndarray]],
     modes=MODES,
     grid=None,
     num_folds: int = NUM_FOLDS,
-    max_iter: int = BL.MAX_ITER,
-) -> dict[str, ModeFit]:
-    """Fit and cross-validate every model of one category.
+) -> list[ModeFit]:
+    """Fit and cross-validate every model of every category in ``packed`` (see ``pack_rows``).
 
-    ``train`` rows: ``fold, label, w, lex array<double>[4], idx array<int>, val array<double>``
-    (raw term counts; ``idf`` weights them). With ``num_folds = 0`` only the
-    all-rows fits are made and no grid point is selected.
+    With ``num_folds = 0`` only the fits on all rows are made and the first grid point is kept.
+    ``packed`` is read several times, so it should be stored.
     """
     grid = grid_points() if grid is None else list(grid)
-    full = 4 + NUM_BUCKETS
-    moments_layout = BL.Layout(modes, num_folds, len(grid), NUM_BUCKETS)
-    K = moments_layout.K
-    mom = BL.tree_sum(train, BL.moment_partials, (moments_layout, idf), K * 2 * (full + 3)).reshape(K, 2, full + 3)
-    sd, w_sum, wy_sum = _deviations(mom, full)
-    active = (sd[:, 4:] > 0).any(axis=0)
-    term_map = np.full(NUM_BUCKETS, -1, np.int64)
-    term_map[active] = np.arange(int(active.sum()))
-    layout = BL.Layout(modes, num_folds, len(grid), NUM_BUCKETS, term_map)
-    G = layout.G
-    sd = np.concatenate([sd[:, :4], sd[:, 4:][:, active]], axis=1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        prior = np.where((wy_sum > 0) & (wy_sum < w_sum), np.log(wy_sum / np.where(w_sum > wy_sum, w_sum - wy_sum, 1.0)), 0.0)
-    reg = np.array([r for r, _ in grid])
-    mix = np.array([a for _, a in grid])
-    opts, scales = {}, {}
-    for m in modes:
-        s = sd[:, FEATURE_SLICE[m]]  # (K, width)
-        scales[m] = s
-        free = np.concatenate([np.repeat(s > 0, G, axis=0), np.ones((K * G, 1), bool)], axis=1)
-        x0 = np.zeros((K * G, s.shape[1] + 1))
-        x0[:, -1] = np.repeat(prior, G)
-        opts[m] = BL.OwlqnBatch(np.tile(reg * mix, K), np.tile(reg * (1 - mix), K), free, x0, max_iter=max_iter)
-
-    def raw(m, x):
-        s = scales[m]
-        gam = x.reshape(K, G, -1)
-        beta = np.where(s[:, None, :] > 0, gam[:, :, :-1] / np.where(s > 0, s, 1.0)[:, None, :], 0.0)
-        return np.concatenate([beta, gam[:, :, -1:]], axis=2)
-
-    while not all(o.done.all() for o in opts.values()):
-        coefs = {m: raw(m, opts[m].trial) for m in modes}
-        running = {m: ~opts[m].done.reshape(K, G) for m in modes}
-        acc = BL.tree_sum(train, BL.pass_partials, (layout, coefs, idf, running), layout.pass_size())
-        off = 0
-        for m in modes:
-            width = layout.width[m]
-            block = acc[off : off + K * G * (width + 2)].reshape(K, G, width + 2)
-            off += K * G * (width + 2)
-            s = scales[m]
-            wk = np.where(w_sum > 0, w_sum, 1.0)[:, None, None]
-            grad = np.where(s[:, None, :] > 0, block[:, :, :width] / np.where(s > 0, s, 1.0)[:, None, :], 0.0) / wk
-            gb = block[:, :, width : width + 1] / wk
-            loss = block[:, :, width + 1] / wk[:, :, 0]
-            opts[m].advance(loss.reshape(K * G), np.concatenate([grad, gb], axis=2).reshape(K * G, width + 1))
-
-    final = {m: raw(m, opts[m].x) for m in modes}
-    fits = {}
-    if num_folds > 0:
-        counts = BL.tree_sum(train, BL.confusion_partials, (layout, final, idf), len(modes) * (K - 1) * G * 4)
-        counts = counts.reshape(len(modes), K - 1, G, 4)
-    for i, m in enumerate(modes):
-        if num_folds > 0:
-            mean_f1 = weighted_f1(counts[i]).mean(axis=0)
-            best = max(range(G), key=lambda g: (mean_f1[g], -g))
-        else:
-            mean_f1, best = np.full(G, np.nan), 0
-        objective = opts[m].f.reshape(K, G)[K - 1]
-        fits[m] = ModeFit(category, m, grid, [float(v) for v in mean_f1], best, _expand(m, final[m][K - 1], active), objective,
-                          np.asarray(lex_mean, float), np.asarray(lex_sd, float))
+    if any(reg <= 0 for reg, _ in grid):
+        raise ValueError("penalties must be positive")
+    stats = statistics(packed, idf, num_folds)
+    fitted = _solve_shards(packed, stats, [(m, k) for k in range(num_folds, -1, -1) for m in modes], grid)
+
+    shards = {r["category"]: r["count"] for r in packed.groupBy("category").count().collect()}
+    spread = [unit for unit in fitted if shards[unit[0]] > 1]
+    with ThreadPoolExecutor(8) as pool:
+        refined = pool.map(lambda u: _refine(packed, stats[u[0]], *u, fitted[u], grid), spread)
+        fitted |= dict(zip(spread, refined))
+
+    counts = _held_out_counts(packed, stats, fitted, num_folds) if num_folds else {}
+    fits = []
+    for category in sorted(stats):
+        for mode in modes:
+            if num_folds:
+                scores = np.mean([weighted_f1(counts[category, mode, k]) for k in range(num_folds)], axis=0)
+                best = int(np.argmax(np.round(scores, 12)))
+            else:
+                scores, best = np.full(len(grid), np.nan), 0
+            coef = _full_width(stats[category], mode, num_folds, fitted[category, mode, num_folds][best])
+            fits.append(ModeFit(category, mode, grid, scores.tolist(), best, coef, *lexicon_stats[category]))
     return fits
 
 
-def predict_frame(test: DataFrame, fits: list[ModeFit], idf_by_category: dict[str, np.ndarray]) -> DataFrame:
-    """Test predictions of tuned models: ``review_id, category, mode, label, probability, prediction``.
-
-    ``test`` rows carry ``review_id, category, label, lex, idx, val``; coefficients travel
-    with the function (bounded by models x width).
-    """
-    sparse_dot = BL._sparse_dot
-    sc = test.sparkSession.sparkContext
-    payload = sc.broadcast(({(f.category, f.mode): f.raw_coef[f.best_index] for f in fits}, idf_by_category))
-
-    def run(batches):
-        models, idf_map = payload.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            out = []
-            for cat, part in pdf.groupby("category", sort=False):
-                idf = idf_map[cat]
-                n = len(part)
-                lex = np.vstack(part["lex"].to_numpy()).astype(float)
-                lens = np.fromiter((len(a) for a in part["idx"]), dtype=np.int64, count=n)
-                idx = np.concatenate(part["idx"].to_numpy()).astype(np.int64) if lens.sum() else np.zeros(0, np.int64)
-                val = np.concatenate(part["val"].to_numpy()).astype(float) if lens.sum() else np.zeros(0)
-                val = val * idf[idx]
-                for (c, mode), coef in models.items():
-                    if c != cat:
-                        continue
-                    z = np.full(n, coef[-1])
-                    if mode in ("LexiconOnly", "Hybrid"):
-                        z += lex @ coef[:4]
-                    if mode != "LexiconOnly":
-                        tf = coef[4:-1] if mode == "Hybrid" else coef[:-1]
-                        z += sparse_dot(lens, idx, val, tf[:, None])[:, 0]
-                    prob = 0.5 * (1.0 + np.tanh(0.5 * z))
-                    out.append(pd.DataFrame({
-                        "review_id": part["review_id"].to_numpy(), "category": cat, "mode": mode,
-                        "label": part["label"].to_numpy(float), "probability": prob,
-                        "prediction": (prob > 0.5).astype(float),
-                    }))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    schema = "review_id bigint, category string, mode string, label double, probability double, prediction double"
-    return test.mapInPandas(run, schema)
-
-
-def run_concurrently(tasks, workers: int = 8):
-    """Run zero-argument callables side by side; results in task order."""
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        return [f.result() for f in [pool.submit(t) for t in tasks]]
+def _refine(packed: DataFrame, stats: Statistics, category: str, mode: str, k: int, x: np.ndarray, grid) -> np.ndarray:
+    """The minimum over all shards, from the average of the shards' own models."""
+    positive = stats.positive[k] / stats.weight[k] if stats.weight[k] > 0 else 0.0
+    if min(positive, 1 - positive) < 1e-12:
+        return x
+    rows = SpreadRows(packed.where(F.col("category") == category), stats, mode, k)
+    l1 = np.array([r * a for r, a in grid])
+    l2 = np.array([r * (1 - a) for r, a in grid])
+    left = np.flatnonzero(solver.excess(rows, x, l1, l2) > solver.TOLERANCE)
+    if len(left):
+        x[left] = solver.minimise(rows, x[left], l1[left], l2[left])
+        worst = solver.excess(rows, x[left], l1[left], l2[left]).max()
+        if worst > solver.TOLERANCE:
+            raise ArithmeticError(f"{category}, {mode}: the objective may be {worst:.1e} above its minimum")
+    return x
+
+
+def _held_out_counts(packed: DataFrame, stats: dict, fitted: dict, num_folds: int) -> dict:
+    """``tn, fp, fn, tp`` of every model on the fold it was not fitted on."""
+    modes = {mode for _, mode, _ in fitted}
+
+    def count(shard, sent):
+        stats, models = sent
+        out = {}
+        for mode in modes:
+            for k in range(num_folds):
+                unit = (shard["category"], mode, k)
+                rows = _rows(shard, stats[unit[0]], mode, k, False)
+                x = models[unit]
+                says = rows.times(x[:, :-1].T) + x[:, -1] > 0
+                true = rows.label[:, None] == 1.0
+                pairs = (~true & ~says, ~true & says, true & ~says, true & says)
+                out[unit] = np.stack([p.sum(axis=0) for p in pairs], axis=1)
+        return out
+
+    left_out = {unit: x for unit, x in fitted.items() if unit[2] < num_folds}
+    return _sums(packed, count, (stats, left_out))
+
+
+def _full_width(stats: Statistics, mode: str, k: int, x: np.ndarray) -> np.ndarray:
+    """Coefficients on unscaled features, 0 for those that do not vary, intercept last."""
+    columns = stats.columns(mode, k)
+    every = np.zeros(LEAD + NUM_BUCKETS)
+    every[columns] = x[:-1] / stats.deviation[k][columns]
+    part = {"LexiconOnly": slice(0, LEAD), "TfidfOnly": slice(LEAD, None), "Hybrid": slice(None)}[mode]
+    return np.r_[every[part], x[-1]]

@@ -13,19 +13,21 @@ Sums are taken once per (category, fold, label, bucket). The fitting set of fold
 ``k`` (all training folds but ``k``) and of the final model (all folds, ``k = -1``)
 are then sums of those partial tables, so the whole smoothing grid of a
 cross-validation is evaluated with one aggregation and one join, whatever the grid
-size. Scoring joins each row's non-zero entries to the bounded per-bucket sums by
-broadcast and aggregates per row; the partial aggregate folds a row's entries where
-they are produced.
+size. Scoring takes whole vectors: one product of a review with the weights of every
+smoothing, where the review is read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import NUM_BUCKETS
-from reviewlens.operators.features import bucket_grid
-from reviewlens.session import maybe_broadcast
+from reviewlens.operators.features import LEXICON_FEATURES, bucket_grid
+from reviewlens.operators.linear_models import Weights
 
 SMOOTHING_GRID = (0.1, 0.5, 1.0, 2.0)
 ALL_FOLDS = -1
@@ -84,29 +86,39 @@ def theta_table(sums_k: DataFrame, smoothing: float | DataFrame, k: int = ALL_FO
     return both.select("category", F.col("e.label").alias("label"), "bucket", F.col("e.theta").alias("theta"))
 
 
-def predict(eval_rows: DataFrame, eval_entries: DataFrame, sums_k: DataFrame, grid=SMOOTHING_GRID) -> DataFrame:
-    """Predictions of fitting set ``k`` models for every eval row, one column per smoothing.
+def complement_sums(
+    sums: DataFrame, idf: DataFrame, fitting_sets: Iterable[int]
+) -> tuple[dict[tuple[str, int], np.ndarray], dict[str, np.ndarray]]:
+    """Both classes' sums (2, buckets) by category and fitting set, and each category's IDF.
 
-    ``eval_rows``: ``review_id, category, k, label`` (one row per review to predict);
-    ``eval_entries``: ``review_id, category, k, bucket, value`` (its non-zero TF-IDF).
-    Returns ``eval_rows`` plus ``prediction_<i>`` for the i-th smoothing of ``grid``.
+    The driver holds categories x fitting sets x buckets, whatever the number of reviews.
     """
-    model = maybe_broadcast(sums_k)
-    joined = eval_entries.join(model, ["category", "k", "bucket"], "left").fillna(0.0, ["n0", "n1"])
-    # total is null for a bucket absent from the fitting set; take it per (category, k).
-    totals = maybe_broadcast(sums_k.select("category", "k", "total0", "total1").distinct())
-    joined = joined.drop("total0", "total1").join(totals, ["category", "k"], "left").fillna(0.0, ["total0", "total1"])
-    d = float(NUM_BUCKETS)
-    aggs = []
-    for i, s in enumerate(grid):
-        t0 = F.ln(F.col("total0") + s * d) - F.ln(F.col("n0") + s)
-        t1 = F.ln(F.col("total1") + s * d) - F.ln(F.col("n1") + s)
-        aggs += [F.sum(F.col("value") * t0).alias(f"score0_{i}"), F.sum(F.col("value") * t1).alias(f"score1_{i}")]
-    scores = joined.groupBy("review_id", "k").agg(*aggs)
-    out = eval_rows.join(scores, ["review_id", "k"], "left")
-    preds = {}
-    for i in range(len(grid)):
-        s0 = F.coalesce(F.col(f"score0_{i}"), F.lit(0.0))
-        s1 = F.coalesce(F.col(f"score1_{i}"), F.lit(0.0))
-        preds[f"prediction_{i}"] = F.when(s1 > s0, F.lit(1.0)).otherwise(F.lit(0.0))
-    return out.withColumns(preds).drop(*[f"score{c}_{i}" for c in (0, 1) for i in range(len(grid))])
+    weighting = {}
+    for category, part in idf.select("category", "bucket", "idf").toPandas().groupby("category"):
+        weighting[category] = np.zeros(NUM_BUCKETS)
+        weighting[category][part["bucket"]] = part["idf"]
+    found = {(c, k): np.zeros((2, NUM_BUCKETS)) for c in weighting for k in fitting_sets}
+    for unit, part in sums.select("category", "k", "bucket", "n0", "n1").toPandas().groupby(["category", "k"]):
+        found[unit][:, part["bucket"]] = part[["n0", "n1"]].to_numpy().T
+    return found, weighting
+
+
+def weights(sums: DataFrame, idf: DataFrame, num_folds: int, grid=SMOOTHING_GRID) -> dict[str, Weights]:
+    """Models as weights on term counts, one column per smoothing, by ``model_key``."""
+    found, weighting = complement_sums(sums, idf, range(ALL_FOLDS, num_folds))
+    nothing = np.zeros((len(LEXICON_FEATURES), len(grid)))
+    models = {}
+    for (category, k), n in found.items():
+        thetas = np.stack([theta(n, s) for s in grid], axis=2)
+        lean = (thetas[1] - thetas[0]) * weighting[category][:, None]
+        models[model_key(category, k)] = Weights(nothing, lean, np.zeros(len(grid)))
+    return models
+
+
+def theta(n: np.ndarray, smoothing: float) -> np.ndarray:
+    """Both classes' weights from their complement sums ``n`` (2, buckets)."""
+    return np.log(n.sum(axis=1, keepdims=True) + smoothing * n.shape[1]) - np.log(n + smoothing)
+
+
+def model_key(category: str, k: int) -> str:
+    return f"{k} {category}"

@@ -9,6 +9,7 @@ way a model registry would hold them, so the reports built on one tuning share i
 from __future__ import annotations
 
 import threading
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -19,24 +20,29 @@ from reviewlens.functions.metrics import METRIC_COLUMNS
 from reviewlens.operators import logistic as LR
 from reviewlens.operators.evaluation import evaluate_predictions
 from reviewlens.functions.text import NUM_BUCKETS
-from reviewlens.operators.features import LEXICON_FEATURES, MODE_WIDTH, MODES
+from reviewlens.operators.features import (
+    LEXICON_FEATURES,
+    MODE_WIDTH,
+    MODES,
+    hashed_entries,
+    idf_table,
+    lexicon_scaling,
+)
+from reviewlens.operators.linear_models import Weights, vector_columns, with_margins
 from reviewlens.operators.sampling import class_counts, with_class_weights
 from reviewlens.plans.prepared import scored_split, term_vectors
-from reviewlens.session import fresh_dir
+from reviewlens.session import fresh_dir, materialize
 
 _CACHE: dict = {}
 _LOCK = threading.Lock()
 
 
 def clear_model_cache() -> None:
-    """Drop every kept tuning and release the rows it holds."""
-    for entry in _CACHE.values():
-        for train in entry["data"].values():
-            train.unpersist()
+    """Drop every kept tuning."""
     _CACHE.clear()
 
 
-def _snapshot(spark: SparkSession, data_dir: str) -> tuple:
+def snapshot(spark: SparkSession, data_dir: str) -> tuple:
     """What identifies the input tables' present state, in any store that Spark reads."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     files = []
@@ -45,7 +51,7 @@ def _snapshot(spark: SparkSession, data_dir: str) -> tuple:
         store = path.getFileSystem(conf)
         found = store.listStatus(path) if store.exists(path) else []
         files += sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found)
-    return (spark.sparkContext.applicationId, tuple(files))
+    return tuple(files)
 
 
 def model_inputs(spark: SparkSession, data_dir: str, categories: tuple[str, ...] | None = None) -> DataFrame:
@@ -68,123 +74,89 @@ def model_inputs(spark: SparkSession, data_dir: str, categories: tuple[str, ...]
 
 
 class LogisticRun:
-    """Per category: the batched search of every mode (or fixed-parameter fits)."""
+    """The batched search of every category and mode (or fits with fixed parameters)."""
 
     def __init__(self, spark: SparkSession, data_dir: str, categories: tuple[str, ...] | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        categories = None if categories is None else tuple(sorted(categories))
-        key = (_snapshot(spark, data_dir), categories)
+        self._categories = None if categories is None else tuple(sorted(categories))
+        key = (spark.sparkContext.applicationId, snapshot(spark, data_dir), self._categories)
         with _LOCK:
-            entry = _CACHE.get(key)
-            if entry is None:
-                entry = {"prepared": None, "data": {}, "fits": {}, "lock": threading.Lock()}
-                _CACHE[key] = entry
-        self._entry = entry
-        self._categories = categories
-
-    def _prepare(self):
-        entry = self._entry
-        with entry["lock"]:
-            if entry["prepared"] is None:
-                entry["prepared"] = _prepare_inputs(self.spark, self.data_dir, self._categories)
-                for c, (train, _) in entry["prepared"]["train"].items():
-                    entry["data"][c] = train
-            return entry["prepared"]
+            self._entry = _CACHE.setdefault(key, {"prepared": None, "fits": {}, "lock": threading.RLock()})
+
+    def prepared(self) -> Prepared:
+        """Packed training rows, test rows and what was learned from the training rows."""
+        with self._entry["lock"]:
+            if self._entry["prepared"] is None:
+                self._entry["prepared"] = _prepare_inputs(self.spark, self.data_dir, self._categories)
+            return self._entry["prepared"]
 
     def tuned(self, modes=MODES) -> list[LR.ModeFit]:
         """Cross-validated fits of every category in ``modes``; earlier ones are reused."""
-        prep = self._prepare()
         with self._entry["lock"]:
             done = self._entry["fits"]
-            missing = {c: tuple(m for m in modes if m not in done.get(c, {})) for c in sorted(prep["train"])}
-            tasks = [
-                (lambda c=c, wanted=wanted: (c, LR.fit_category(
-                    self.spark, c, prep["train"][c][0], prep["idf"][c], *prep["lex_stats"][c], modes=wanted)))
-                for c, wanted in missing.items() if wanted
-            ]
-            for c, fits in LR.run_concurrently(tasks):
-                done.setdefault(c, {}).update(fits)
-            for c in prep["train"]:
-                if len(done[c]) == len(MODES):
-                    prep["train"][c][0].unpersist()
-        return [done[c][m] for c in sorted(done) for m in modes]
+            missing = tuple(m for m in modes if m not in done)
+            if missing:
+                prep = self.prepared()
+                fits = LR.search(prep.packed, prep.idf, prep.lexicon, missing)
+                done |= {m: [f for f in fits if f.mode == m] for m in missing}
+            return [f for m in modes for f in done[m]]
 
     def fixed(self, modes, reg: float, elastic_net: float) -> list[LR.ModeFit]:
         """One all-training-rows fit per category and mode at a fixed grid point."""
-        prep = self._prepare()
-
-        def fit(c):
-            rows = prep["train_all"](c).persist()
-            try:
-                return LR.fit_category(self.spark, c, rows, prep["idf"][c], *prep["lex_stats"][c],
-                                       modes=modes, grid=[(reg, elastic_net)], num_folds=0)
-            finally:
-                rows.unpersist()
-
-        tasks = [(lambda c=c: fit(c)) for c in sorted(prep["train"])]
-        return [fits[m] for fits in LR.run_concurrently(tasks) for m in modes]
+        prep = self.prepared()
+        return LR.search(prep.packed, prep.idf, prep.lexicon, modes, [(reg, elastic_net)], num_folds=0)
 
     def predictions(self, modes=MODES) -> DataFrame:
-        fits = self.tuned(modes)
-        prep = self._prepare()
-        if not fits:
-            schema = "review_id bigint, category string, mode string, label double, probability double, prediction double"
-            return self.spark.createDataFrame([], schema)
-        return LR.predict_frame(prep["test"], fits, prep["idf"])
-
-    def release(self) -> None:
-        """Unpersist the rows this run keeps cached (fitted models stay available)."""
-        prep = self._entry["prepared"]
-        if prep is not None:
-            for train, _ in prep["train"].values():
-                train.unpersist()
-
-
-def _prepare_inputs(spark: SparkSession, data_dir: str, categories: tuple[str, ...] | None) -> dict:
-    """Model inputs, per-category IDF and lexicon statistics, persisted training rows."""
-    from reviewlens.functions.text import sparse_entries
-    from reviewlens.operators.features import hashed_entries, idf_table, lexicon_scaling
-
+        """Every test row with the prediction of its category's tuned model in each of ``modes``."""
+        weights: dict[str, list[Weights]] = {}
+        for fit in self.tuned(modes):
+            weights.setdefault(fit.category, []).append(model_weights(fit, self.prepared().idf[fit.category]))
+        together = {c: Weights.side_by_side(parts) for c, parts in weights.items()}
+        scored = with_margins(self.prepared().test, together)
+        names = F.array(*[F.lit(m) for m in modes])
+        pairs = scored.select("*", F.explode(F.arrays_zip(names.alias("mode"), "margins")).alias("m"))
+        probability = 0.5 * (1.0 + F.tanh(0.5 * F.col("m.margins")))
+        return pairs.select(
+            "review_id", "category", "m.mode", "label", probability.alias("probability"),
+            (probability > 0.5).cast("double").alias("prediction"),
+        )
+
+
+def model_weights(fit: LR.ModeFit, idf: np.ndarray) -> Weights:
+    """The tuned model of a search as weights on raw lexicon and term counts."""
+    lexicon, terms = np.zeros(len(LEXICON_FEATURES)), np.zeros(NUM_BUCKETS)
+    if fit.mode != "TfidfOnly":
+        lexicon = fit.coef[: len(LEXICON_FEATURES)]
+    if fit.mode != "LexiconOnly":
+        terms = fit.coef[-NUM_BUCKETS - 1 : -1] * idf
+    return Weights(lexicon[:, None], terms[:, None], fit.coef[-1:])
+
+
+@dataclass
+class Prepared:
+    packed: DataFrame  # training rows, see operators.logistic.pack_rows
+    test: DataFrame  # review_id, category, label, lex, idx, val
+    idf: dict[str, np.ndarray]
+    lexicon: dict[str, tuple[np.ndarray, np.ndarray]]  # training mean and deviation
+
+
+def _prepare_inputs(spark: SparkSession, data_dir: str, categories: tuple[str, ...] | None) -> Prepared:
     table = model_inputs(spark, data_dir, categories)
     train_rows = table.where(F.col("split") == "train")
     counts = {r["category"]: r["total_count"] for r in class_counts(train_rows).collect()}
-    sizes = spark.createDataFrame([(c, n) for c, n in counts.items()], "category string, m bigint")
-    idf_rows = idf_table(hashed_entries(train_rows, keep=("category",)), sizes).collect()
+    sizes = spark.createDataFrame(list(counts.items()), "category string, m bigint")
     idf = {c: np.zeros(NUM_BUCKETS) for c in counts}
-    for r in idf_rows:
+    for r in idf_table(hashed_entries(train_rows, keep=("category",)), sizes).collect():
         idf[r["category"]][r["bucket"]] = r["idf"]
-    stats = {}
+    lexicon = {}
     for r in lexicon_scaling(train_rows).collect():
         mean = np.array([r[f"{c}_mean"] for c in LEXICON_FEATURES], float)
-        sd = np.array([r[f"{c}_sd"] or 0.0 for c in LEXICON_FEATURES], float)
-        stats[r["category"]] = (mean, sd)
-    entries = F.unwrap_udt("raw_features")
-    shaped = table.select(
-        "review_id", "category", "split", F.coalesce(F.col("fold"), F.lit(0)).alias("fold"), "label",
-        F.coalesce(F.col("class_weight"), F.lit(0.0)).alias("w"),
-        F.array(*[F.col(c).cast("double") for c in LEXICON_FEATURES]).alias("lex"),
-        entries["indices"].alias("idx"), entries["values"].alias("val"),
-    )
-
-    def partitions(n: int) -> int:
-        return max(1, -(-n // ROWS_PER_PARTITION))
-
-    train = {}
-    for c, n in counts.items():
-        df = shaped.where((F.col("category") == c) & (F.col("split") == "train")).repartition(partitions(n)).persist()
-        train[c] = (df, n)
-
-    def train_all(c):
-        return shaped.where((F.col("category") == c) & (F.col("split") == "train")).repartition(partitions(counts[c]))
-
-    test = shaped.where(F.col("split") == "test")
-    return {"train": train, "train_all": train_all, "test": test, "idf": idf, "lex_stats": stats}
-
-
-# Training rows per partition of one category's fitting passes: few enough for a task's
-# memory, enough that partial gradients stay small next to the work.
-ROWS_PER_PARTITION = 2_000
+        lexicon[r["category"]] = mean, np.array([r[f"{c}_sd"] or 0.0 for c in LEXICON_FEATURES], float)
+    columns = ("review_id", "category", "label", *vector_columns())
+    train = train_rows.select(*columns, "fold", F.col("class_weight").alias("w"))
+    packed = materialize(LR.pack_rows(train, counts))
+    return Prepared(packed, table.where(F.col("split") == "test").select(*columns), idf, lexicon)
 
 
 def _frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.metrics import METRIC_COLUMNS
 from reviewlens.operators import naive_bayes as NB
 from reviewlens.operators.evaluation import evaluate_predictions
+from reviewlens.operators.linear_models import vector_columns, with_margins
 from reviewlens.operators.sampling import NUM_FOLDS, with_class_weights
 from reviewlens.plans.features import term_base, term_table, tfidf_parts
 from reviewlens.plans.prepared import scored_split, term_vectors
@@ -40,35 +41,32 @@ def run_naive_bayes(base: DataFrame, grid=NB.SMOOTHING_GRID) -> NaiveBayesRun:
     base = term_table(base)
     entries, idf = tfidf_parts(base)
     sums = materialize(NB.fitset_sums(NB.fold_sums(_weighted_train(base, entries)), NUM_FOLDS))
+    models = NB.weights(sums, idf, NUM_FOLDS, grid)
 
-    # Each training row is predicted by the model fitted without its fold.
-    train_rows = base.where(F.col("split") == "train").select("review_id", "category", F.col("fold").alias("k"), "label")
-    train_entries = entries.where(F.col("split") == "train").select(
-        "review_id", "category", F.col("fold").alias("k"), "bucket", "value"
+    # A training row meets the models fitted without its fold, a test row the final ones.
+    left_out = F.when(F.col("split") == "train", F.col("fold")).otherwise(NB.ALL_FOLDS)
+    rows = base.select(
+        "review_id", "category", "label", left_out.alias("k"),
+        F.concat(left_out.cast("string"), F.lit(" "), "category").alias("model"), *vector_columns(lexicon=False),
     )
-    cv = NB.predict(train_rows, train_entries, sums, grid)
-    long = cv.select(
-        "category", "k", "label",
-        F.explode(F.array(*[F.struct(F.lit(float(s)).alias("smoothing"), F.col(f"prediction_{i}").alias("prediction"))
-                            for i, s in enumerate(grid)])).alias("e"),
-    ).select("category", "k", "label", "e.smoothing", "e.prediction")
-    fold_f1 = evaluate_predictions(long, ["category", "smoothing", "k"])
-    order = {float(s): i for i, s in enumerate(grid)}
-    grid_pos = F.element_at(F.create_map(*[x for s, i in order.items() for x in (F.lit(s), F.lit(i))]), F.col("smoothing"))
+    scored = materialize(with_margins(rows, models, by="model").drop("model"))
+
+    smoothings = F.array(*[F.lit(float(s)) for s in grid]).alias("smoothing")
+    each = F.explode(F.arrays_zip(smoothings, "margins")).alias("e")
+    predicted = scored.select("review_id", "category", "label", "k", each).select(
+        "review_id", "category", "label", "k", "e.smoothing", (F.col("e.margins") > 0).cast("double").alias("prediction")
+    )
+    fold_f1 = evaluate_predictions(predicted.where(F.col("k") != NB.ALL_FOLDS), ["category", "smoothing", "k"])
     mean = fold_f1.groupBy("category", "smoothing").agg(F.avg("f1").alias("mean_f1"))
     # Equal means can differ in their last bits by the order of the folds in the average.
-    w = Window.partitionBy("category").orderBy(F.round("mean_f1", 12).desc(), grid_pos)
-    tuning = mean.withColumn("is_best", F.row_number().over(w) == 1)
+    place = F.array_position(F.array(*[F.lit(float(s)) for s in grid]), F.col("smoothing"))
+    w = Window.partitionBy("category").orderBy(F.round("mean_f1", 12).desc(), place)
+    tuning = materialize(mean.withColumn("is_best", F.row_number().over(w) == 1))
     best = tuning.where("is_best").select("category", "smoothing")
-
-    # Final model: all training folds, each category's best smoothing.
-    test_rows = base.where(F.col("split") == "test").select("review_id", "category", F.lit(NB.ALL_FOLDS).alias("k"), "label")
-    test_entries = entries.where(F.col("split") == "test").select(
-        "review_id", "category", F.lit(NB.ALL_FOLDS).alias("k"), "bucket", "value"
+    test = predicted.where(F.col("k") == NB.ALL_FOLDS)
+    predictions = test.join(maybe_broadcast(best), ["category", "smoothing"]).select(
+        "review_id", "category", "label", "prediction"
     )
-    final = NB.predict(test_rows, test_entries, sums.where(F.col("k") == NB.ALL_FOLDS), grid)
-    pick = F.element_at(F.array(*[F.col(f"prediction_{i}") for i in range(len(grid))]), grid_pos + 1)
-    predictions = final.join(best, "category").select("review_id", "category", "label", pick.alias("prediction"))
     return NaiveBayesRun(tuning, best, predictions, sums, idf)
 
 
@@ -109,41 +107,3 @@ def misclassified_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         "review_id", "category", "rating", "text", "sentiment_score", "label", "prediction",
         F.when(F.col("label") == 0.0, "false_positive").otherwise("false_negative").alias("error"),
     )
-
-
-class FittedNaiveBayes:
-    """Tuned per-category naive Bayes, ready to label new text.
-
-    Holds the IDF weights, the all-training-rows sums and each category's smoothing,
-    written once to the checkpoint folder and reused for every batch.
-    """
-
-    def __init__(self, run: NaiveBayesRun):
-        self.idf = materialize(run.idf.select("category", "bucket", "idf"))
-        self.sums = materialize(run.sums.where(F.col("k") == NB.ALL_FOLDS))
-        self.best = materialize(run.best)
-        self.grid = NB.SMOOTHING_GRID
-
-    def predict_lines(self, batch: DataFrame) -> DataFrame:
-        """``line_id, category, label, prediction`` for valid feed lines of modelled categories."""
-        from reviewlens.operators.features import hashed_entries, tfidf_entries
-        from reviewlens.operators.reviews import label_reviews
-        from reviewlens.sources.feed import valid_feed_reviews
-
-        lines = label_reviews(valid_feed_reviews(batch)).withColumnRenamed("line_id", "review_id")
-        lines = lines.join(maybe_broadcast(self.best.select("category")), "category", "left_semi")
-        vecs = term_vectors(lines)
-        entries = tfidf_entries(hashed_entries(vecs, keep=("category",)), self.idf)
-        rows = vecs.select("review_id", "category", F.lit(NB.ALL_FOLDS).alias("k"), "label")
-        ev = entries.select("review_id", "category", F.lit(NB.ALL_FOLDS).alias("k"), "bucket", "value")
-        preds = NB.predict(rows, ev, self.sums, self.grid)
-        order = {float(s): i for i, s in enumerate(self.grid)}
-        pos = F.element_at(F.create_map(*[x for s, i in order.items() for x in (F.lit(s), F.lit(i))]), F.col("smoothing"))
-        pick = F.element_at(F.array(*[F.col(f"prediction_{i}") for i in range(len(self.grid))]), pos + 1)
-        return preds.join(maybe_broadcast(self.best), "category").select(
-            F.col("review_id").alias("line_id"), "category", "label", pick.alias("prediction"))
-
-
-def fit_feed_model(spark: SparkSession, data_dir: str) -> FittedNaiveBayes:
-    """Tune naive Bayes on the stored reviews and keep the fitted model."""
-    return FittedNaiveBayes(run_naive_bayes(term_base(spark, data_dir)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,23 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 256 << 20
 
 
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per Spark context.
+
+    Task functions and broadcast objects import it there, installed or not.
+    """
+    context = spark.sparkContext
+    package = Path(__file__).resolve().parent
+    name = f"{package.name}.zip"
+    if any(str(file).endswith(name) for file in context.listFiles):
+        return
+    archive = Path(tempfile.mkdtemp(prefix=f"{package.name}-")) / name
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for tables and stream checkpoints written by jobs.
 

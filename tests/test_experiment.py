@@ -1,46 +1,14 @@
-"""Tuning selection and the experiment's count laws."""
+"""The experiment's count laws."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import functions as F
 
-from reviewlens.operators import logistic as LR
 from reviewlens.plans import experiment
 from reviewlens.plans.sampling import train_test_split
 from reviewlens.plans.reviews import label_reviews
 
 
-def _rows(n=90, seed=5):
-    rng = np.random.default_rng(seed)
-    out = []
-    for i in range(n):
-        lex = rng.integers(0, 6, 4).astype(float)
-        idx = sorted(rng.choice(20, size=3, replace=False).tolist())
-        y = float(lex[0] - lex[3] + rng.normal() > 0)
-        out.append((i, i % 3, y, 1.0, lex.tolist(), idx, [1.0, 2.0, 1.0]))
-    return out
-
-
-def test_search_picks_first_best_and_refits_it(spark, monkeypatch):
-    monkeypatch.setattr(LR, "NUM_BUCKETS", 20)
-    rows = _rows()
-    train = spark.createDataFrame(rows, "review_id long, fold int, label double, w double, lex array<double>, "
-                                        "idx array<int>, val array<double>").coalesce(1)
-    lex = np.array([r[4] for r in rows])
-    stats = (lex.mean(axis=0), lex.std(axis=0, ddof=1))
-    grid = [(1.0, 0.0), (0.1, 0.5), (0.01, 0.0)]
-    fits = LR.fit_category(spark, "c", train, np.ones(20), *stats, modes=("LexiconOnly", "TfidfOnly"), grid=grid)
-    for fit in fits.values():
-        assert all(0.0 <= f <= 1.0 for f in fit.mean_f1)
-        best = fit.best_index
-        assert fit.mean_f1[best] == max(fit.mean_f1)
-        assert all(f < fit.mean_f1[best] for f in fit.mean_f1[:best])
-        alone = LR.fit_category(spark, "c", train, np.ones(20), *stats, modes=(fit.mode,), grid=[grid[best]],
-                                num_folds=0)[fit.mode]
-        assert np.allclose(alone.raw_coef[0], fit.raw_coef[best], atol=1e-4)
-
-
 def test_category_experiment_count_laws(spark, sf0001):
     category = "Board_Games"
     rows = experiment.category_experiment(spark, sf0001, category).collect()

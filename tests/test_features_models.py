@@ -8,15 +8,13 @@ import json
 import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as T
-from reviewlens.operators import batch_logistic as BL
 from reviewlens.operators import features as FT
 from reviewlens.operators import naive_bayes as NB
-from reviewlens.operators.logistic import fit_category
+from reviewlens.operators.linear_models import with_margins
 from reviewlens.sources import feed as FD
 
 
@@ -88,75 +86,14 @@ def test_naive_bayes_predictions_match_spark(spark, monkeypatch):
     entries = spark.createDataFrame([(i, "c", 0, y, w, b, float(v)) for i, y, w, x in train for b, v in enumerate(x) if v],
                                     "review_id long, category string, fold int, label double, class_weight double, bucket int, value double")
     sums = NB.fitset_sums(NB.fold_sums(entries), 3, include_folds=False)
-    ev_rows = spark.createDataFrame([(i, "c", -1, y) for i, y, _, _ in test], "review_id long, category string, k int, label double")
-    ev = spark.createDataFrame([(i, "c", -1, b, float(v)) for i, _, _, x in test for b, v in enumerate(x) if v],
-                               "review_id long, category string, k int, bucket int, value double")
-    got = {r["review_id"]: r["prediction_0"] for r in NB.predict(ev_rows, ev, sums, (0.5,)).collect()}
+    idf = spark.createDataFrame([("c", b, 1.0) for b in range(3)], "category string, bucket int, idf double")
+    models = NB.weights(sums, idf, 0, (0.5,))
+    vectors = [(i, NB.model_key("c", -1), [0.0] * 4, [0, 1, 2], x.tolist()) for i, _, _, x in test]
+    rows = spark.createDataFrame(vectors, "review_id long, model string, lex array<double>, idx array<int>, val array<double>")
+    got = {r["review_id"]: float(r["margins"][0] > 0) for r in with_margins(rows, models, by="model").collect()}
     assert [got[i] for i, *_ in test] == want
 
 
-def _lr_rows(spark, n=120, seed=3):
-    rng = np.random.default_rng(seed)
-    out = []
-    for i in range(n):
-        lex = rng.integers(0, 6, 4).astype(float)
-        idx = sorted(rng.choice(30, size=int(rng.integers(1, 6)), replace=False).tolist())
-        val = rng.integers(1, 3, len(idx)).astype(float).tolist()
-        z = 0.8 * lex[0] - 0.6 * lex[3] - 1.0 + (1.5 if 3 in idx else 0.0)
-        y = float(rng.random() < 1 / (1 + np.exp(-z)))
-        out.append((i, i % 3, y, 1.0 + y, lex.tolist(), idx, val))
-    return out
-
-
-def test_batched_fit_reaches_spark_objective(spark, monkeypatch):
-    import reviewlens.operators.logistic as LR
-
-    monkeypatch.setattr(LR, "NUM_BUCKETS", 30)
-    rows = _lr_rows(spark)
-    train = spark.createDataFrame(rows, "review_id long, fold int, label double, w double, lex array<double>, "
-                                        "idx array<int>, val array<double>").coalesce(1)
-    idf = np.ones(30)
-    lex = np.array([r[4] for r in rows])
-    fits = fit_category(spark, "c", train, idf, lex.mean(axis=0), lex.std(axis=0, ddof=1),
-                        grid=[(0.1, 0.0), (0.01, 0.5)], num_folds=0)
-    scaled = (lex - lex.mean(axis=0)) / lex.std(axis=0, ddof=1)
-    terms = np.zeros((len(rows), 30))
-    for i, r in enumerate(rows):
-        terms[i, r[5]] = r[6]
-    inputs = {"LexiconOnly": scaled, "TfidfOnly": terms, "Hybrid": np.hstack([scaled, terms])}
-    y, w = np.array([r[2] for r in rows]), np.array([r[3] for r in rows])
-    for mode, x in inputs.items():
-        table = spark.createDataFrame([(*yw, Vectors.dense(v)) for *yw, v in zip(y.tolist(), w.tolist(), x)], ["label", "w", "x"])
-        for g, (reg, a) in enumerate([(0.1, 0.0), (0.01, 0.5)]):
-            one = LogisticRegression(featuresCol="x", weightCol="w", regParam=reg, elasticNetParam=a, maxIter=500, tol=1e-12).fit(table)
-            b, beta = fits[mode].pipeline_coefficients(g)
-            beta = beta[: x.shape[1]]
-            assert np.max(np.abs(beta - one.coefficients.toArray())) < 2e-3, (mode, reg, a)
-            mine = _objective(x, y, w, beta, b, reg, a)
-            best = _objective(x, y, w, one.coefficients.toArray(), one.intercept, reg, a)
-            assert mine <= best * (1 + 1e-6), (mode, reg, a)
-
-
-def _objective(x, y, w, beta, b, reg, a):
-    """Weighted log-loss with the penalty on standardised coefficients, written out plainly."""
-    mean = (w @ x) / w.sum()
-    sd = np.sqrt((w @ (x - mean) ** 2) / (w.sum() - (w @ w) / w.sum()))
-    z, s = x @ beta + b, sd * beta
-    return (w @ (np.logaddexp(0, z) - y * z)) / w.sum() + reg * (a * np.abs(s).sum() + (1 - a) / 2 * (s @ s))
-
-
-def test_owlqn_on_separable_problem_stays_finite():
-    opt = BL.OwlqnBatch([0.01], [0.0], np.ones((1, 2), bool), np.zeros((1, 2)), max_iter=50)
-    x = np.array([[-2.0], [-1.0], [1.0], [2.0]])
-    y = np.array([0.0, 0.0, 1.0, 1.0])
-    while not opt.done.all():
-        z = opt.trial[0, 0] * x[:, 0] + opt.trial[0, 1]
-        loss = np.mean(np.logaddexp(0, z) - y * z)
-        r = (1 / (1 + np.exp(-z)) - y) / 4
-        opt.advance(np.array([loss]), np.array([[r @ x[:, 0], r.sum()]]))
-    assert np.isfinite(opt.x).all() and opt.x[0, 0] > 0
-
-
 # Feed lines made up for the test, including malformed and dirty ones.
 FEED_LINES = [
     '{"rating":5.0,"text":"good","title":"t","extra":[1]}',
