@@ -13,7 +13,7 @@ from reviewlens.llm import byte_bpe, exact_dedup, language_id, ngram_join, rows,
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that are in no language: without text or without a letter."""
+    """Identifies every text's language: drops what has none and fills in missing labels."""
     return language_id.drop_undetermined(docs)
 
 

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ SEGMENT = 256
 STEP_CHARS = 4 << 20
 MAX_CODES = 256
 
+_ASCII_LETTER = re.compile("[A-Za-z]")
 _UNKNOWN, _GAP, _PAD, _LETTERS = 0, 1, 2, 3
 
 
@@ -171,6 +173,22 @@ def _short_enough(texts: list[str]) -> Iterator[list[str]]:
         yield group
 
 
+def _has_letter(text: str | None) -> bool:
+    return bool(text) and (_ASCII_LETTER.search(text) is not None or any(map(str.isalpha, text)))
+
+
+def _predicted(texts: list[str | None], samples: tuple) -> tuple[list[str], list[float]]:
+    """The language and score of each text."""
+    names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
+    known = [i for i, text in enumerate(texts) if samples and _has_letter(text)]
+    done = 0
+    for group in _short_enough([texts[i] for i in known]):
+        for name, score in zip(*_parser(samples).predict(group)):
+            names[known[done]], scores[known[done]] = name, score
+            done += 1
+    return names, scores
+
+
 def predict_languages(
     docs: DataFrame,
     labelled: DataFrame,
@@ -190,19 +208,10 @@ def predict_languages(
     rows.share_package(docs.sparkSession)
     samples = tuple(sorted(labelled_samples(labelled, id_col, text_col, lang_col).items()))
     learned = docs.sparkSession.sparkContext.broadcast(samples)
-    has_letter = re.compile(r"[^\W\d_]")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser = _parser(learned.value) if learned.value else None
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            known = [i for i, t in enumerate(texts) if parser and t and has_letter.search(t)]
-            names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-            done = 0
-            for group in _short_enough([texts[i] for i in known]):
-                for name, score in zip(*parser.predict(group)):
-                    names[known[done]], scores[known[done]] = name, score
-                    done += 1
+            names, scores = _predicted(batch.column("text").to_pylist(), learned.value)
             kept = batch.drop_columns(["text"])
             yield kept.append_column("lang_pred", pa.array(names, pa.string())).append_column(
                 "score", pa.array(scores, pa.float64())
@@ -221,12 +230,26 @@ def in_held_out_fold(id_col: str = "doc_id") -> Column:
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The documents that are in some language, all columns kept.
+    """The documents whose language can be told, all columns and repeated rows kept.
 
-    That is every row whose text has a letter, repeated ones too, whether or not any
-    labelled text is at hand.
+    Languages are learned from the documents that have a label. Those without one get the
+    language predicted for their text. If no document teaches anything, those with a letter
+    stay as they are.
     """
-    return docs.where(F.col("text").rlike(LETTER))
+    samples = tuple(sorted(labelled_samples(docs, "doc_id", "text", "lang").items()))
+    if not samples:
+        return docs.where(F.col("text").rlike(LETTER))
+    rows.share_package(docs.sparkSession)
+    learned = docs.sparkSession.sparkContext.broadcast(samples)
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = pa.array(_predicted(batch.column("text").to_pylist(), learned.value)[0], pa.string())
+            place = batch.schema.get_field_index("lang")
+            labelled = batch.set_column(place, "lang", pc.coalesce(batch.column("lang"), names))
+            yield labelled.filter(pc.not_equal(names, UNDETERMINED))
+
+    return docs.mapInArrow(identify, docs.schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 A source's target says how many times each of its words is wanted. The whole part of
 that rate is given to every document; the rest is a fixed-size sample, drawn by ranking
-documents by their random odds divided by their inclusion odds. The running sum that
-cuts the ranking is taken over rank buckets first, so no task sees a whole source.
+documents by their random odds divided by their inclusion odds. These are those of the
+rate, lowered for documents longer than the source's mean, so that a few very long ones
+cannot make up a sample. The running sum that cuts the ranking is taken over rank buckets
+first, so no task sees a whole source.
 """
 
 from __future__ import annotations
@@ -63,30 +65,54 @@ def _by_source(left: DataFrame, right: DataFrame, *more: str) -> DataFrame:
     return joined.withColumnsRenamed({c: c[2:] for c in joined.columns if c.startswith("r_")})
 
 
-def _take_in_order(drawn: DataFrame) -> DataFrame:
-    """Adds ``chosen``: whether a source's running size up to the document is within ``goal``."""
-    in_order = Window.partitionBy("source").orderBy("bucket")
-    buckets = drawn.groupBy("source", "bucket").agg(F.sum("size").alias("words")).select(
-        "source",
+def _take_in_order(drawn: DataFrame, *group: str) -> DataFrame:
+    """Adds ``chosen``: whether a group's running size up to the document is within ``goal``."""
+    in_order = Window.partitionBy(*group).orderBy("bucket")
+    buckets = drawn.groupBy(*group, "bucket").agg(F.sum("size").alias("words")).select(
+        *group,
         "bucket",
         F.sum("words").over(in_order).alias("upto"),
         (F.sum("words").over(in_order) - F.col("words")).alias("before"),
     )
-    placed = _by_source(drawn, rows.cut(buckets, "source", "bucket"), "bucket")
-    # With a whole rate nothing is drawn, and no row needs a place in its bucket.
-    splits = (F.col("part") > 0) & (F.col("before") <= F.col("goal")) & (F.col("upto") > F.col("goal"))
-    running = Window.partitionBy("source", "bucket").orderBy("order", "key").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
+    placed = _by_source(drawn, rows.cut(buckets, *group, "bucket"), *group[1:], "bucket")
+    splits = (F.col("before") <= F.col("goal")) & (F.col("upto") > F.col("goal"))
+    running = Window.partitionBy(*group, "bucket").orderBy("order", "key").rowsBetween(Window.unboundedPreceding, 0)
     inside = F.col("before") + F.sum("size").over(running) <= F.col("goal")
     return (
         placed.where(~splits)
-        .withColumn("chosen", (F.col("part") > 0) & (F.col("upto") <= F.col("goal")))
-        .unionByName(placed.where(splits).withColumn("chosen", inside & (F.col("part") > 0)))
-        .drop("before", "upto")
+        .withColumn("chosen", F.col("upto") <= F.col("goal"))
+        .unionByName(placed.where(splits).withColumn("chosen", inside))
+        .drop("before", "upto", "goal")
     )
 
 
+def _fill_gaps(left: DataFrame) -> DataFrame:
+    """``source, size, goal``: how many words of documents of each size fill a source's gap.
+
+    Sizes go from the longest that fits downwards. A source passes as its counts by size,
+    which are no more than the words that one document had too many.
+    """
+    by_size = left.where("size > 0 and size <= gap").groupBy("source", "size").agg(
+        F.first("gap").alias("gap"), F.count("*").alias("many")
+    )
+    listed = by_size.groupBy("source").agg(
+        F.first("gap").alias("gap"), F.sort_array(F.collect_list(F.struct("size", "many")), asc=False).alias("sizes")
+    )
+    nothing = F.array().cast("array<struct<size:bigint,goal:bigint>>")
+
+    def fill(state: Column, next_: Column) -> Column:
+        size = next_["size"]
+        words = F.least(next_["many"], F.floor(state["gap"] / size)) * size
+        taken = F.concat(state["goals"], F.array(F.struct(size.alias("size"), words.alias("goal"))))
+        return F.struct(
+            (state["gap"] - words).alias("gap"), F.when(words > 0, taken).otherwise(state["goals"]).alias("goals")
+        )
+
+    start = F.struct(F.col("gap").cast("double").alias("gap"), nothing.alias("goals"))
+    goals = F.aggregate("sizes", start, fill)["goals"]
+    return listed.select("source", F.explode(goals).alias("g")).select("source", "g.size", "g.goal")
+
+
 def mix_sources(
     docs: DataFrame,
     weight: Column,
@@ -101,7 +127,7 @@ def mix_sources(
     code-point order with null last. ``copies`` says how often the mix takes the
     document, ``taken`` how many words that is. Draws depend on id, text and source
     only, so a second run agrees. Where the sample ends at a document that is too long,
-    later ones that fit fill the gap to the target until none does; then one more document
+    others that fit fill the gap to the target, the longest first; then one more document
     closes it, the one whose size fits it best. Null or empty text has size 0; a null
     source is a source of its own; equal rows tie and may stand for each other. An
     empty table gives an empty result; other columns are ignored.
@@ -114,56 +140,62 @@ def mix_sources(
         ),
         "key",
     )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
     ranked = totals.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     )
-    targets = rows.cut(source_targets(ranked, weight, max_copies), "source")
+    ranked = rows.cut(ranked, "source")
+    targets = _by_source(source_targets(ranked, weight, max_copies), ranked.select("source", "mean_size"))
+    targets = rows.cut(targets, "source")
 
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = _uniform("key", "source")
-    odds = draw / (1 - draw) * (1 - F.col("part")) / F.col("part")
-    drawn = (
+    known = (
         _by_source(sized, targets)
         .withColumn("whole", F.floor(rate))
         .withColumn("part", rate - F.col("whole"))
         .withColumn("wanted", F.col("part") * F.col("source_size"))
-        .withColumn("goal", F.col("wanted"))
-        .withColumn("order", F.when(F.col("part") > 0, odds / (1 + odds)).otherwise(1.0))
+    )
+    # Nothing is drawn of sources at a whole rate, so their rows need no place in a ranking.
+    whole = known.where("part = 0").drop("mean_size").withColumn("chosen", F.lit(False))
+    draw = _uniform("key", "source")
+    inclusion = F.try_divide("part", 1 - F.col("part")) * F.col("mean_size") / F.greatest("size", "mean_size")
+    odds = F.try_divide(draw / (1 - draw), inclusion)
+    drawn = (
+        known.where("part > 0")
+        .withColumn("order", F.coalesce(odds / (1 + odds), F.lit(1.0)))
         .withColumn("bucket", F.floor(F.col("order") * RANK_BUCKETS))
+        .withColumn("goal", F.col("wanted"))
+        .drop("mean_size")
     )
-    sampled = rows.cut(_take_in_order(drawn), "key")
-    filled = False
-    while True:
-        gaps = sampled.groupBy("source").agg(
-            (F.first("wanted") - F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))).alias("gap")
-        )
-        gaps = rows.cut(gaps, "source")
-        measured = _by_source(sampled, gaps)
-        fits = ~F.col("chosen") & (F.col("part") > 0) & (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
-        fitting = measured.where(fits).withColumn("goal", F.col("gap")).drop("gap", "chosen")
-        if fitting.isEmpty():
-            break
-        if filled:
-            # Less than one more document of the ranking is missing: the longest that fit go first.
-            fitting = fitting.withColumn("order", 1 - F.col("size") / F.col("goal")).withColumn(
-                "bucket", F.floor(F.col("order") * RANK_BUCKETS)
-            )
-        filled = True
-        sampled = rows.cut(measured.where(~fits).drop("gap").unionByName(_take_in_order(fitting)), "key")
+    sampled = rows.cut(_take_in_order(drawn, "source"), "key")
+    measured = _by_source(sampled, _gaps(sampled))
+    goals = rows.cut(_fill_gaps(measured.where("not chosen")), "source")
+    fitting = _by_source(measured, goals, "size").drop("gap")
+    fills = ~F.col("chosen") & F.col("goal").isNotNull()
+    filled = _take_in_order(fitting.where(fills).drop("chosen"), "source", "size")
+    sampled = rows.cut(fitting.where(~fills).drop("goal").unionByName(filled), "key")
+
     miss = F.abs(F.col("size") - F.col("gap"))
     closing = (
-        _by_source(sampled.where("not chosen and part > 0 and size > 0"), gaps)
+        _by_source(sampled, _gaps(sampled)).where("not chosen and size > 0")
         .where(miss < F.col("gap"))
         .groupBy("source")
         .agg(F.min(F.struct(miss.alias("miss"), "order", "key")).alias("last"))
         .select("source", F.col("last.key").alias("last"))
     )
-    chosen = F.col("chosen") | F.coalesce(F.col("last") == F.col("key"), F.lit(False))
-    copies = (F.col("whole") + chosen.cast("long")).alias("copies")
-    return _by_source(sampled, rows.cut(closing, "source")).select(
-        "key", F.col("key.id").alias("id"), "size", "source_size", "target", copies
-    ).withColumn("taken", F.col("copies") * F.col("size"))
+    last = F.coalesce(F.col("last") == F.col("key"), F.lit(False))
+    drawn = _by_source(sampled, rows.cut(closing, "source")).withColumn("chosen", F.col("chosen") | last)
+    copies = (F.col("whole") + F.col("chosen").cast("long")).alias("copies")
+    columns = ("key", F.col("key.id").alias("id"), "size", "source_size", "target", copies)
+    return whole.select(*columns).unionByName(drawn.select(*columns)).withColumn(
+        "taken", F.col("copies") * F.col("size")
+    )
+
+
+def _gaps(sampled: DataFrame) -> DataFrame:
+    """``source, gap``: how many of the wanted words are not chosen yet."""
+    chosen = F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))
+    return rows.cut(sampled.groupBy("source").agg((F.first("wanted") - chosen).alias("gap")), "source")
 
 
 def cycling_weight() -> Column:

@@ -121,6 +121,33 @@ def test_source_mix_passes_over_a_long_document(spark):
     assert taken == pytest.approx(target) == {6000: 3000, 3000: 6000}
 
 
+def test_source_mix_when_one_source_is_full_and_others_have_gaps(spark):
+    random = np.random.default_rng(3)
+    rows = [(i, "w " * 10, "ab"[i % 2]) for i in range(400)]
+    left = 2000
+    while left:
+        size = min(left, int(random.integers(1, 60)))
+        rows.append((len(rows), "w " * size, "c"))
+        left -= size
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = source_mixing.mix_sources(table, source_mixing.cycling_weight()).collect()
+    source = {i: s for i, _, s in rows}
+    taken, target = Counter(), {}
+    for r in mix:
+        assert r.taken <= 3 * r.size
+        taken[source[r.id]] += r.taken
+        target[source[r.id]] = r.target
+    assert target == {"a": 1000, "b": 2000, "c": 3000} and taken == target
+
+
+def test_long_documents_are_drawn_less_often(spark):
+    rows = [(i, "w " * (100 if i % 10 == 0 else 10), "a" if i < 1000 else "b") for i in range(2000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = [r for r in source_mixing.mix_sources(table, source_mixing.cycling_weight()).collect() if r.id < 1000]
+    long, short = ([r.copies for r in mix if (r.size > 10) == is_long] for is_long in (True, False))
+    assert 0 < np.mean(long) < np.mean(short) - 0.1
+
+
 def test_similar_documents(docs, texts, empty, repeated, monkeypatch):
     def shingles(text):
         lower = plain(text).translate({c: c + 32 for c in range(65, 91)})
@@ -249,7 +276,15 @@ def test_languages(spark, docs, empty, repeated):
     books = spark.createDataFrame(books, labelled.schema)
     result = language_id.predict_languages(asked, books).collect()
     assert Counter(r.lang_pred for r in result) == Counter(truth.values())
-    assert language_id.drop_undetermined(docs).columns == docs.columns
+    numbers = spark.createDataFrame([(1, "½ + ¼"), (2, "10²"), (3, "٣"), (4, "½ ü")], "doc_id long, text string")
+    signs = {r.id: r.lang_pred for r in language_id.predict_languages(numbers, labelled).collect()}
+    assert [i for i, lang in signs.items() if lang != "und"] == [4]
+    unlabelled = asked.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang")))
+    identified = language_id.drop_undetermined(unlabelled)
+    assert identified.schema.names == asked.schema.names
+    assert Counter((r.doc_id, r.lang) for r in identified.collect()) == Counter(
+        (r.doc_id, r.lang) for r in asked.collect() if r.lang
+    )
     assert language_id.predict_languages(empty, empty).count() == 0
     # Nothing is labelled here; texts with a letter stay all the same.
     assert Counter((r.doc_id, r.text) for r in language_id.drop_undetermined(repeated).collect()) == Counter(
