@@ -1,9 +1,7 @@
-"""Logistic regression jobs: tuning, predictions, test metrics and coefficient reports.
+"""Logistic regression jobs: the tuning of every category and feature mode, and single fits.
 
-All of them rest on one tuning per category and feature mode. Tuned models are kept
-for the session per snapshot of the input tables (files, sizes and times), the
-way a model registry would hold them, so the reports built on one tuning share it;
-``clear_model_cache`` drops them.
+A tuning is kept for the session per snapshot of the input tables (files, sizes and
+times); ``clear_model_cache`` drops it. ``plans.tuned_models`` stores the winners.
 """
 
 from __future__ import annotations
@@ -16,13 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.metrics import METRIC_COLUMNS
 from reviewlens.operators import logistic as LR
-from reviewlens.operators.evaluation import evaluate_predictions
 from reviewlens.functions.text import NUM_BUCKETS
 from reviewlens.operators.features import (
     LEXICON_FEATURES,
-    MODE_WIDTH,
     MODES,
     hashed_entries,
     idf_table,
@@ -176,59 +171,6 @@ def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _frame(spark, rows, schema)
 
 
-def predict_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test predictions of each category's tuned model in every feature mode."""
-    return LogisticRun(spark, data_dir).predictions()
-
-
-def _mode_metrics(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
-    preds = LogisticRun(spark, data_dir).predictions((mode,))
-    metrics = evaluate_predictions(preds, ["category"]).withColumn("model_name", F.lit(LR.MODEL_NAMES[mode]))
-    return metrics.select("category", "model_name", *METRIC_COLUMNS, "tn", "fp", "fn", "tp")
-
-
-def logistic_lexicon_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test metrics of the tuned logistic model on the four scaled lexicon features."""
-    return _mode_metrics(spark, data_dir, "LexiconOnly")
-
-
-def logistic_tfidf_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test metrics of the tuned logistic model on TF-IDF features."""
-    return _mode_metrics(spark, data_dir, "TfidfOnly")
-
-
-def logistic_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test metrics of the tuned logistic model on scaled lexicon then TF-IDF features."""
-    return _mode_metrics(spark, data_dir, "Hybrid")
-
-
-def lexicon_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four lexicon feature weights of the tuned LexiconOnly and Hybrid models."""
-    rows = []
-    for r in LogisticRun(spark, data_dir).tuned(("LexiconOnly", "Hybrid")):
-        coef = r.pipeline_coefficients()[1]
-        for i, name in enumerate(LEXICON_FEATURES):
-            rows.append({"category": r.category, "mode": r.mode, "feature": name, "weight": float(coef[i])})
-    return _frame(spark, rows, "category string, mode string, feature string, weight double")
-
-
-def top_weights(coefficients: list[float], offset: int, top_n: int = 10) -> list[tuple[int, int, float]]:
-    """(rank, bucket, weight) of the largest non-zero bucket weights by magnitude; ties by bucket."""
-    buckets = [(b, w) for b, w in enumerate(coefficients[offset:]) if w != 0.0]
-    buckets.sort(key=lambda bw: (-abs(bw[1]), bw[0]))
-    return [(i + 1, b, w) for i, (b, w) in enumerate(buckets[:top_n])]
-
-
-def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten TF-IDF bucket weights of largest magnitude of the tuned TfidfOnly and Hybrid models."""
-    rows = []
-    for r in LogisticRun(spark, data_dir).tuned(("TfidfOnly", "Hybrid")):
-        offset = len(LEXICON_FEATURES) if r.mode == "Hybrid" else 0
-        for rank, bucket, w in top_weights(list(r.pipeline_coefficients()[1]), offset):
-            rows.append({"category": r.category, "mode": r.mode, "rank": rank, "bucket": int(bucket), "weight": float(w)})
-    return _frame(spark, rows, "category string, mode string, rank int, bucket int, weight double")
-
-
 def fit_logistic(spark: SparkSession, data_dir: str, modes=MODES, reg: float = 0.1, elastic_net: float = 0.0) -> DataFrame:
     """Coefficients (intercept at index -1) of one weighted fit per category and mode."""
     frames = []
@@ -242,32 +184,3 @@ def fit_logistic(spark: SparkSession, data_dir: str, modes=MODES, reg: float = 0
     schema = "category string, mode string, feature_index int, coefficient double"
     pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=[s.split()[0] for s in schema.split(", ")])
     return spark.createDataFrame(pdf, schema=schema)
-
-
-def model_summary_rows(results: list[LR.ModeFit], nb_best: dict[str, float]) -> list[dict]:
-    rows = []
-    for r in results:
-        reg, a = r.grid[r.best_index]
-        coef = r.pipeline_coefficients()[1]
-        rows.append({"category": r.category, "model_name": LR.MODEL_NAMES[r.mode], "reg_param": float(reg),
-                     "elastic_net_param": float(a), "smoothing": None,
-                     "nonzero_count": int((coef != 0.0).sum()), "coefficient_count": MODE_WIDTH[r.mode]})
-    for c, s in nb_best.items():
-        rows.append({"category": c, "model_name": "NaiveBayes [TfidfOnly]", "reg_param": None,
-                     "elastic_net_param": None, "smoothing": s, "nonzero_count": None,
-                     "coefficient_count": MODE_WIDTH["TfidfOnly"]})
-    return rows
-
-
-SUMMARY_SCHEMA = ("category string, model_name string, reg_param double, elastic_net_param double, "
-                  "smoothing double, nonzero_count bigint, coefficient_count bigint")
-
-
-def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Winning hyperparameters of each category's four models; non-zero weights of logistic ones."""
-    from reviewlens.plans.naive_bayes import run_naive_bayes
-    from reviewlens.plans.features import term_base
-
-    results = LogisticRun(spark, data_dir).tuned()
-    nb = {r["category"]: r["smoothing"] for r in run_naive_bayes(term_base(spark, data_dir)).best.collect()}
-    return _frame(spark, model_summary_rows(results, nb), SUMMARY_SCHEMA)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import word_tokens
 from reviewlens.plans import inputs
-from reviewlens.session import materialize, maybe_broadcast
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: error at most n / QUANTILE_ACCURACY ranks.
 QUANTILE_ACCURACY = 10_000
 FREQUENT_SHARE = 0.01
+# Counters of the frequent-items sketch: errors stay below 0.02 % of a category's tokens.
+SKETCH_ITEMS = 20_000
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,17 +41,19 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_tokens(spark: SparkSession, data_dir: str, share: float = FREQUENT_SHARE) -> DataFrame:
-    """Tokens making up at least ``share`` of a category's tokens, with their counts.
+    """Tokens making up at least ``share`` of a category's tokens, with estimated counts.
 
-    Counts are combined map-side per partition before the shuffle, so the state is one
-    counter per distinct (category, token), spilled by the aggregate when needed.
+    One pass over the tokens with one frequent-items sketch for each category, whose size
+    does not depend on the number of tokens. Every token above ``share`` is reported, and
+    none below nine tenths of it.
     """
     valid = inputs.valid_reviews(spark, data_dir)
-    toks = valid.select("category", F.explode(word_tokens(F.col("text"))).alias("token"))
-    counts = materialize(toks.groupBy("category", "token").agg(F.count("*").alias("estimate")))
-    totals = counts.groupBy("category").agg(F.sum("estimate").alias("token_total"))
-    return (
-        counts.join(maybe_broadcast(totals), "category")
-        .where(F.col("estimate") >= F.col("token_total") * share)
-        .select("category", "token", "estimate", "token_total")
+    tokens = valid.select("category", F.explode(word_tokens(F.col("text"))).alias("token"))
+    most = int(1 / (share * 0.9)) + 1
+    sketches = tokens.groupBy("category").agg(
+        F.count("*").alias("token_total"), F.expr(f"approx_top_k(token, {most}, {SKETCH_ITEMS})").alias("top")
+    )
+    found = sketches.select("category", "token_total", F.explode("top").alias("t"))
+    return found.where(F.col("t.count") >= F.col("token_total") * share * 0.95).select(
+        "category", F.col("t.item").alias("token"), F.col("t.count").alias("estimate"), "token_total"
     )

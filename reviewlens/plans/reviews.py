@@ -7,14 +7,16 @@ results in DuckDB SQL over those tables and are used by the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as T
+from reviewlens.functions.dates import utc_month
 from reviewlens.operators import reviews as R
 from reviewlens.operators.scoring import lexicon_matches as match_tokens
 from reviewlens.plans import inputs
 from reviewlens.plans.sql_parts import LABEL, LEX, SCORED, VALID, WORD_TOKENS
+from reviewlens.session import maybe_broadcast
 from reviewlens.sources.lexicon import unmatchable_entries
 from reviewlens.sources.tables import read_reviews_table
 
@@ -341,3 +343,45 @@ SELECT p.product_id, s.category, count(*) AS review_count,
        avg(s.sentiment_score) AS mean_score, avg(s.label) AS positive_share
 FROM scored s JOIN p USING (review_id) GROUP BY p.product_id, s.category
 """
+
+
+def word_polarity_from_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each token's polarity as the star ratings tell it, beside its lexicon score.
+
+    ``polarity`` is the difference of the token's log-odds in positive and in other reviews,
+    ``strength`` the same in standard errors, which is small for rare tokens. Tokens with a
+    high strength and no lexicon score, or one of the other sign, are worth a look.
+    """
+    valid = R.label_reviews(inputs.valid_reviews(spark, data_dir))
+    labels = valid.agg(F.count_if(F.col("label") == 1.0), F.count_if(F.col("label") == 0.0)).first()
+    tokens = valid.select("label", F.explode(F.array_distinct(T.word_tokens(F.col("text")))).alias("token"))
+    counted = tokens.groupBy("token").agg(
+        F.count_if(F.col("label") == 1.0).alias("positive_reviews"),
+        F.count_if(F.col("label") == 0.0).alias("negative_reviews"),
+    )
+    polarity, strength = log_odds_difference(F.col("positive_reviews"), F.col("negative_reviews"), *labels)
+    scores = inputs.lexicon(spark, data_dir).select(F.col("word").alias("token"), F.col("score").alias("lexicon_score"))
+    return counted.join(maybe_broadcast(scores), "token", "left").select(
+        "token", "positive_reviews", "negative_reviews", polarity.alias("polarity"), strength.alias("strength"), "lexicon_score"
+    )
+
+
+def log_odds_difference(a: Column, b: Column, positive: int, negative: int) -> tuple[Column, Column]:
+    """Log-odds of ``a`` in ``positive`` minus those of ``b`` in ``negative``, plain and in standard errors."""
+    cells = [a + 0.5, positive - a + 0.5, b + 0.5, negative - b + 0.5]
+    difference = F.ln(cells[0] / cells[1]) - F.ln(cells[2] / cells[3])
+    return difference, difference / F.sqrt(sum((1 / c for c in cells[1:]), 1 / cells[0]))
+
+
+def category_lexicon_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon coverage and mean score by category and month of posting, in UTC.
+
+    A coverage that falls over the months says that the lexicon ages.
+    """
+    scored = inputs.scored_reviews(spark, data_dir, "posted_at")
+    matched = F.count_if(F.col("positive_count") + F.col("negative_count") > 0)
+    monthly = scored.groupBy("category", utc_month(F.col("posted_at")).alias("month_start")).agg(
+        F.count("*").alias("review_count"), matched.alias("matched_count"), F.avg("sentiment_score").alias("mean_score")
+    )
+    coverage = (F.col("matched_count") / F.col("review_count")).alias("coverage")
+    return monthly.select("category", "month_start", "review_count", "matched_count", coverage, "mean_score")

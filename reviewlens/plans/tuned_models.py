@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators import model_store as store
@@ -19,13 +19,16 @@ from reviewlens.operators.evaluation import evaluate_predictions
 from reviewlens.operators.linear_models import Weights, vector_columns, with_margins
 from reviewlens.operators.logistic import MODEL_NAMES
 from reviewlens.operators.reviews import label_reviews
-from reviewlens.operators.sampling import NUM_FOLDS, with_fold
+from reviewlens.operators.sampling import with_fold, with_split
+from reviewlens.operators.scoring import score_reviews
+from reviewlens.plans import inputs
 from reviewlens.plans.features import term_base
 from reviewlens.plans.logistic import LogisticRun, snapshot
 from reviewlens.plans.naive_bayes import NaiveBayesRun, run_naive_bayes
 from reviewlens.plans.prepared import scored_split, term_vectors
-from reviewlens.session import job_dir, materialize, path_key
+from reviewlens.session import job_dir, materialize, path_key, spread
 from reviewlens.sources.feed import valid_feed_reviews
+from reviewlens.sources.lexicon import parse_lexicon
 from reviewlens.sources.tables import read_table
 
 MODEL_ORDER = [*MODEL_NAMES.values(), store.NAIVE_BAYES]
@@ -217,3 +220,80 @@ def retrain_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{model_folder(spark, data_dir)}-retrained"
     store.store_models(current_models(spark, data_dir), folder)
     return retrain_with_feed_to(spark, data_dir, folder)
+
+
+HYBRID = MODEL_NAMES["Hybrid"]
+
+
+def label_unrated(reviews: DataFrame, lexicon_lines: DataFrame, models: DataFrame) -> DataFrame:
+    """Probability and label of every review without a rating, from its category's hybrid model."""
+    unrated = spread(reviews.select("review_id", "category", "rating", "text").where("rating is null and length(text) > 0"))
+    scored = score_reviews(unrated, parse_lexicon(lexicon_lines), keep=("text",))
+    rows = term_vectors(scored).select("review_id", "category", *vector_columns())
+    probability = 0.5 * (1.0 + F.tanh(0.5 * F.col("margins")[0]))
+    return with_stored_margins(rows, models, (HYBRID,)).select(
+        "review_id", "category", probability.alias("probability"), (probability > 0.5).cast("double").alias("prediction")
+    )
+
+
+def label_unrated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of reviews without a star rating, which validation would lose."""
+    reviews, lines = (read_table(spark, data_dir, name) for name in ("reviews", "lexicon_lines"))
+    return label_unrated(reviews, lines, current_models(spark, data_dir))
+
+
+def leak_free_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each model's F1 comes from test reviews whose copies it was trained on.
+
+    A test review is leaked if a training review of its category has the same reviewer,
+    product and text. Texts are compared by their SHA-256 digest.
+    """
+    valid = inputs.valid_reviews(spark, data_dir, "reviewer_id", "product_id")
+    copy = ["category", "reviewer_id", "product_id", "digest"]
+    keyed = with_split(valid).select("review_id", "split", *copy[:3], F.sha2("text", 256).alias("digest"))
+    trained = keyed.where("split = 'train'").select(*copy).distinct()
+    leaked = keyed.where("split = 'test'").join(trained, copy, "left_semi").select("review_id", F.lit(True).alias("leaked"))
+    marked = materialize(
+        stored_predictions(spark, data_dir).join(leaked, "review_id", "left").withColumn("leaked", F.coalesce("leaked", F.lit(False)))
+    )
+    keys = ["category", "model_name"]
+    every = evaluate_predictions(marked, keys).select(*keys, F.col("f1").alias("f1_all"))
+    clean = evaluate_predictions(marked.where("not leaked"), keys).withColumnRenamed("f1", "f1_clean")
+    sizes = marked.groupBy(*keys).agg(F.count_if("leaked").alias("leaked_rows"))
+    joined = sizes.join(every, keys).join(clean, keys, "left").fillna(0, ["tn", "fp", "fn", "tp"])
+    return joined.select(
+        *keys, "leaked_rows", "tn", "fp", "fn", "tp", "f1_all", "f1_clean", (F.col("f1_all") - F.col("f1_clean")).alias("inflation")
+    )
+
+
+# Ranges of scores within which single scores are ranked.
+SCORE_RANGES = 4096
+
+
+def area_under_roc(scores: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, positive_count, negative_count, area_under_roc`` from ``label`` and ``margin``.
+
+    Counts are added up over ranges of scores first and then inside each range, so no task
+    ranks all rows of a group.
+    """
+    place = F.floor((0.5 + 0.5 * F.tanh(0.5 * F.col("margin"))) * SCORE_RANGES).alias("range")
+    counts = materialize(
+        scores.groupBy(*keys, place, "margin").agg(
+            F.count_if(F.col("label") == 1.0).alias("p"), F.count_if(F.col("label") == 0.0).alias("n")
+        )
+    )
+    earlier = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy(*keys, "range").agg(F.sum("n").alias("n")).select(
+        *keys, "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("below")
+    )
+    lower = Window.partitionBy(*keys, "range").orderBy("margin").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.withColumn("inside", F.coalesce(F.sum("n").over(lower), F.lit(0))).join(ranges, [*keys, "range"])
+    won = F.sum(F.col("p") * (F.col("below") + F.col("inside") + F.col("n") / 2))
+    totals = ranked.groupBy(*keys).agg(F.sum("p").alias("positive_count"), F.sum("n").alias("negative_count"), won.alias("won"))
+    area = F.try_divide("won", F.col("positive_count").cast("double") * F.col("negative_count"))
+    return totals.select(*keys, "positive_count", "negative_count", area.alias("area_under_roc"))
+
+
+def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each model scores a positive test review above a negative one."""
+    return area_under_roc(stored_predictions(spark, data_dir), ["category", "model_name"])

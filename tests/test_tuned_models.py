@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import model_store as store
-from reviewlens.plans import logistic, naive_bayes, tuned_models
+from reviewlens.plans import logistic, model_reports, naive_bayes, reviews, tuned_models
+from reviewlens.plans.sampling import train_test_split
 from reviewlens.plans.features import idf_weights
 from reviewlens.streaming import feed_streams
 
@@ -21,7 +22,7 @@ def _by_review(frame, name):
 
 
 def test_stored_models_predict_what_the_tuned_ones_do(spark, sf001, models):
-    expected = _by_review(logistic.predict_logistic(spark, sf001), None)
+    expected = _by_review(logistic.LogisticRun(spark, sf001).predictions(), None)
     expected |= _by_review(naive_bayes.predict_naive_bayes(spark, sf001), "NaiveBayes")
     names = {v: k for k, v in tuned_models.MODEL_NAMES.items()} | {store.NAIVE_BAYES: "NaiveBayes"}
     rows = tuned_models.stored_predictions(spark, sf001).collect()
@@ -109,3 +110,55 @@ def test_monthly_quality_counts_each_predicted_line_once_across_a_restart(spark,
         cell = expected.setdefault(key, [0, 0, 0, 0])
         cell[int(2 * r["label"] + r["prediction"])] += 1
     assert {(r["category"], str(r["month_start"])): [r[c] for c in ("tn", "fp", "fn", "tp")] for r in monthly.collect()} == expected
+
+
+def test_reports_restate_the_tuning(spark, sf001, models):
+    fits = {(f.category, f.mode): f for f in logistic.LogisticRun(spark, sf001).tuned()}
+    weights = {key: fit.pipeline_coefficients()[1] for key, fit in fits.items()}
+    features = ("sentiment_score", "word_count", "positive_count", "negative_count")
+    lexicon = {(r["category"], r["mode"], r["feature"]): r["weight"] for r in model_reports.lexicon_coefficients(spark, sf001).collect()}
+    assert lexicon == {
+        (c, m, f): w for (c, m), coef in weights.items() if m != "TfidfOnly" for f, w in zip(features, coef)
+    }
+    top = {}
+    for r in model_reports.top_coefficients(spark, sf001).orderBy("rank").collect():
+        top.setdefault((r["category"], r["mode"]), []).append((r["bucket"], r["weight"]))
+    for (c, m), coef in weights.items():
+        terms = list(enumerate(coef[-10_000:])) if m != "LexiconOnly" else []
+        best = sorted((t for t in terms if t[1]), key=lambda t: (-abs(t[1]), t[0]))[:10]
+        assert top.get((c, m), []) == best
+    settings = {(r["category"], r["model_name"]): r for r in model_reports.model_summary(spark, sf001).collect()}
+    for (c, m), fit in fits.items():
+        r = settings[c, tuned_models.MODEL_NAMES[m]]
+        assert (r["reg_param"], r["elastic_net_param"]) == fit.grid[fit.best_index] and r["smoothing"] is None
+        assert (r["nonzero_count"], r["coefficient_count"]) == ((weights[c, m] != 0).sum(), len(weights[c, m]))
+    assert all(settings[c, store.NAIVE_BAYES]["coefficient_count"] == 10_000 for c, _ in fits)
+
+
+def test_area_under_roc_counts_pairs(spark):
+    rows = [("a", 1.0, 0.9), ("a", 1.0, 0.4), ("a", 0.0, 0.4), ("a", 0.0, 0.1), ("b", 1.0, 2.0)]
+    rows += [("c", float(i % 3 == 0), (i * 37 % 101) / 7 - 5) for i in range(90)]
+    table = spark.createDataFrame(rows, "g string, label double, margin double")
+    got = {r["g"]: r["area_under_roc"] for r in tuned_models.area_under_roc(table, ["g"]).collect()}
+    positive, negative = ([m for g, y, m in rows if g == "c" and y == label] for label in (1.0, 0.0))
+    wins = sum((p > n) + (p == n) / 2 for p in positive for n in negative)
+    assert got == {"a": 0.875, "b": None, "c": pytest.approx(wins / len(positive) / len(negative))}
+
+
+def test_leaked_and_clean_rows_are_the_test_rows(spark, sf001, models):
+    sizes = {r["category"]: r["count"] for r in reviews.validate_reviews(spark, sf001).join(
+        train_test_split(spark, sf001).where("split = 'test'").select("review_id"), "review_id").groupBy("category").count().collect()}
+    for r in tuned_models.leak_free_evaluation(spark, sf001).collect():
+        assert r["leaked_rows"] + r["tn"] + r["fp"] + r["fn"] + r["tp"] == sizes[r["category"]]
+        assert r["leaked_rows"] or r["inflation"] == 0
+
+
+def test_unrated_reviews_get_the_probability_of_equal_texts(spark, sf001, models, tmp_path):
+    table = spark.read.parquet(f"{sf001}/reviews.parquet")
+    split = train_test_split(spark, sf001).where("split = 'test'").limit(20)
+    known = model_reports.predict_logistic(spark, sf001).where("mode = 'Hybrid'").join(split.select("review_id"), "review_id")
+    expected = {r["review_id"]: r["probability"] for r in known.collect()}
+    # The same reviews with their ratings taken away, beside the lexicon they are scored with.
+    unrated = table.join(split.select("review_id"), "review_id").withColumn("rating", F.lit(None).cast("double"))
+    rows = tuned_models.label_unrated(unrated, spark.read.parquet(f"{sf001}/lexicon_lines.parquet"), models).collect()
+    assert {r["review_id"]: r["probability"] for r in rows} == {i: pytest.approx(p) for i, p in expected.items()}
