@@ -1,10 +1,10 @@
 """Sharding by a hierarchical weighted hash tree.
 
-Shards hang under racks and racks under regions. Every shard makes a weighted hash draw
-for a document, the draw of a rack is the earliest of its shards' and that of a region
-the earliest of its racks', so a node wins in proportion to the weight below it. The
-document descends along the earliest draws. A changed weight moves rows only into or
-out of the node that changed, and a new shard takes rows only into itself.
+Shards hang under racks and racks under regions. At each level the children of a node make
+hash draws for a document, weighted by what is below them, and the document descends to the
+earliest one. A changed weight moves rows only into or out of the region, rack and shard
+that it belongs to. A new shard that opens a branch of its own takes rows only into itself;
+one that joins a rack makes its region and rack heavier, so their other shards gain rows too.
 """
 
 from __future__ import annotations
@@ -38,28 +38,42 @@ def even_tree(shards: int) -> list[Shard]:
     return [Shard(s, rack, rack // RACKS_PER_REGION) for s, rack in enumerate(racks)]
 
 
-def _earliest(draws: list[Column]) -> Column:
-    return F.array_min(F.array(*draws))
+def _winner(key: Column, above: str, weights: dict[int, float]) -> Column:
+    """The child that makes the earliest weighted draw for ``key`` below the node ``above``."""
 
+    def draw(child: int) -> Column:
+        hashed = F.shiftrightunsigned(F.xxhash64(key, F.lit(f"{above}/{child}")), 11)
+        uniform = (hashed + F.lit(0.5)) / F.lit(float(1 << 53))
+        return F.struct((-F.log(uniform) / F.lit(float(weights[child]))).alias("draw"), F.lit(child).alias("child"))
 
-def descend(key: Column, tree: Sequence[Shard]) -> Column:
-    """The ``struct(draw, shard, rack, region)`` that ``key`` reaches in ``tree``."""
+    return F.array_min(F.array(*map(draw, sorted(weights))))["child"]
 
-    def draw(leaf: Shard) -> Column:
-        hashed = F.shiftrightunsigned(F.xxhash64(key, F.lit(leaf.shard)), 11)
-        uniform = (hashed + F.lit(0.5)) / F.lit(float(1 << 53))
-        return F.struct(
-            (-F.log(uniform) / F.lit(float(leaf.weight))).alias("draw"),
-            F.lit(leaf.shard).alias("shard"),
-            F.lit(leaf.rack).alias("rack"),
-            F.lit(leaf.region).alias("region"),
-        )
 
-    regions: dict[int, dict[int, list[Column]]] = {}
+def _below(node: Column, choices: dict[int, Column]) -> Column:
+    """The choice that belongs to ``node``; only that one is drawn."""
+
+    def chosen(number: Column) -> Column:
+        found = F.lit(None).cast("int")
+        for child, choice in choices.items():
+            found = F.when(number == child, choice).otherwise(found)
+        return found
+
+    # The function's argument keeps the node from being drawn again for each comparison.
+    return F.transform(F.array(node), chosen)[0]
+
+
+def descend(key: Column, tree: Sequence[Shard]) -> Column:
+    """The shard that ``key`` reaches in ``tree``: a region, then a rack in it, then a shard."""
+    regions: dict[int, dict[int, dict[int, float]]] = {}
     for leaf in tree:
         if leaf.weight > 0:
-            regions.setdefault(leaf.region, {}).setdefault(leaf.rack, []).append(draw(leaf))
-    return _earliest([_earliest([_earliest(r) for r in racks.values()]) for racks in regions.values()])
+            regions.setdefault(leaf.region, {}).setdefault(leaf.rack, {})[leaf.shard] = leaf.weight
+    weight = {r: sum(sum(shards.values()) for shards in racks.values()) for r, racks in regions.items()}
+    in_region = {}
+    for region, racks in regions.items():
+        rack = _winner(key, f"{region}", {k: sum(shards.values()) for k, shards in racks.items()})
+        in_region[region] = _below(rack, {k: _winner(key, f"{region}/{k}", shards) for k, shards in racks.items()})
+    return _below(_winner(key, "", weight), in_region)
 
 
 def place(
@@ -79,17 +93,15 @@ def place(
     """
     key = F.col("id")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    after = descend(key, grown)["shard"] if grown else F.lit(None).cast("int")
+    after = descend(key, grown) if grown else F.lit(None).cast("int")
     placed = rows.cut(
         docs.select(
             F.col(id_col).alias("id"),
             (F.octet_length(text) + ROW_OVERHEAD).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
         )
-        .withColumn("at", descend(key, tree))
-        .select("*", "at.region", "at.rack", "at.shard", after.alias("grown_shard"))
-        .withColumn("bucket", F.pmod(F.xxhash64("id", "text_crc32"), F.lit(SLOT_BUCKETS)))
-        .drop("at"),
+        .select("*", descend(key, tree).alias("shard"), after.alias("grown_shard"))
+        .withColumn("bucket", F.pmod(F.xxhash64("id", "text_crc32"), F.lit(SLOT_BUCKETS))),
         "shard",
         "bucket",
     )
@@ -97,14 +109,18 @@ def place(
     offsets = placed.groupBy("shard", "bucket").agg(F.count("*").alias("rows")).select(
         "shard", "bucket", (F.sum("rows").over(by_bucket) - F.col("rows")).alias("offset")
     )
+    region, rack = (
+        F.element_at(F.create_map(*[F.lit(x) for leaf in tree for x in (leaf.shard, getattr(leaf, name))]), F.col("shard"))
+        for name in ("region", "rack")
+    )
     within = Window.partitionBy("shard", "bucket").orderBy("id", "text_crc32", "size")
     numbered = placed.withColumn("place", F.row_number().over(within) - 1)
     return numbered.join(offsets, ["shard", "bucket"]).select(
         "id",
         "size",
         "text_crc32",
-        "region",
-        "rack",
+        region.alias("region"),
+        rack.alias("rack"),
         "shard",
         (F.col("offset") + F.col("place")).cast("long").alias("slot"),
         "grown_shard",

@@ -232,12 +232,12 @@ def test_suffix_sort_finds_repeats_in_any_bytes():
 
 
 def test_shards(docs, texts, empty, repeated):
-    placed = by_id(shard_tree.place(docs, shard_tree.even_tree(9), shard_tree.even_tree(10)))
+    placed = by_id(shard_tree.place(docs, shard_tree.even_tree(20), shard_tree.even_tree(21)))
     slots = defaultdict(list)
     for i, r in placed.items():
         text = plain(texts[i]).encode()
         assert (r["size"], r.text_crc32) == (len(text) + 16, zlib.crc32(text))
-        assert r.grown_shard in (r.shard, 9)
+        assert r.grown_shard in (r.shard, 20)
         slots[r.shard].append(r.slot)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert shard_tree.place(empty, shard_tree.even_tree(3)).count() == 0
@@ -248,10 +248,18 @@ def test_shard_weights_and_growth(spark):
     ids = spark.range(20_000)
     tree = [shard_tree.Shard(0, 0, 0, 1.0), shard_tree.Shard(1, 0, 0, 2.0), shard_tree.Shard(2, 1, 0, 1.0)]
     heavier = [tree[0], tree[1], shard_tree.Shard(2, 1, 0, 4.0)]
-    at, then = (shard_tree.descend(F.col("id"), t)["shard"] for t in (tree, heavier))
+    at, then = (shard_tree.descend(F.col("id"), t) for t in (tree, heavier))
     rows = ids.select(at.alias("a"), then.alias("b")).collect()
     assert Counter(r.a for r in rows)[1] / len(rows) == pytest.approx(0.5, abs=0.02)
     assert all(r.b in (r.a, 2) for r in rows)
+    # In a tree with two regions, a heavier shard draws rows into its own branch only.
+    even = shard_tree.even_tree(40)
+    heavier = [leaf._replace(weight=3.0) if leaf.shard == 22 else leaf for leaf in even]
+    rows = ids.select(*[shard_tree.descend(F.col("id"), t).alias(n) for n, t in (("a", even), ("b", heavier), ("c", shard_tree.even_tree(41)))]).collect()
+    assert len({r.a for r in rows}) == 40 and max(Counter(r.a for r in rows).values()) < 700
+    assert all(r.c in (r.a, 40) for r in rows)
+    moved = [r for r in rows if r.a != r.b]
+    assert moved and all(r.b // 20 == 1 and (r.a // 20 == 0 or r.b == 22 or r.b // 5 == 4) for r in moved)
 
 
 def test_languages(spark, docs, empty, repeated):
