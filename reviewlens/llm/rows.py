@@ -3,36 +3,21 @@
 from __future__ import annotations
 
 import gc
-import tempfile
-import zipfile
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.session import fresh_dir, work_dir
+from reviewlens.session import fresh_dir, share_package, work_dir
+
+__all__ = [
+    "BROADCAST_BYTES", "Scratch", "cut", "documents", "keep_rows", "packed", "release_shuffles", "row_key",
+    "share_package", "small_side",
+]
 
 # A side of a join is broadcast only if it measures at most this many bytes.
 BROADCAST_BYTES = 16 << 20
 
 
-def share_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per Spark context.
-
-    Task functions import it there, whether or not it is installed on the machines.
-    """
-    context = spark.sparkContext
-    package = Path(__file__).resolve().parents[1]
-    name = f"{package.name}.zip"
-    if any(str(file).endswith(name) for file in context.listFiles):
-        return
-    archive = Path(tempfile.mkdtemp(prefix=f"{package.name}-")) / name
-    with zipfile.ZipFile(archive, "w") as out:
-        for source in sorted(package.rglob("*.py")):
-            out.write(source, source.relative_to(package.parent))
-    context.addPyFile(str(archive))
-
-
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of a folder of tables."""
     return spark.read.parquet(f"{data_dir}/documents.parquet")
