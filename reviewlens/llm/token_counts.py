@@ -22,6 +22,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 BATCH_BYTES = 1 << 20
 CACHED_PIECES = 300_000
+# Longer pieces, such as whole texts without spaces, are counted but not remembered.
+CACHED_CHARS = 64
 
 _SAFE_SPACE = re.compile(r"(?<=\S) ")
 _OTHER_SPACE = re.compile(r"\s ")
@@ -34,14 +36,16 @@ def pieces(text: str) -> list[str]:
 
 
 def by_bytes(texts: Iterable[str], limit: int = BATCH_BYTES) -> Iterator[list[str]]:
-    """Group texts into batches of about ``limit`` bytes; a longer text is a batch of its own."""
+    """Group texts into batches of at most ``limit`` bytes; a longer text is a batch of its own."""
     batch, size = [], 0
     for text in texts:
-        if batch and size + len(text) > limit:
+        # Outside ASCII a character has up to four bytes.
+        most = len(text) if text.isascii() else 4 * len(text)
+        if batch and size + most > limit:
             yield batch
             batch, size = [], 0
         batch.append(text)
-        size += len(text)
+        size += most
     if batch:
         yield batch
 
@@ -60,7 +64,11 @@ class TokenCounter:
         new = {piece for parts in split for piece in parts if piece not in self.known}
         for batch in by_bytes(new):
             self.known.update(zip(batch, self.lengths(batch)))
-        return [sum(map(self.known.__getitem__, parts)) for parts in split]
+        counts = [sum(map(self.known.__getitem__, parts)) for parts in split]
+        for piece in new:
+            if len(piece) > CACHED_CHARS:
+                del self.known[piece]
+        return counts
 
 
 def tokenizer_lengths(model_json: str) -> Callable[[list[str]], list[int]]:

@@ -174,6 +174,14 @@ def test_similar_documents(docs, texts, empty, repeated, monkeypatch):
     assert ngram_join.drop_near_duplicates(repeated).count() == 3
 
 
+def test_long_pieces_are_counted_but_not_remembered():
+    counter = token_counts.TokenCounter(lambda texts: [len(t) for t in texts])
+    long = "語" * 3000
+    assert counter.count([f"a {long} b", long, ""]) == [3004, 3000, 0]
+    assert max(map(len, counter.known)) <= token_counts.CACHED_CHARS
+    assert [len(b) for b in token_counts.by_bytes(["語" * 10, "a" * 40, "b"], 80)] == [2, 1]
+
+
 def test_token_counts_and_round_trip(docs, texts, empty, repeated):
     from tokenizers import Tokenizer
 
