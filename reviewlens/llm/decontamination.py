@@ -118,8 +118,8 @@ class Phrases:
         begins = np.r_[0, np.cumsum([len(w) for w in words])].astype(np.int64)
         return cls(names, known, np.concatenate([*words, np.zeros(0, np.uint8)]), begins, windows)
 
-    def codes(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """The code of each word, 0 where it is unknown or in too short a run of known ones."""
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        """The code of each word, 0 where it is unknown."""
         at = np.searchsorted(self.hashes, hashes)
         at[at == len(self.hashes)] = 0
         return np.where(self.hashes[at] == hashes, at + _SEPARATOR + 1, 0)
@@ -159,7 +159,7 @@ def find_phrases(
     pairs = [np.zeros(0, np.int64)]
     first_words = np.searchsorted(starts, offsets)
     if phrases.windows and len(starts):
-        codes = phrases.codes(data, starts, stops, hashes)
+        codes = phrases.codes(hashes)
         least = min(phrases.windows)
         kept, _ = _long_runs(codes, first_words, least)
         codes[kept[phrases.misspelt(data, starts[kept], stops[kept], codes[kept])]] = 0

@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +61,3 @@ def floor_means(sums: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 def joined(numbers: np.ndarray) -> str:
     return ",".join(map(str, numbers.ravel().tolist()))
-
-
-def lengths(column: pa.Array) -> np.ndarray:
-    return pc.list_value_length(column).to_numpy(zero_copy_only=False)
