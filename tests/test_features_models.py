@@ -6,7 +6,6 @@ from __future__ import annotations
 import json
 
 import numpy as np
-import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
