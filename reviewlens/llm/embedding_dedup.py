@@ -1,15 +1,17 @@
-"""Near-duplicate embeddings by comparing every vector with every other one.
-
-The vectors are cut into slices of bounded size. Each slice is sent to all tasks, which
-multiply their own vectors with it, count the links and keep only as many of them as
-connect the same vectors. The work grows with the square of the number of vectors, the
-memory of a task does not grow, and no link is missed however densely the vectors lie.
+"""Near-duplicate embeddings by sorted projection passes.
+
+Each pass hashes every vector to the bits of its own random projections and sorts the
+vectors by the concatenated bits; close vectors tend to fall near each other. A bit says
+on which side of the mean a vector lies, and the mean is that of the vectors that share
+the bits before it, so that a dense cluster is divided as finely as widely spread vectors
+are. The means are learned from a bounded sample. Every vector is compared with a bounded
+window of neighbours, and the verified pairs of all passes are united into groups. Inside
+the groups all links are then counted, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import rows
-from reviewlens.llm.components import connected_components, local_components
+from reviewlens.llm.components import connected_components, local_components, whole_groups
 
 SIMILARITY = 0.95
-# The unit vectors that are sent to all tasks at a time.
-SLICE_BYTES = 64 << 20
-# Products of one multiplication: own vectors times vectors of the slice.
-TILE = (512, 8192)
+PASSES = 24
+WINDOW = 512
+BITS = 32
+# Vectors that the means are learned from, and how many of them a mean needs at least.
+SAMPLE = 16384
+LEAST_SHARE = 32
+# Vectors of a group that are compared with each other at a time.
+TILE = 1024
+SEED = 7
 
 
 def _matrix(column: pa.Array, dimension: int) -> np.ndarray:
@@ -34,65 +41,121 @@ def _matrix(column: pa.Array, dimension: int) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def _by_size(table: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Vectors of equal length together: the length, their ids in order, their unit vectors."""
-    sizes = table.column("size").to_numpy()
+class Order:
+    """The sort keys of one pass over vectors of one length."""
+
+    def __init__(self, sample: np.ndarray, number: int):
+        dimension = sample.shape[1]
+        self.projections = np.random.default_rng([SEED, dimension, number]).standard_normal((dimension, BITS))
+        self.depth = max(0, int(np.log2(max(1, len(sample) / LEAST_SHARE))))
+        self.means: list[np.ndarray] = []
+        self._walk(sample @ self.projections, learn=True)
+
+    def keys(self, x: np.ndarray) -> np.ndarray:
+        return self._walk(x @ self.projections, learn=False)
+
+    def _walk(self, z: np.ndarray, learn: bool) -> np.ndarray:
+        key = np.zeros(len(z), np.int64)
+        for level in range(BITS):
+            known = min(level, self.depth)
+            part = key >> (level - known)
+            if learn:
+                count = np.bincount(part, minlength=1 << known)
+                total = np.bincount(part, z[:, level], minlength=1 << known)
+                self.means.append(np.where(count > 0, total / np.maximum(count, 1), z[:, level].mean()))
+            key = key << 1 | (z[:, level] > self.means[level][part])
+        return key
+
+
+def _learn_orders(usable: DataFrame, passes: int) -> dict[int, list[Order]]:
+    """The orders of all passes, by vector length, from a reproducible sample of bounded size."""
+    sample = usable.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("size", "vec").toArrow()
+    sizes = sample.column("size").to_numpy()
+    orders = {}
     for size in np.unique(sizes).tolist():
-        part = table.take(pa.array(np.flatnonzero(sizes == size))).sort_by("id")
-        yield size, part.column("id").to_numpy(), _matrix(part.column("vec"), size)
-
+        x = _matrix(sample.filter(pa.array(sizes == size)).column("vec"), size)
+        orders[size] = [Order(x, number) for number in range(passes)]
+    return orders
 
-def _links(
-    ids: np.ndarray, x: np.ndarray, others: np.ndarray, y: np.ndarray, group: np.ndarray, similarity: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How many of ``others`` each vector is linked to, and pairs that connect what is linked.
 
-    ``group`` holds the first index of each group among ``others`` that earlier pairs
-    connect; it is brought up to date.
-    """
-    links = np.zeros(len(ids), np.int64)
-    own = np.minimum(np.searchsorted(others, ids), len(others) - 1)
-    itself = others[own] == ids
-    a, b = [], []
-    for low in range(0, len(others), TILE[1]):
-        close = x @ y[low : low + TILE[1]].T >= similarity
-        here = np.flatnonzero(itself & (own >= low) & (own < low + TILE[1]))
-        close[here, own[here] - low] = False
-        links += close.sum(axis=1)
-        i, j = np.nonzero(close)
-        met = np.unique(i * len(others) + group[low + j])
-        a.append(met // len(others))
-        b.append(met % len(others))
-    if not links.any():
-        return links, ids[:0], ids[:0]
-    label = local_components(len(others) + len(ids), np.concatenate(a) + len(others), np.concatenate(b))
-    moved = np.flatnonzero(label != np.arange(len(label)))
-    group[:] = label[group]
-    return links, np.r_[others, ids][moved], others[label[moved]]
-
-
-def _compare(
-    batches: Iterator[pa.RecordBatch], portion: dict[int, tuple[np.ndarray, np.ndarray]], similarity: float
+def _sort_keys(
+    batches: Iterator[pa.RecordBatch], orders: dict[int, list[Order]], passes: int
 ) -> Iterator[pa.RecordBatch]:
-    """``id, other, links``: link counts without ``other``, connecting pairs without ``links``."""
-    groups = {size: np.arange(len(others)) for size, (others, _) in portion.items()}
+    """Each vector once per pass, with its sort key in that pass."""
     for batch in batches:
-        for size, ids, x in _by_size(batch):
-            if size not in portion:
+        sizes = batch.column("size").to_numpy()
+        for size in np.unique(sizes).tolist():
+            part = batch.filter(pa.array(sizes == size))
+            x = _matrix(part.column("vec"), size)
+            # A length that the sample missed is rare; its own first vectors would do no better than zero means.
+            known = orders.get(size) or [Order(np.zeros((1, size)), number) for number in range(passes)]
+            for number, order in enumerate(known):
+                yield part.append_column("order", pa.array(np.int64(number) << BITS | order.keys(x)))
+
+
+def _windows(batches: Iterator[pa.RecordBatch], similarity: float, window: int) -> Iterator[pa.RecordBatch]:
+    """Links between neighbours of a sorted partition, reduced to those that connect the same vectors."""
+    tail: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if tail is not None:
+            table = pa.concat_tables([tail, table])
+        table = table.combine_chunks()
+        ids, sizes = table.column("id").to_numpy(), table.column("size").to_numpy()
+        group = table.column("order").to_numpy() >> BITS
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        borders = np.flatnonzero((np.diff(group) != 0) | (np.diff(sizes) != 0)) + 1
+        for low, high in zip(np.r_[0, borders], np.r_[borders, len(ids)]):
+            if high - low < 2:
+                continue
+            x = _matrix(table.column("vec").slice(low, high - low), int(sizes[low]))
+            for start in range(0, len(x) - 1, window):
+                i, j = np.nonzero(x[start : start + window] @ x[start : start + 2 * window].T >= similarity)
+                near = (j > i) & (j - i <= window)
+                found.append((i[near] + start + low, j[near] + start + low))
+        if found:
+            a, b = (np.concatenate(side) for side in zip(*found))
+            label = local_components(len(ids), a, b)
+            moved = label != np.arange(len(ids))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[label[moved]])], names=["a", "b"])
+        tail = table.slice(max(0, len(ids) - window))
+
+
+def _count(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Links of each vector within its blocks; a block pairs two tiles of one group."""
+    for table, borders in whole_groups(batches, "block", 4096):
+        ids, sizes = table.column("id").to_numpy(), table.column("size").to_numpy()
+        tile, other = table.column("tile").to_numpy(), table.column("other").to_numpy()
+        links = np.zeros(len(ids), np.int64)
+        for low, high in zip(borders[:-1], borders[1:]):
+            x = _matrix(table.column("vec").slice(low, high - low), int(sizes[low]))
+            if tile[low] == other[low]:
+                links[low:high] = (x @ x.T >= similarity).sum(axis=1) - 1
                 continue
-            for low in range(0, len(ids), TILE[0]):
-                mine = ids[low : low + TILE[0]]
-                links, a, b = _links(mine, x[low : low + TILE[0]], *portion[size], groups[size], similarity)
-                linked = links > 0
-                count = int(linked.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.r_[mine[linked], a]),
-                        pa.concat_arrays([pa.nulls(count, pa.int64()), pa.array(b)]),
-                        pa.concat_arrays([pa.array(links[linked]), pa.nulls(len(a), pa.int64())]),
-                    ],
-                    names=["id", "other", "links"],
-                )
+            first = tile[low:high] == tile[low]
+            close = x[first] @ x[~first].T >= similarity
+            links[low:high][first] = close.sum(axis=1)
+            links[low:high][~first] = close.sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], names=["id", "links"])
+
+
+def _count_links(usable: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """``id, links``: every member of a group with its links to other members."""
+    tiles = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    member = groups.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
+    blocks = (
+        usable.join(member, F.col("id") == F.col("node"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumn("block", F.xxhash64("component", F.least("tile", "other"), F.greatest("tile", "other")))
+        .select("block", "id", "tile", "other", "size", "vec")
+    )
+    return (
+        blocks.repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(lambda it: _count(it, similarity), "id long, links long")
+        .groupBy("id")
+        .agg(F.sum("links").alias("links"))
+    )
 
 
 def link_vectors(
@@ -100,15 +163,17 @@ def link_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     similarity: float = SIMILARITY,
+    passes: int = PASSES,
+    window: int = WINDOW,
 ) -> DataFrame:
     """One row per input row: ``id, n_links, component_id``.
 
-    ``n_links`` counts the other vectors with at least the given cosine,
-    ``component_id`` is the smallest id reachable by links. Vectors that are null,
+    ``n_links`` counts the other vectors of the same group with at least the given
+    cosine, ``component_id`` is the smallest id reachable by links. Vectors that are null,
     empty, zero or hold null or non-finite numbers link with nothing, and neither do rows
     without an id or vectors of different length. Rows that repeat an id share one
     vector, the first in sort order. An empty table gives an empty result; other columns
-    are ignored.
+    are ignored. More ``passes`` or a wider ``window`` find more of the links.
     """
     spark = vectors.sparkSession
     rows.share_package(spark)
@@ -121,21 +186,18 @@ def link_vectors(
         .withColumn("size", F.size("vec")),
         "id",
     )
-    numbers = usable.agg(F.sum(F.col("size").cast("long"))).first()[0] or 0
-    slices = max(1, -(-8 * numbers // SLICE_BYTES))
-    compared = []
-    for number in range(slices):
-        chosen = usable.where(F.pmod(F.xxhash64("id"), F.lit(slices)) == number).toArrow()
-        portion = spark.sparkContext.broadcast({size: (ids, x) for size, ids, x in _by_size(chosen)})
-        links = usable.mapInArrow(
-            lambda it, portion=portion: _compare(it, portion.value, similarity), "id long, other long, links long"
-        )
-        compared.append(rows.cut(links, "id"))
-        portion.destroy()
-    every = reduce(DataFrame.union, compared)
-    pairs = every.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b"))
-    groups = rows.cut(connected_components(pairs), "node")
-    counts = every.groupBy("id").agg(F.sum("links").alias("links")).withColumnRenamed("id", "linked")
+    orders = spark.sparkContext.broadcast(_learn_orders(usable, passes))
+    keyed = usable.mapInArrow(
+        lambda it: _sort_keys(it, orders.value, passes), usable.withColumn("order", F.lit(0).cast("long")).schema
+    )
+    by_key = ["size", "order", "id"]
+    links = (
+        keyed.repartitionByRange(*by_key)
+        .sortWithinPartitions(*by_key)
+        .mapInArrow(lambda it: _windows(it, similarity, window), "a long, b long")
+    )
+    groups = rows.cut(connected_components(links), "node")
+    counts = _count_links(usable, groups, similarity).withColumnRenamed("id", "linked")
     found = groups.join(counts, F.col("node") == F.col("linked")).select("node", "component", "links")
     return given.join(found, F.col("id") == F.col("node"), "left").select(
         "id",

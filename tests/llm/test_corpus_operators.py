@@ -327,18 +327,30 @@ def test_embedding_groups(spark):
     assert embedding_dedup.link_vectors(table.limit(0)).count() == 0
 
 
-def test_embeddings_of_a_dense_cluster(spark, monkeypatch):
+def test_embeddings_of_a_dense_cluster(spark):
     random = np.random.default_rng(8)
     noise = random.standard_normal((6000, 64)) * np.sqrt(0.1 / 0.9 / 64)
     vectors = noise + random.standard_normal(64) / 8
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert links.sum() > 1000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.id: r.n_links for r in embedding_dedup.link_vectors(table).collect()}
+    assert all(got[i] <= n for i, n in enumerate(links))
+    assert sum(got.values()) >= 0.9 * links.sum()
+
+
+def test_links_of_a_group_larger_than_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE", 16)
+    random = np.random.default_rng(9)
+    vectors = random.standard_normal(32) + random.standard_normal((300, 32)) * 0.22
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     close = unit @ unit.T >= 0.95
     label = local_components(len(unit), *np.nonzero(close))
-    want = {i: (int(n) - 1, int(first)) for i, (n, first) in enumerate(zip(close.sum(axis=1), label))}
-    assert sum(n for n, _ in want.values()) > 1000
+    assert 0.1 < close.mean() < 0.9
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
-    monkeypatch.setattr(embedding_dedup, "SLICE_BYTES", 1 << 20)
     got = embedding_dedup.link_vectors(table).collect()
+    want = {i: (int(n) - 1, int(first)) for i, (n, first) in enumerate(zip(close.sum(axis=1), label))}
     assert {r.id: (r.n_links, r.component_id) for r in got} == want
 
 
