@@ -36,6 +36,15 @@ def _weighted_train(terms: DataFrame, entries: DataFrame) -> DataFrame:
     return with_class_weights(entries.where(in_train), terms.where(in_train))
 
 
+def choose_smoothing(fold_f1: DataFrame, keys: list[str], grid: tuple[float, ...]) -> DataFrame:
+    """``keys, smoothing, mean_f1, is_best`` from the F1 of every fold; ties go to the earlier smoothing."""
+    mean = fold_f1.groupBy(*keys, "smoothing").agg(F.avg("f1").alias("mean_f1"))
+    # Equal means can differ in their last bits by the order of the folds in the average.
+    place = F.array_position(F.array(*[F.lit(float(s)) for s in grid]), F.col("smoothing"))
+    w = Window.partitionBy(*keys).orderBy(F.round("mean_f1", 12).desc(), place)
+    return mean.withColumn("is_best", F.row_number().over(w) == 1)
+
+
 def run_naive_bayes(base: DataFrame, grid=NB.SMOOTHING_GRID) -> NaiveBayesRun:
     """Tune the smoothing by 3-fold CV on training rows, refit on all of them, predict test rows."""
     base = term_table(base)
@@ -57,11 +66,7 @@ def run_naive_bayes(base: DataFrame, grid=NB.SMOOTHING_GRID) -> NaiveBayesRun:
         "review_id", "category", "label", "k", "e.smoothing", (F.col("e.margins") > 0).cast("double").alias("prediction")
     )
     fold_f1 = evaluate_predictions(predicted.where(F.col("k") != NB.ALL_FOLDS), ["category", "smoothing", "k"])
-    mean = fold_f1.groupBy("category", "smoothing").agg(F.avg("f1").alias("mean_f1"))
-    # Equal means can differ in their last bits by the order of the folds in the average.
-    place = F.array_position(F.array(*[F.lit(float(s)) for s in grid]), F.col("smoothing"))
-    w = Window.partitionBy("category").orderBy(F.round("mean_f1", 12).desc(), place)
-    tuning = materialize(mean.withColumn("is_best", F.row_number().over(w) == 1))
+    tuning = materialize(choose_smoothing(fold_f1, ["category"], grid))
     best = tuning.where("is_best").select("category", "smoothing")
     test = predicted.where(F.col("k") == NB.ALL_FOLDS)
     predictions = test.join(maybe_broadcast(best), ["category", "smoothing"]).select(
