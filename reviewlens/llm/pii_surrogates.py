@@ -1,9 +1,11 @@
 """Replacement of personal data by keyed surrogates.
 
 Detected entities are replaced by made-up ones of the same kind: digits for digits in the
-same layout, names of the same gender and script, card numbers that stay valid if they
-were. A surrogate depends on a secret key and the entity, so every mention of an entity
-gets the same one. The entities of the whole corpus are checked against each other:
+same layout, names of the same gender and script, card numbers that stay valid. A
+surrogate depends on a secret key and the entity, so every mention of an entity gets the
+same one. Given names and surnames are entities of their own: a person keeps both with any
+title or none, and a text that names a person in full has the name's later mentions on
+their own replaced too. The entities of the whole corpus are checked against each other:
 where two would share a surrogate, or one would equal a real entity, it is drawn again.
 """
 
@@ -31,17 +33,34 @@ SYLLABLES = {
     "latin": ("b d f g k l m n p r s t v z".split(), "a e i o u".split()),
     "cyrillic": ("б в г д з к л м н п р с т ф".split(), "а е и о у".split()),
 }
-ENDINGS = {
+GIVEN_ENDINGS = {
     ("latin", "female"): "na",
     ("latin", "male"): "ro",
-    ("latin", "other"): "len",
     ("cyrillic", "female"): "на",
+    ("cyrillic", "male"): "мир",
+}
+SURNAME_ENDINGS = {
+    ("latin", "female"): "len",
+    ("latin", "male"): "len",
+    ("cyrillic", "female"): "рова",
     ("cyrillic", "male"): "ров",
-    ("cyrillic", "other"): "лен",
 }
+# Common given names that are no common words; with a surname behind them they need no title.
+FEMALE_NAMES = """Alice Amanda Amy Andrea Angela Anna Anne Barbara Birgit Camille Carmen Carol Carolyn Catherine
+    Charlotte Christine Claudia Deborah Diana Elena Elizabeth Emily Emma Eva Hannah Heather Helen Isabel Jennifer
+    Jessica Julia Karen Katherine Laura Linda Lisa Margaret Maria Marie Mary Michelle Monika Nancy Nicole Olivia
+    Patricia Petra Rachel Rebecca Sabine Sandra Sarah Sharon Sophie Stephanie Susan Ursula Анна Екатерина Елена
+    Ирина Мария Наталья Ольга Светлана Татьяна""".split()
+MALE_NAMES = """Alexander Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel David
+    Donald Edward Eric Francisco George Gregory Hans Henry Jacob James Jason Javier Jeffrey John Jonathan Joseph
+    Joshua Juan Kenneth Kevin Klaus Louis Manuel Matthew Michael Nicholas Patrick Paul Peter Philippe Pierre Raymond
+    Richard Robert Ronald Ryan Samuel Stephen Steven Thomas Timothy Tobias William Wolfgang Александр Алексей
+    Владимир Дмитрий Иван Михаил Николай Сергей""".split()
+GENDERS = {n.casefold(): "female" for n in FEMALE_NAMES} | {n.casefold(): "male" for n in MALE_NAMES}
 
 _TITLES = "|".join(map(re.escape, FEMALE_TITLES + MALE_TITLES + OTHER_TITLES))
-_NAME = r"[^\W\d_]+(?:-[^\W\d_]+)?"
+_GIVEN = "|".join(FEMALE_NAMES + MALE_NAMES)
+_NAME = r"(?=[^\W\d_a-zа-я])[^\W\d_]+(?:-[^\W\d_]+)?"
 PATTERNS = {
     "email": r"[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+",
     "secret": r"(?<![^\W_])(?=[A-Za-z]*\d)[0-9A-Fa-f]{32,}(?![0-9A-Za-z])",
@@ -49,12 +68,13 @@ PATTERNS = {
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
     r"|(?<![\w+])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-])",
-    "name": rf"(?<!\w)(?:{_TITLES})\.? (?=[^\W\d_a-zа-я]){_NAME}(?: (?=[^\W\d_a-zа-я]){_NAME})?",
+    "name": rf"(?<!\w)(?:(?:{_TITLES})\.? {_NAME}(?: {_NAME})?|(?:{_GIVEN}) {_NAME})",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 # Every pattern needs one of these; most texts have none and are not searched further.
-_HINT = re.compile(rf"@|\d\.?\d|[0-9A-Fa-f]{{32}}|(?<!\w)(?:{_TITLES})\.? ")
-_TITLE = re.compile(rf"({_TITLES})(\.? )(.*)", re.DOTALL)
+_HINT = re.compile(rf"@|\d\.?\d|[0-9A-Fa-f]{{32}}|(?<!\w)(?:(?:{_TITLES})\.?|{_GIVEN}) ")
+_TITLE = re.compile(rf"({_TITLES})\.? ")
+_WORD = re.compile(rf"(?<!\w){_NAME}")
 
 
 class Entity(NamedTuple):
@@ -63,17 +83,39 @@ class Entity(NamedTuple):
 
 
 def canonical(kind: str, mention: str) -> str:
-    """The form that all mentions of one entity share."""
-    if kind in ("card", "phone"):
-        return re.sub(r"\D", "", mention)
-    if kind == "name":
-        title, _, name = _TITLE.match(mention).groups()
-        return f"{gender_of(title)}:{name}"
-    return mention.lower()
+    """The form that all mentions of one entity share, names excepted."""
+    return re.sub(r"\D", "", mention) if kind in ("card", "phone") else mention.lower()
+
+
+def gender_of(name: str, title: str | None = None) -> str:
+    """By the list of names, else by the title, else by the name's ending."""
+    if name.casefold() in GENDERS:
+        return GENDERS[name.casefold()]
+    if title in FEMALE_TITLES or title in MALE_TITLES:
+        return "female" if title in FEMALE_TITLES else "male"
+    return "female" if name.casefold().endswith(("a", "а", "я")) else "male"
 
 
-def gender_of(title: str) -> str:
-    return "female" if title in FEMALE_TITLES else "male" if title in MALE_TITLES else "other"
+def _names(text: str, start: int, end: int) -> Iterator[tuple[int, int, Entity]]:
+    """The given name and surname of a full mention; a single word is a surname unless it is listed."""
+    title = _TITLE.match(text, start, end)
+    words = list(_WORD.finditer(text, title.end() if title else start, end))
+    for place, word in enumerate(words):
+        name = word[0].casefold()
+        if place == 0 and (len(words) > 1 or name in GENDERS):
+            yield *word.span(), Entity("given name", f"{gender_of(name, title and title[1])}:{name}")
+        else:
+            yield *word.span(), Entity("surname", name)
+
+
+def spans(text: str) -> Iterator[tuple[int, int, Entity]]:
+    """Where each entity of a text stands. Digits in the layout of a card need a valid check digit."""
+    for match in _ENTITY.finditer(text):
+        kind = match.lastgroup
+        if kind == "name":
+            yield from _names(text, *match.span())
+        elif kind != "card" or _luhn(canonical(kind, match[0])) == 0:
+            yield *match.span(), Entity(kind, canonical(kind, match[0]))
 
 
 def _luhn(digits: str) -> int:
@@ -94,15 +136,14 @@ def surrogate(entity: Entity, key: str, attempt: int = 0) -> str:
 
     if entity.kind == "ip":
         return ".".join(str(1 + pick(254)) for _ in range(4))
-    if entity.kind == "name":
-        gender, name = entity.value.split(":", 1)
+    if entity.kind in ("given name", "surname"):
+        gender, _, name = entity.value.rpartition(":")
         script = "cyrillic" if re.search(r"[Ѐ-ӿ]", name) else "latin"
+        endings = GIVEN_ENDINGS if gender else SURNAME_ENDINGS
+        ending = endings[script, gender or gender_of(name)]
         consonants, vowels = SYLLABLES[script]
-        words = []
-        for _ in name.split(" "):
-            stem = "".join(consonants[pick(14)] + vowels[pick(5)] for _ in range(4))
-            words.append((stem + ENDINGS[script, gender]).capitalize())
-        return f"{gender}:{' '.join(words)}"
+        parts = ["".join(consonants[pick(len(consonants))] + vowels[pick(5)] for _ in range(4)) + ending for _ in name.split("-")]
+        return f"{gender}:{'-'.join(parts)}" if gender else "-".join(parts)
     value, tail = entity.value, ""
     if entity.kind == "email":
         value, tail = value.split("@", 1)[0], f"@mail{pick(100_000)}.example.net"
@@ -122,24 +163,29 @@ def render(kind: str, mention: str, stand_in: str) -> str:
     if kind in ("card", "phone"):
         digits = iter(stand_in)
         return re.sub(r"\d", lambda _: next(digits), mention)
-    if kind == "name":
-        title, gap, _ = _TITLE.match(mention).groups()
-        return title + gap + stand_in.split(":", 1)[1]
+    if kind in ("given name", "surname"):
+        stand_in = stand_in.rpartition(":")[2].title()
     return stand_in.upper() if mention.isupper() else stand_in
 
 
 def mentions(text: str | None) -> set[Entity]:
     if not text or not _HINT.search(text):
         return set()
-    return {Entity(m.lastgroup, canonical(m.lastgroup, m[0])) for m in _ENTITY.finditer(text)}
+    return {entity for _, _, entity in spans(text)}
 
 
 def rewrite(text: str, stand_ins: dict[Entity, str]) -> str:
-    def replace(match: re.Match) -> str:
-        kind, mention = match.lastgroup, match[0]
-        return render(kind, mention, stand_ins[kind, canonical(kind, mention)])
+    """``text`` with its entities replaced, and with them single words that repeat one of its names."""
+    names = {value.rpartition(":")[2]: made for (kind, value), made in sorted(stand_ins.items()) if kind in ("given name", "surname")}
+
+    def rest(part: str) -> str:
+        return _WORD.sub(lambda w: render("surname", w[0], names.get(w[0].casefold(), "")) or w[0], part) if names else part
 
-    return _ENTITY.sub(replace, text)
+    done, at = [], 0
+    for start, end, entity in spans(text):
+        done += [rest(text[at:start]), render(entity.kind, text[start:end], stand_ins[entity])]
+        at = end
+    return "".join([*done, rest(text[at:])])
 
 
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

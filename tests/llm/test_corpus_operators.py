@@ -368,12 +368,32 @@ def test_surrogates(spark, empty, repeated):
     new = re.search(r"card (\d{4} \d{4} \d{4} \d{4})", a)[1]
     assert new.replace(" ", "") in b and pii_surrogates._luhn(new.replace(" ", "")) == 0
     assert re.search(r"\S+@\S+\.net", a)[0].lower() == re.search(r"[^\s;]+@[^\s;]+\.net", b)[0]
-    assert re.search(r"Mrs\. \w+na ", b) and re.search(r"Господин [а-яА-Я]+ров$", b)
+    assert re.search(r"Mrs\. [A-Z]\w+ wrote", b) and re.search(r"Господин [А-Я][а-я]+ров$", b)
     assert got[3].text == clean and got[4].text is None
     assert pii_surrogates.replace_entities(empty, "key").count() == 0
     assert pii_surrogates.replace_entities(repeated, "key").count() == 5
 
 
+def test_a_person_keeps_one_name(spark):
+    # People and numbers made up for the test.
+    texts = [
+        "Mr. John Smith met Anna Jones. Dr. Smith left; SMITH and Jones wrote, Smith's note says. Order 4539148803436468.",
+        "Mrs. Smith knows John Smith and Mr. Kim Lee-Park, and Dr. Kim Lee-Park. The smith works.",
+        "A smith and Smith Street, no person.",
+        "Господин Иван Петров и Госпожа Петрова",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {i: r.text for i, r in by_id(pii_surrogates.replace_entities(docs, "key")).items()}
+    first = re.fullmatch(
+        r"Mr\. (\w+ro) (\w+) met (\w+na) (\w+)\. Dr\. (\w+) left; (\w+) and (\w+) wrote, (\w+)'s note says\. Order 4539148803436468\.", got[0])
+    john, smith, _, jones, *later = first.groups()
+    assert later == [smith, smith.upper(), jones, smith] and smith not in ("Smith", jones)
+    second = re.fullmatch(r"Mrs\. (\w+) knows (\w+) (\w+) and Mr\. (\w+ro \w+-\w+), and Dr\. (.+)\. The smith works\.", got[1])
+    assert second.groups()[:3] == (smith, john, smith) and second[4] == second[5]
+    assert got[2] == texts[2]
+    assert re.fullmatch(r"Господин [А-Я][а-я]+мир [А-Я][а-я]+ров и Госпожа [А-Я][а-я]+рова", got[3])
+
+
 def test_addresses_and_secrets_anywhere_in_a_text():
     # Addresses and tokens made up for the test.
     token, sparse = "3f9a" * 10, "a1b2c3d4" * 4
