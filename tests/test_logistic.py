@@ -118,3 +118,11 @@ def test_gap_bounds_the_distance_to_the_minimum():
         at = best + size * np.c_[rng.normal(size=(2, 3)), np.zeros(2)]
         above = objective(at) - objective(best)
         assert (solver.gap(*rows.loss(at), at, l1, l2) >= above - 1e-9).all()
+
+
+def test_passes_over_many_shards_stay_few(spark, rows, monkeypatch):
+    passes = []
+    sums = LR._sums
+    monkeypatch.setattr(LR, "_sums", lambda *given: passes.append(1) or sums(*given))
+    _search(spark, rows, shard_rows=120, grid=[(0.1, 0.0), (0.1, 0.5), (0.01, 0.0)], num_folds=0)
+    assert len(passes) <= 40
