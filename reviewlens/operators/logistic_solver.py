@@ -12,7 +12,7 @@ step holds more than a few numbers for each entry of the rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Generator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -62,7 +62,9 @@ class Rows:
     @cached_property
     def by_column(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Row and value of each entry in column order, the columns that have entries, and their starts."""
-        order = np.argsort(self.idx, kind="stable")
+        # Numbers of 16 bits are sorted by counting.
+        small = self.width <= 1 << 16
+        order = np.argsort(self.idx.astype(np.uint16) if small else self.idx, kind="stable")
         sizes = np.bincount(self.idx, minlength=self.width - self.dense.shape[1])
         filled = np.flatnonzero(sizes)
         return self.row[order], self.val[order], filled, (np.cumsum(sizes) - sizes)[filled]
@@ -225,8 +227,8 @@ def _slopes(x, gradient, l1):
     return np.where(x != 0, gradient + l1 * np.sign(x), at_zero)
 
 
-def _directions(slope, moves):
-    """L-BFGS directions from the last moves, kept where they lead downhill."""
+def _directions(slope, moves, held=True):
+    """L-BFGS directions from the last moves; coefficients that are ``held`` only go downhill."""
     q = -slope
     saved = []
     for step, change, product in reversed(moves):
@@ -240,28 +242,30 @@ def _directions(slope, moves):
     for (step, change, product), share in zip(moves, reversed(saved)):
         back = np.where(product > 0, (change * q).sum(axis=1) / np.where(product > 0, product, 1.0), 0.0)
         q = q + (share - back)[:, None] * step
-    return np.where(q * slope < 0, q, 0.0)
+    q = np.where((q * slope < 0) | ~np.asarray(held), q, 0.0)
+    return np.where((q * slope).sum(axis=1, keepdims=True) <= 0, q, -slope)
 
 
-def descend(
-    rows: Rows | StandIn, x: np.ndarray, l1: np.ndarray, l2: np.ndarray, least: float = STEP_GAIN, last_share: float = 0.0
-) -> np.ndarray:
-    """OWL-QN for several models at once.
+def descent(
+    x: np.ndarray, l1: np.ndarray, l2: np.ndarray, least: float = STEP_GAIN, last_share: float = 0.0, tolerance: float = 0.0
+) -> Generator[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """OWL-QN for several models at once, whoever computes their losses.
 
+    Yields coefficients and the positions of their models, and is sent loss and gradient there.
     A model ends when a step gains less than ``least`` of its objective, or less than
-    ``last_share`` of what all steps gained.
+    ``last_share`` of what all steps gained, or when it is within ``tolerance`` of its minimum.
     """
     result = x.copy()
     live = np.arange(len(x))
     kinks = np.c_[np.repeat(l1[:, None], x.shape[1] - 1, axis=1), np.zeros(len(x))]
     bends = np.c_[np.repeat(l2[:, None], x.shape[1] - 1, axis=1), np.zeros(len(x))]
 
-    def objective(at):
-        value, gradient = rows.loss(at, live)
-        l1, l2 = kinks[live], bends[live]
-        return value + (l1 * np.abs(at)).sum(axis=1) + 0.5 * (l2 * at * at).sum(axis=1), gradient + l2 * at
+    def objective(at, value, gradient):
+        close = excess(value, gradient, at, l1[live], l2[live]) <= tolerance if tolerance else np.zeros(len(at), bool)
+        kink, bend = kinks[live], bends[live]
+        return value + (kink * np.abs(at)).sum(axis=1) + 0.5 * (bend * at * at).sum(axis=1), gradient + bend * at, close
 
-    best, gradient = objective(x)
+    best, gradient, _ = objective(x, *(yield x, live))
     first = best
     slope = _slopes(x, gradient, kinks)
     size = np.sqrt((slope**2).sum(axis=1))
@@ -272,7 +276,7 @@ def descend(
         side = np.where(x != 0, np.sign(x), -np.sign(slope))
         trial = x + length[:, None] * towards
         trial = np.where((np.sign(trial) == side) | (kinks[live] == 0), trial, 0.0)
-        value, there = objective(trial)
+        value, there, close = objective(trial, *(yield trial, live))
         promised = (slope * (trial - x)).sum(axis=1)
         good = value <= best + ARMIJO * promised
         gain = (best - value) / np.maximum(np.abs(best), 1e-12)
@@ -284,16 +288,30 @@ def descend(
         slope = _slopes(x, gradient, kinks[live])
         length = np.where(good, 1.0, length * 0.3)
         little = (gain < least) | (first - best > 0) & (gain * np.abs(best) < last_share * (first - best))
-        over = (good & little) | (length < 1e-10) | ~slope.any(axis=1)
+        over = (good & (little | close)) | (length < 1e-10) | ~slope.any(axis=1)
         if over.any():
             result[live[over]] = x[over]
             rest = ~over
             live, x, gradient, best, first, slope, length = (a[rest] for a in (live, x, gradient, best, first, slope, length))
             moves = [(s[rest], c[rest], p[rest]) for s, c, p in moves]
-        towards = _directions(slope, moves)
+        # Only a kink at 0 needs every coefficient to go downhill, at the price of more steps.
+        towards = _directions(slope, moves, (x == 0) & (kinks[live] > 0) if tolerance else True)
     return result
 
 
+def descend(
+    rows: Rows | StandIn, x: np.ndarray, l1: np.ndarray, l2: np.ndarray, least: float = STEP_GAIN, last_share: float = 0.0
+) -> np.ndarray:
+    """The models in which a ``descent`` on ``rows`` ends."""
+    steps = descent(x, l1, l2, least, last_share)
+    asked = next(steps)
+    while True:
+        try:
+            asked = steps.send(rows.loss(*asked))
+        except StopIteration as end:
+            return end.value
+
+
 def _newton_step(bent: Callable, slope: np.ndarray, free: np.ndarray, bend: np.ndarray) -> np.ndarray:
     """The step that would leave no slope in the ``free`` coefficients, by conjugate gradients."""
     step = np.zeros(len(slope))

@@ -130,6 +130,22 @@ def test_passes_over_many_shards_stay_few(spark, rows, monkeypatch):
     assert len(passes) <= 40
 
 
+def test_weak_penalties_with_many_features_need_few_passes(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    n, width, each = 600, 150, 6
+    truth = rng.normal(size=width)
+    rows = []
+    for i in range(n):
+        idx = np.sort(rng.choice(width, each, replace=False))
+        label = float(rng.random() < 1 / (1 + np.exp(-truth[idx].sum())))
+        rows.append((i, "c", i % 3, label, 1.0, rng.integers(0, 6, 4).astype(float).tolist(), idx.tolist(), [1.0] * each))
+    passes = []
+    sums = LR._sums
+    monkeypatch.setattr(LR, "_sums", lambda *given: passes.append(1) or sums(*given))
+    _search(spark, rows, shard_rows=200, grid=[(0.001, 0.0), (0.001, 0.25)], num_folds=0, modes=("TfidfOnly",))
+    assert len(passes) <= 150
+
+
 def test_a_lasso_with_many_features_needs_no_matrix_of_them():
     rng = np.random.default_rng(1)
     n, width, each = 3000, 3000, 5
