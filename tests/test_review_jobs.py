@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from reviewlens.functions import text
 from reviewlens.plans import reviews as J
 from tests.conftest import assert_same, duck
 
@@ -35,3 +37,15 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_only_letters_deletes_what_the_pattern_does(spark):
+    # Invented texts: every character below U+0250, and some that change in lower case.
+    texts = ["".join(map(chr, range(0x250))), "Don't\x0bstop,\tnow\r\n2x", "Kelvin İs \U0001f600 fine", "\x00", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    plain = F.regexp_replace("text", text.NON_LETTER_PATTERN, "")
+    tokens = F.regexp_extract_all(F.regexp_replace(F.lower("text"), text.NON_LETTER_PATTERN, ""), F.lit("[a-z]+"), 0)
+    for got, expected in rows.select(text.only_letters(F.col("text")), plain).collect():
+        assert got == expected
+    for got, expected in rows.select(text.word_tokens(F.col("text")), tokens).collect():
+        assert got == expected
